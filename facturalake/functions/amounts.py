@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from facturalake.functions.text import strip
+from facturalake.functions.text import let, strip
 
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WIDE = "decimal(38,10)"
@@ -25,27 +25,28 @@ def _last_index(s: Column, ch: str) -> Column:
 
 def canonical_number_text(c: Column) -> Column:
     """Rewrite amount text into plain ``[-]digits.digits`` form (or leave it invalid)."""
-    s = strip(c)
-    last_comma = _last_index(s, ",")
-    last_dot = _last_index(s, ".")
-    n_commas = F.length(s) - F.length(F.regexp_replace(s, ",", ""))
-    both = (last_comma > 0) & (last_dot > 0)
-    comma_decimal_both = F.regexp_replace(F.regexp_replace(s, r"\.", ""), ",", ".")
-    dot_decimal_both = F.regexp_replace(s, ",", "")
-    commas_are_thousands = (n_commas > 1) | (F.length(s) - last_comma == 3)
-    return (
-        F.when(both & (last_comma > last_dot), comma_decimal_both)
-        .when(both, dot_decimal_both)
-        .when((last_comma > 0) & commas_are_thousands, F.regexp_replace(s, ",", ""))
-        .when(last_comma > 0, F.regexp_replace(s, ",", "."))
-        .otherwise(s)
-    )
+    def rewrite(s):
+        last_comma = _last_index(s, ",")
+        last_dot = _last_index(s, ".")
+        n_commas = F.length(s) - F.length(F.regexp_replace(s, ",", ""))
+        both = (last_comma > 0) & (last_dot > 0)
+        comma_decimal_both = F.regexp_replace(F.regexp_replace(s, r"\.", ""), ",", ".")
+        dot_decimal_both = F.regexp_replace(s, ",", "")
+        commas_are_thousands = (n_commas > 1) | (F.length(s) - last_comma == 3)
+        return (
+            F.when(both & (last_comma > last_dot), comma_decimal_both)
+            .when(both, dot_decimal_both)
+            .when((last_comma > 0) & commas_are_thousands, F.regexp_replace(s, ",", ""))
+            .when(last_comma > 0, F.regexp_replace(s, ",", "."))
+            .otherwise(s)
+        )
+
+    return let(strip(c), rewrite)
 
 
 def parse_number_or_null(c: Column) -> Column:
     """Amount text as decimal(38,10) by the separator rule; null when invalid or empty."""
-    t = canonical_number_text(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(WIDE))
+    return let(canonical_number_text(c), lambda t: F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(WIDE)))
 
 
 def parse_amount(c: Column) -> Column:

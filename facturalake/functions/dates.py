@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from facturalake.functions.text import strip
+from facturalake.functions.text import let, strip
 
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.([0-9]+))?$"
@@ -13,8 +13,7 @@ TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.([0-9]+))?$"
 
 def parse_issue_date(c: Column) -> Column:
     """Year-month-day text (one or two digit month and day) as a date; null if not a real date."""
-    s = strip(c)
-    return F.when(s.rlike(DATE_TEXT), F.try_to_date(s, "yyyy-M-d"))
+    return let(strip(c), lambda s: F.when(s.rlike(DATE_TEXT), F.try_to_date(s, "yyyy-M-d")))
 
 
 def parse_issue_time(c: Column) -> Column:
@@ -24,20 +23,22 @@ def parse_issue_time(c: Column) -> Column:
     conversion.  Hours run 0-23, minutes and seconds 0-59; a fraction is kept to
     microseconds.
     """
-    core = strip(F.regexp_extract(strip(c), r"^([^-+Z]*)", 1))
-    h = F.regexp_extract(core, TIME_TEXT, 1)
-    m = F.regexp_extract(core, TIME_TEXT, 2)
-    s = F.regexp_extract(core, TIME_TEXT, 3)
-    frac = F.regexp_extract(core, TIME_TEXT, 5)
-    ok = core.rlike(TIME_TEXT) & (h.cast("int") < 24) & (m.cast("int") < 60) & (s.cast("int") < 60)
-    text = F.concat_ws(
-        ":",
-        F.lpad(h.cast("int").cast("string"), 2, "0"),
-        F.lpad(m.cast("int").cast("string"), 2, "0"),
-        F.lpad(s.cast("int").cast("string"), 2, "0"),
-    )
-    micros = F.substring(F.rpad(frac, 6, "0"), 1, 6)
-    return F.when(c.isNotNull() & ok, F.concat(text, F.lit("."), micros))
+    def build(core):
+        h = F.regexp_extract(core, TIME_TEXT, 1)
+        m = F.regexp_extract(core, TIME_TEXT, 2)
+        s = F.regexp_extract(core, TIME_TEXT, 3)
+        frac = F.regexp_extract(core, TIME_TEXT, 5)
+        ok = core.rlike(TIME_TEXT) & (h.try_cast("int") < 24) & (m.try_cast("int") < 60) & (s.try_cast("int") < 60)
+        text = F.concat_ws(
+            ":",
+            F.lpad(h.try_cast("int").cast("string"), 2, "0"),
+            F.lpad(m.try_cast("int").cast("string"), 2, "0"),
+            F.lpad(s.try_cast("int").cast("string"), 2, "0"),
+        )
+        micros = F.substring(F.rpad(frac, 6, "0"), 1, 6)
+        return F.when(core.isNotNull() & ok, F.concat(text, F.lit("."), micros))
+
+    return let(strip(F.regexp_extract(strip(c), r"^([^-+Z]*)", 1)), build)
 
 
 def fiscal_period(issue_date: Column) -> Column:

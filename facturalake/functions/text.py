@@ -10,6 +10,16 @@ ACCENTED = "áéíóúàèìòùäëïöüâêîôûãõñçÁÉÍÓÚÀÈÌÒÙ
 UNACCENTED = "aeiouaeiouaeiouaeiouaoncAEIOUAEIOUAEIOUAEIOUAONC"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Expressions that use a value several times would otherwise copy its whole expression
+    tree into each use; binding it through a one-element ``transform`` keeps plans small
+    and computes the value once per row.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strip(c: Column) -> Column:
     """Remove leading and trailing whitespace, including tabs and line breaks."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -17,8 +27,7 @@ def strip(c: Column) -> Column:
 
 def clean_text(c: Column) -> Column:
     """Stripped text, with empty text as null."""
-    s = strip(c)
-    return F.when(s == "", F.lit(None)).otherwise(s)
+    return let(strip(c), lambda s: F.when(s != "", s))
 
 
 def fold_accents(c: Column) -> Column:

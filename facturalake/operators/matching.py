@@ -178,8 +178,8 @@ def phrase_range(phrase: Column, as_of: Column) -> tuple[Column, Column]:
     p = F.lower(phrase)
     year_start = F.trunc(as_of, "year")
     month_start = F.trunc(as_of, "month")
-    n_days = F.regexp_extract(p, PHRASE_LAST_DAYS, 1).cast("int")
-    named_year = F.regexp_extract(p, PHRASE_YEAR, 1).cast("int")
+    n_days = F.regexp_extract(p, PHRASE_LAST_DAYS, 1).try_cast("int")
+    named_year = F.regexp_extract(p, PHRASE_YEAR, 1).try_cast("int")
     rules = [
         (p.rlike(PHRASE_THIS_YEAR), year_start, F.add_months(year_start, 12)),
         (p.rlike(PHRASE_LAST_YEAR), F.add_months(year_start, -12), year_start),
