@@ -90,7 +90,9 @@ def prepare_run(files: DataFrame, type_map: DataFrame, materialize: bool = False
     ensure_checkpoint_dir(spark)
     scanned = S.scan_files(files)
     payloads = S.expand_archives(scanned)
-    ok = payloads.filter(F.col("status") == "ok")
+    # Archives fan out unevenly (one row may hold dozens of members), so payloads are
+    # spread by hash before the CPU-heavy repair and parse; AQE sizes the partitions.
+    ok = payloads.filter(F.col("status") == "ok").repartition("tenant_id", "source_name")
     parsed = D.parse_payloads(sanitize_payloads(ok)).drop("content").checkpoint(eager=True)
     catalogue = classify.load_type_catalogue(type_map)
     records = document_records(D.kept_documents(parsed), catalogue)
