@@ -238,3 +238,49 @@ def export_folder_reports(spark: SparkSession, root: str) -> DataFrame:
     recs = ingest.loaded_records(run, ingest.payload_outcomes(run, None))
     own_taxes = ledger_rows.tax_rows(recs, with_flags=True).filter(~F.col("is_withholding")).drop("is_withholding")
     return reports.period_tax_summary(lg.documents, lg.lines, own_taxes)
+
+
+def upsert_revised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The merged ledger after incoming revisions replace stored documents with the same key."""
+    from facturalake.operators import revisions
+
+    run, outcomes = _outcomes(spark, root)
+    arrived = outcomes.filter(F.col("outcome").isin("loaded", "already_loaded")).select("tenant_id", "source_name")
+    incoming = revisions.latest_revisions(run.records.join(arrived, ["tenant_id", "source_name"], "left_semi"))
+    stored = Ledger.read(spark, root)
+    new_rows = ledger_rows.ledger_from_records(incoming, stored.batches, F.lit(0))
+    keys = new_rows.documents.join(incoming.select(
+        "tenant_id", ledger_rows.stable_id(F.col("tenant_id"), F.col("source_name")).alias("id"),
+        *revisions.REVISION_KEY[1:]), ["tenant_id", "id"])
+    merged, _ = revisions.upsert_documents(stored, new_rows, keys)
+    counts = merged.lines.groupBy("tenant_id", "document_id").agg(F.count(F.lit(1)).alias("line_count"))
+    incoming_ids = new_rows.documents.select("tenant_id", "id", F.lit("incoming").alias("origin"))
+    docs = (merged.documents.join(incoming_ids, ["tenant_id", "id"], "left")
+            .join(counts.withColumnRenamed("document_id", "id"), ["tenant_id", "id"], "left"))
+    return docs.select("tenant_id", "sender_nit", F.col("document_type").alias("doc_type"),
+                       F.col("document_id").alias("doc_number"),
+                       F.coalesce(F.col("origin"), F.lit("ledger")).alias("origin"),
+                       F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"))
+
+
+def consolidate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line detail of the folder run and of the stored ledger in one wide table, a column per tax and rate."""
+    from facturalake.operators import consolidation
+
+    run = _run(spark, root)
+    recs = run.records
+    folder_lines = recs.select("tenant_id", "source_name", F.inline("lines")).select(
+        F.lit("folder").alias("origin"), "tenant_id", F.col("source_name").alias("document"), "line_no", "product",
+        "quantity", "base", "total", "taxes")
+    folder_taxes = folder_lines.select("origin", "tenant_id", "document", "line_no", F.inline("taxes")).filter(
+        ~F.col("is_withholding"))
+    stored = Ledger.read(spark, root)
+    ledger_lines = stored.lines.select(
+        F.lit("ledger").alias("origin"), "tenant_id", F.col("document_id").cast("string").alias("document"),
+        "line_no", F.col("producto").alias("product"), F.col("cantidad").alias("quantity"), "base", "total",
+        F.col("id").alias("line_id"))
+    ledger_taxes = (stored.taxes.filter(F.col("line_id").isNotNull())
+                    .join(ledger_lines.select("tenant_id", "line_id", "origin", "document", "line_no"),
+                          ["tenant_id", "line_id"]))
+    return consolidation.consolidate(
+        [(folder_lines.drop("taxes"), folder_taxes), (ledger_lines.drop("line_id"), ledger_taxes)])

@@ -228,3 +228,28 @@ def totals_by_period_phrase(spark: SparkSession, root: str) -> DataFrame:
     """Invoice count and total in the range of each Spanish period phrase."""
     return matching.totals_by_period_phrase(read_table(spark, root, "period_requests"),
                                             read_table(spark, root, "inv_documents"))
+
+
+def export_ledger_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write line detail, declaration, purchases and sales for every tenant; return the manifest.
+
+    Reports go to a fresh folder under the session's checkpoint folder, one folder per
+    report partitioned by tenant.
+    """
+    import uuid
+
+    from facturalake.operators import exports
+    from facturalake.session import ensure_checkpoint_dir
+
+    lg = _ledger(spark, root)
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledger-reports-{uuid.uuid4().hex}"
+    return exports.export_ledger_reports(lg, read_table(spark, root, "tenants"), folder)
+
+
+def answer_business_questions(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen everyday billing questions answered per tenant, each through its query."""
+    from facturalake.operators import exports
+
+    lg = _ledger(spark, root)
+    tenants = read_table(spark, root, "tenants")
+    return exports.answer_questions(lg, tenants, exports.question_battery(lg, tenants))
