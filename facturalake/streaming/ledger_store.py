@@ -1,0 +1,54 @@
+"""A ledger folder that takes one batch at a time and commits it as one unit.
+
+Each table is a Parquet folder partitioned by ``load_batch``.  A batch first overwrites
+its own partitions (so a retried batch replaces its partial output), then writes a
+commit marker; readers see only committed batches.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+TABLES = ("inv_documents", "inv_parties", "inv_lines", "inv_taxes", "payload_outcomes")
+COMMITS = "_batch_commits"
+
+
+class LedgerStore:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _table_path(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def committed_batches(self) -> DataFrame:
+        schema = "load_batch bigint"
+        try:
+            return self.spark.read.schema(schema).parquet(self._table_path(COMMITS))
+        except Exception:
+            return self.spark.createDataFrame([], schema)
+
+    def is_committed(self, batch: int) -> bool:
+        return self.committed_batches().filter(F.col("load_batch") == batch).limit(1).count() > 0
+
+    def write_batch(self, batch: int, tables: dict[str, DataFrame]) -> None:
+        """Write every table of ``batch`` (replacing a partial earlier attempt), then commit it."""
+        for name, df in tables.items():
+            (df.withColumn("load_batch", F.lit(batch).cast("bigint")).write
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("load_batch").parquet(self._table_path(name)))
+        self.commit(batch)
+
+    def commit(self, batch: int) -> None:
+        self.spark.createDataFrame([(batch,)], "load_batch bigint").write.mode("append").parquet(
+            self._table_path(COMMITS))
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame | None:
+        """Committed rows of table ``name``, or None when nothing was written yet."""
+        try:
+            df = self.spark.read.parquet(self._table_path(name))
+        except Exception:
+            return None
+        done = self.committed_batches().distinct()
+        return df.join(F.broadcast(done), "load_batch", "left_semi")
