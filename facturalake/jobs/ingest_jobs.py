@@ -14,9 +14,11 @@ from facturalake.functions.dates import parse_issue_date, parse_issue_time
 from facturalake.functions.tax import percent_to_rate, tax_code_digits
 from facturalake.operators import dedup, documents as D, ledger_rows, reports
 from facturalake.operators.ledger_model import Ledger
-from facturalake.plans import ingest
+from facturalake.plans import ingest, ledger_load
 from facturalake.plans.folder_run import FolderRun, prepare_run
+from facturalake.session import scratch_folder
 from facturalake.sources import files as S
+from facturalake.sources.ledger_store import LedgerStore
 from facturalake.sources.payloads import sanitize_payloads
 from facturalake.tables import read_table
 
@@ -196,30 +198,53 @@ def _outcomes(spark: SparkSession, root: str) -> tuple[FolderRun, DataFrame]:
     return run, ingest.payload_outcomes(run, read_table(spark, root, "inv_documents"))
 
 
+def load_folder(spark: SparkSession, root: str, store: LedgerStore | None = None) -> tuple[LedgerStore, DataFrame]:
+    """Load the folder's files into ``store`` (a new store under the checkpoint folder by default).
+
+    The stored ``inv_documents`` table is the ledger loaded before; the store receives the
+    new rows, committed as one batch numbered after the file listing.
+    """
+    store = store or LedgerStore(spark, scratch_folder(spark, "ledger"))
+    files = read_table(spark, root, "invoice_files")
+    outcomes = ledger_load.load_batch(files, read_table(spark, root, "document_type_map"), store,
+                                      ledger_load.run_key(files), read_table(spark, root, "inv_documents"))
+    return store, outcomes
+
+
 def ingest_invoice_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every payload and unusable archive of the upload folder against the stored ledger."""
-    _, outcomes = _outcomes(spark, root)
+    """Load the upload folder into the ledger and return the outcome of every payload and unusable archive."""
+    _, outcomes = load_folder(spark, root)
     return outcomes.select("tenant_id", "source_name", "outcome")
 
 
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every payload or archive not loaded, with its reason."""
-    _, outcomes = _outcomes(spark, root)
-    return outcomes.filter(F.col("outcome") != "loaded").select("tenant_id", "source_name", "reason", "detail")
+    """Every payload or archive not loaded, with its reason, as quarantined by the load."""
+    store, _ = load_folder(spark, root)
+    return store.read("rejects").select("tenant_id", "source_name", "reason", "detail")
 
 
 def batch_run_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One batch row per tenant with the run's counts and final state."""
-    _, outcomes = _outcomes(spark, root)
-    return ingest.batch_summary(outcomes)
+    """The batch rows the load appended: one per tenant with the run's counts and final state."""
+    store, _ = load_folder(spark, root)
+    return store.read("load_batches").select("tenant_id", "status", "found", "loaded", "duplicates", "rejected")
 
 
 def ledger_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Party, line and tax row counts of each document the run loads."""
-    run, outcomes = _outcomes(spark, root)
-    loaded = ingest.loaded_records(run, outcomes)
-    return loaded.select("tenant_id", "source_name", F.lit(2).alias("party_rows"),
-                         F.size("lines").cast("int").alias("line_rows"), F.size("taxes").cast("int").alias("tax_rows"))
+    """Party, line and tax rows the load wrote for each document, counted from the written tables."""
+    store, _ = load_folder(spark, root)
+
+    def per_document(name: str, alias: str) -> DataFrame:
+        return store.read(name).groupBy("tenant_id", "document_id").agg(
+            F.count(F.lit(1)).cast("int").alias(alias))
+
+    docs = store.read("inv_documents").select("tenant_id", F.col("id").alias("document_id"),
+                                              F.col("file_name").alias("source_name"))
+    out = docs
+    for name, alias in (("inv_parties", "party_rows"), ("inv_lines", "line_rows"), ("inv_taxes", "tax_rows")):
+        out = out.join(per_document(name, alias), ["tenant_id", "document_id"], "left")
+    zero = F.lit(0).cast("int")
+    return out.select("tenant_id", "source_name", F.coalesce("party_rows", zero).alias("party_rows"),
+                      F.coalesce("line_rows", zero).alias("line_rows"), F.coalesce("tax_rows", zero).alias("tax_rows"))
 
 
 def folder_ledger(run: FolderRun) -> Ledger:

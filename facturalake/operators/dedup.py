@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from facturalake.plans_common import IDENTITY_COLS
 
 
-def dedup_documents(records: DataFrame) -> DataFrame:
-    """Keep one document per tenant and identity: the smallest ``source_name`` wins.
+def dedup_documents(records: DataFrame, order: tuple[str, ...] = ("source_name",)) -> DataFrame:
+    """Keep one document per tenant and identity: the first by ``order`` (smallest ``source_name``) wins.
 
     Adds ``kept`` and ``kept_source`` (the survivor's name, for every member of the group).
     Identity groups are copies of one document, so partitions stay small even when a
-    tenant or a supplier is very large.
+    tenant or a supplier is very large.  Continuous ingestion orders by arrival
+    (``modification_time``, then ``source_name``).
     """
-    w = Window.partitionBy(*IDENTITY_COLS).orderBy("source_name")
+    w = Window.partitionBy(*IDENTITY_COLS).orderBy(*order)
     first = F.first("source_name").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (records.withColumn("kept_source", first)
             .withColumn("kept", F.col("source_name") == F.col("kept_source")))

@@ -82,25 +82,44 @@ def fill_grid(sums: DataFrame, periods: DataFrame, group_cols: list[str]) -> Dat
     return out.withColumn("amount", F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY24))
 
 
-def period_tax_summary(documents: DataFrame, lines: DataFrame, taxes: DataFrame) -> DataFrame:
-    """The four-month tax declaration: line taxes per name and rate, plus ``Total``, net of credit notes.
+def period_concept_sums(documents: DataFrame, lines: DataFrame, taxes: DataFrame) -> DataFrame:
+    """Signed sums per (tenant, concept, period): line taxes per name and rate, plus ``Total``.
 
     Taxes and line totals are first reduced to one row per document and concept, joined to
-    the dated documents, then summed per period.  Concepts whose absolute period sums add
-    to 0.01 or less are dropped.
+    the dated documents, then summed per period.  The result has a few rows per tenant and
+    period, so sums of separate batches can be added later (see ``declaration_from_sums``).
     """
     docs = dated_documents(documents).select("tenant_id", "document_id", "period", "sign")
     per_doc = _line_tax_concepts(taxes).unionByName(
         _line_total_per_document(lines).withColumn("concept", F.lit("Total")))
-    sums = (per_doc.join(docs, ["tenant_id", "document_id"])
+    return (per_doc.join(docs, ["tenant_id", "document_id"])
             .groupBy("tenant_id", "concept", "period").agg(F.sum(F.col("amount") * F.col("sign")).alias("amount")))
-    filled = fill_grid(sums, tenant_periods(docs), ["concept"])
+
+
+def declaration_from_sums(sums: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """The declaration from concept sums that may come in several rows per group (one per batch).
+
+    ``periods`` lists each tenant's periods having a dated document; by default they are
+    the periods present in ``sums`` (right when every document has lines, hence a
+    ``Total`` row).  Missing cells become 0, and concepts whose absolute period sums add
+    to 0.01 or less are dropped.
+    """
+    totals = sums.groupBy("tenant_id", "concept", "period").agg(F.sum("amount").alias("amount"))
+    filled = fill_grid(totals, tenant_periods(totals if periods is None else periods), ["concept"])
     w = Window.partitionBy("tenant_id", "concept")
     kept = filled.withColumn("_weight", F.sum(F.abs(F.col("amount"))).over(w)).filter(
         F.col("_weight") > F.lit(KEEP_THRESHOLD).cast(MONEY24))
     return kept.select("tenant_id", "concept", "period", "amount")
 
 
+def period_tax_summary(documents: DataFrame, lines: DataFrame, taxes: DataFrame) -> DataFrame:
+    """The four-month tax declaration: line taxes per name and rate, plus ``Total``, net of credit notes.
+
+    Concepts whose absolute period sums add to 0.01 or less are dropped.
+    """
+    return declaration_from_sums(period_concept_sums(documents, lines, taxes), dated_documents(documents))
+
+
 def _party_names(parties: DataFrame, role: str) -> DataFrame:
     w = Window.partitionBy("tenant_id", "document_id").orderBy("id")
     return (parties.filter(F.col("role") == role).withColumn("_n", F.row_number().over(w)).filter("_n = 1")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from facturalake.operators import classify, documents as D
 from facturalake.plans_common import IDENTITY_COLS
-from facturalake.session import ensure_checkpoint_dir
+from facturalake.session import ensure_checkpoint_dir, write_and_read
 from facturalake.sources import files as S
 from facturalake.sources.payloads import sanitize_payloads
 
@@ -31,14 +31,25 @@ class FolderRun:
     records: DataFrame
 
 
-def document_records(kept: DataFrame, catalogue) -> DataFrame:
-    """Nested document records from parsed rows that have lines."""
+_COLUMN_SETS: dict[tuple[int, str], list[Column]] = {}
+
+
+def built_once(spark, name: str, build) -> list[Column]:
+    """Column expressions built once per Spark context and reused.
+
+    The extraction expressions do not depend on the data, but building their nested
+    lambdas from Python takes thousands of calls into the JVM; reusing the built
+    expressions keeps planning of every later run to a fraction of a second.
+    """
+    key = (id(spark.sparkContext), name)
+    if key not in _COLUMN_SETS:
+        _COLUMN_SETS[key] = build()
+    return _COLUMN_SETS[key]
+
+
+def _record_columns() -> list[Column]:
     ids = D.fiscal_id_column()
-    staged = kept.select(
-        "file_id", "tenant_id", "source_name", "modification_time", "root_kind", "doc_kind", "doc_xml", "doc", "env",
-        "line_count")
-    staged = staged.select(
-        "file_id", "tenant_id", "source_name", "modification_time", "root_kind", "doc_kind", "line_count",
+    return [
         *D.header_columns(),
         D.text_at(F.col("doc"), "IssueDate").alias("raw_date"),
         D.text_at(F.col("doc"), "IssueTime").alias("raw_time"),
@@ -46,11 +57,24 @@ def document_records(kept: DataFrame, catalogue) -> DataFrame:
         *D.party_columns(),
         D.totals_column().alias("totals"),
         D.header_tax_column().alias("header_taxes"),
-        D.line_column().alias("lines"))
+        D.line_column().alias("lines")]
+
+
+def document_records(kept: DataFrame, catalogue) -> DataFrame:
+    """Nested document records from parsed rows that have lines."""
+    spark = kept.sparkSession
+    staged = kept.select(
+        "file_id", "tenant_id", "source_name", "modification_time", "root_kind", "doc_kind", "doc_xml", "doc", "env",
+        "line_count")
+    staged = staged.select(
+        "file_id", "tenant_id", "source_name", "modification_time", "root_kind", "doc_kind", "line_count",
+        *built_once(spark, "records", _record_columns))
     staged = staged.withColumn("doc_type", classify.classify_expression(
         F.col("doc_kind"), F.col("raw_type"), F.col("profile_id"), catalogue))
-    staged = (staged.withColumn("sender_nit", F.col("supplier.nit")).withColumn("receiver_nit", F.col("customer.nit"))
-              .withColumn("taxes", D.merged_tax_column(F.col("lines"), F.col("header_taxes"))))
+    merged_taxes = built_once(spark, "merged_taxes",
+                              lambda: [D.merged_tax_column(F.col("lines"), F.col("header_taxes")).alias("taxes")])
+    staged = staged.select("*", F.col("supplier.nit").alias("sender_nit"), F.col("customer.nit").alias("receiver_nit"),
+                           *merged_taxes)
     return with_identity(staged)
 
 
@@ -80,11 +104,11 @@ def identity_text() -> Column:
 def prepare_run(files: DataFrame, type_map: DataFrame, materialize: bool = False) -> FolderRun:
     """Build the stages of a run over ``files`` (rows shaped like ``invoice_files``).
 
-    Parsed payloads are checkpointed to the session's reliable checkpoint folder: each
-    payload is parsed once, later stages read plain columns (which keeps their plans
-    small), and a lost executor recomputes nothing upstream of the checkpoint.  With
-    ``materialize`` the document records are checkpointed as well, for runs that derive
-    several outputs from them.
+    Parsed payloads are written once as a Parquet table under the session's checkpoint
+    folder and read back: each payload is parsed once, later stages read plain columns
+    (which keeps their plans small), and a lost executor recomputes nothing upstream of
+    that table.  With ``materialize`` the document records are written the same way, for
+    runs that derive several outputs from them.
     """
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
@@ -93,9 +117,9 @@ def prepare_run(files: DataFrame, type_map: DataFrame, materialize: bool = False
     # Archives fan out unevenly (one row may hold dozens of members), so payloads are
     # spread by hash before the CPU-heavy repair and parse; AQE sizes the partitions.
     ok = payloads.filter(F.col("status") == "ok").repartition("tenant_id", "source_name")
-    parsed = D.parse_payloads(sanitize_payloads(ok)).drop("content").checkpoint(eager=True)
+    parsed = write_and_read(D.parse_payloads(sanitize_payloads(ok)).drop("content"), "parsed")
     catalogue = classify.load_type_catalogue(type_map)
     records = document_records(D.kept_documents(parsed), catalogue)
     if materialize:
-        records = records.checkpoint(eager=True)
+        records = write_and_read(records, "records")
     return FolderRun(payloads=payloads.drop("content"), parsed=parsed, records=records)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturalake.operators.dedup import dedup_documents, match_ledger
 from facturalake.plans.folder_run import FolderRun, identity_text
+from facturalake.plans_common import IDENTITY_COLS
 
 REJECTED = "rejected"
 
@@ -34,24 +35,40 @@ def candidate_records(run: FolderRun) -> DataFrame:
     return run.records.filter(F.col("doc_number").isNotNull())
 
 
-def payload_outcomes(run: FolderRun, stored: DataFrame | None) -> DataFrame:
-    """One row per payload and per unusable archive: outcome, reason and detail.
+def identity_key() -> Column:
+    """The in-run identity as one comparable text (null parts are left out, so nulls equal nulls)."""
+    return F.to_json(F.struct(*[F.col(c) for c in IDENTITY_COLS]))
+
+
+def payload_outcomes(run: FolderRun, stored: DataFrame | None, order: tuple[str, ...] = ("source_name",),
+                     seen: DataFrame | None = None) -> DataFrame:
+    """One row per payload and per unusable archive: outcome, reason, detail and identity.
 
     ``stored`` is the ledger's documents table; with None only the in-run rules apply.
+    ``order`` picks the survivor among copies (the smallest ``source_name`` by default).
+    ``seen`` holds ``identity`` texts accepted by earlier batches of the same stream: a
+    payload repeating one of them is a duplicate however late it arrives.
     """
+    no_identity = F.lit(None).cast("string").alias("identity")
     rejects = _reject_rows(run).select(
         "tenant_id", "source_name", "file_id", "modification_time", F.lit(REJECTED).alias("outcome"), "reason",
-        "detail")
-    deduped = dedup_documents(candidate_records(run))
-    dupes = deduped.filter(~F.col("kept")).select(
+        "detail", no_identity)
+    deduped = dedup_documents(candidate_records(run), order).withColumn("identity", identity_key())
+    earlier = F.lit(False)
+    if seen is not None:
+        deduped = deduped.join(seen.select("identity").distinct().withColumn("_seen", F.lit(True)), "identity", "left")
+        earlier = F.coalesce(F.col("_seen"), F.lit(False))
+    later_copy = ~F.col("kept") | earlier
+    dupes = deduped.filter(later_copy).select(
         "tenant_id", "source_name", "file_id", "modification_time", F.lit("duplicate").alias("outcome"),
         F.lit("duplicate").alias("reason"),
-        F.concat(identity_text(), F.lit(" kept in "), F.col("kept_source")).alias("detail"))
-    kept = deduped.filter(F.col("kept"))
+        F.when(~F.col("kept"), F.concat(identity_text(), F.lit(" kept in "), F.col("kept_source")))
+        .otherwise(F.concat(identity_text(), F.lit(" taken by an earlier batch"))).alias("detail"), "identity")
+    kept = deduped.filter(~later_copy)
     if stored is None:
         decided = kept.select("tenant_id", "source_name", "file_id", "modification_time",
                               F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("reason"),
-                              F.lit(None).cast("string").alias("detail"))
+                              F.lit(None).cast("string").alias("detail"), "identity")
     else:
         matched = match_ledger(kept, stored)
         loaded_before = F.col("existing_id").isNotNull()
@@ -60,7 +77,7 @@ def payload_outcomes(run: FolderRun, stored: DataFrame | None) -> DataFrame:
             F.when(loaded_before, F.lit("already_loaded")).otherwise(F.lit("loaded")).alias("outcome"),
             F.when(loaded_before, F.lit("already_loaded")).alias("reason"),
             F.when(loaded_before, F.concat(F.col("existing_key"), F.lit(" stored as id "),
-                                           F.col("existing_id").cast("string"))).alias("detail"))
+                                           F.col("existing_id").cast("string"))).alias("detail"), "identity")
     return rejects.unionByName(dupes).unionByName(decided)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "facturalake") -> SparkSession:
@@ -43,3 +44,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="facturalake-ckpt-", dir="/tmp")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> str:
+    """A new, unused folder name under the checkpoint folder, for jobs that write intermediate tables."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
+def write_and_read(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, but computes ``df`` a single time (an RDD
+    checkpoint recomputes its input in a second job) and keeps it columnar, so later
+    stages read only the columns they use.
+    """
+    folder = scratch_folder(df.sparkSession, prefix)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

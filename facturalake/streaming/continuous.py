@@ -1,100 +1,71 @@
-"""Ingest arriving invoice files batch by batch; each micro-batch is one committed ledger batch.
-
-State lives only in the ledger folder: the documents loaded so far (with their in-run
-identity) and the outcomes of earlier payloads.  A batch:
-
-1. rejects unusable payloads by the folder-run rules;
-2. among the rest, keeps per identity the earliest file (modification time, then name),
-   also against identities accepted by earlier batches, so a late copy is a duplicate;
-3. marks documents sharing a CUFE, CUDE or (sender, type, number) with the stored or
-   stream-loaded ledger as already loaded;
-4. writes the loaded documents' ledger rows and all outcomes, then commits.
-
-A restarted stream replays uncommitted batches; a batch already committed is skipped, so
-the final rows do not depend on where the stream stopped.
+"""Ingest arriving invoice files batch by batch, with the ledger store as the only state.
+
+Each trigger of the file stream is loaded as one batch of the ledger store (see
+``plans.ledger_load``): payloads are rejected by the folder-run rules; among copies of a
+document the earliest file (modification time, then name) survives, also against
+documents taken by earlier batches, so a late copy is a duplicate; documents sharing a
+CUFE, CUDE or (sender, type, number) with the stored ledger or with documents loaded by
+earlier batches are already loaded; the rest are appended to the ledger tables, and the
+batch commits as one unit.
+
+Spark's stream checkpoint fixes which files each batch number takes, and the store
+records which batches committed.  A restarted stream replays the last uncommitted batch
+with the same files; a committed batch is skipped, so the final rows do not depend on
+where the stream stopped.  Issue dates play no part in the stream: there is no
+watermark, and a document issued long ago still loads and updates its own period.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from facturalake.operators import dedup, ledger_rows
-from facturalake.plans import ingest
-from facturalake.plans.folder_run import prepare_run
-from facturalake.plans_common import IDENTITY_COLS
-from facturalake.streaming.ledger_store import LedgerStore
+from facturalake.plans import ledger_load
+from facturalake.sources.ledger_store import LedgerStore
 
-FILE_SCHEMA = ("file_id bigint, tenant_id string, path string, modification_time timestamp, length bigint, "
+FILE_SCHEMA = ("file_id bigint, tenant_id string, path string, modification_time timestamp_ntz, length bigint, "
                "content binary")
 
 
-def _identity_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("identity", F.to_json(F.struct(*[F.col(c) for c in IDENTITY_COLS])))
-
-
-def process_batch(files: DataFrame, batch: int, store: LedgerStore, type_map: DataFrame,
-                  base_documents: DataFrame) -> None:
-    """Run one micro-batch of arriving files against the ledger and commit it."""
-    if store.is_committed(batch):
-        return
-    run = prepare_run(files, type_map, materialize=True)
-    rejects = ingest.payload_outcomes(run, None).filter(F.col("outcome") == ingest.REJECTED).select(
-        "tenant_id", "source_name", "outcome", "reason", F.lit(None).cast("string").alias("identity"))
-    cands = _identity_key(ingest.candidate_records(run))
-    w = Window.partitionBy("identity").orderBy("modification_time", "source_name")
-    cands = cands.withColumn("_n", F.row_number().over(w))
-    earlier = store.read("payload_outcomes")
-    if earlier is not None:
-        seen = earlier.filter(F.col("identity").isNotNull()).select("identity").distinct()
-        cands = cands.join(seen.withColumn("_seen", F.lit(True)), "identity", "left")
-    else:
-        cands = cands.withColumn("_seen", F.lit(False))
-    late = F.coalesce(F.col("_seen"), F.lit(False)) | (F.col("_n") > 1)
-    dupes = cands.filter(late).select("tenant_id", "source_name", F.lit("duplicate").alias("outcome"),
-                                      F.lit("duplicate").alias("reason"), F.lit(None).cast("string").alias("identity"))
-    first = cands.filter(~late).drop("_n", "_seen")
-    stream_docs = store.read("inv_documents")
-    stored = base_documents.select("tenant_id", "id", "cufe", "cude", "sender_nit", "document_type", "document_id")
-    if stream_docs is not None:
-        stored = stored.unionByName(stream_docs.select(*stored.columns))
-    matched = dedup.match_ledger(first, stored)
-    loaded_before = F.col("existing_id").isNotNull()
-    decided = matched.select("tenant_id", "source_name",
-                             F.when(loaded_before, F.lit("already_loaded")).otherwise(F.lit("loaded")).alias("outcome"),
-                             F.when(loaded_before, F.lit("already_loaded")).alias("reason"), "identity")
-    outcomes = rejects.unionByName(dupes).unionByName(decided).checkpoint(eager=True)
-    loaded = run.records.join(outcomes.filter(F.col("outcome") == "loaded").select("tenant_id", "source_name"),
-                              ["tenant_id", "source_name"], "left_semi")
-    tables = {
-        "inv_documents": ledger_rows.document_rows(loaded, F.lit(batch)),
-        "inv_parties": ledger_rows.party_rows(loaded),
-        "inv_lines": ledger_rows.line_rows(loaded),
-        "inv_taxes": ledger_rows.tax_rows(loaded, with_flags=True),
-        "payload_outcomes": outcomes,
-    }
-    store.write_batch(batch, tables)
-
-
-def start_ingestion(spark: SparkSession, landing: str, store_path: str, checkpoint: str, type_map: DataFrame,
-                    base_documents: DataFrame, files_per_batch: int = 1, available_now: bool = True):
-    """Start the file stream over ``landing`` (Parquet files of invoice-file rows).
-
-    The stream's own checkpoint records which files each batch took; the ledger store
-    records which batches committed.
+def load_trigger(files: DataFrame, batch: int, store: LedgerStore, type_map: DataFrame,
+                 base_documents: DataFrame | None) -> None:
+    """Load one trigger's files as batch ``batch`` of ``store`` (skipped when already committed)."""
+    ledger_load.load_batch(files, type_map, store, batch, base_documents, arrival_order=True,
+                           remember_identities=True)
+
+
+def start_ingestion(files: DataFrame, store: LedgerStore, checkpoint: str, type_map: DataFrame,
+                    base_documents: DataFrame | None = None, available_now: bool = False,
+                    interval: str = "1 minute") -> StreamingQuery:
+    """Start loading the streaming DataFrame ``files`` (rows shaped like ``invoice_files``) into ``store``.
+
+    ``checkpoint`` is the stream's own checkpoint folder (shared storage on a cluster).
+    With ``available_now`` the stream takes what has arrived, in batches, and stops.
     """
-    store = LedgerStore(spark, store_path)
-    stream = (spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch: process_batch(df, batch, store, type_map, base_documents))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = (files.writeStream.queryName("invoice_ingestion").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch: load_trigger(df, batch, store, type_map, base_documents)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def final_outcomes(spark: SparkSession, store_path: str) -> DataFrame:
-    """One row per payload over the whole stream: tenant, source name and outcome."""
-    out = LedgerStore(spark, store_path).read("payload_outcomes")
+def parquet_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+    """Invoice-file rows arriving as Parquet files in ``landing``, oldest file first."""
+    return (spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(landing))
+
+
+def final_outcomes(store: LedgerStore) -> DataFrame:
+    """One row per payload over every committed batch: tenant, source name and outcome."""
+    out = store.read("payload_outcomes")
     if out is None:
-        return spark.createDataFrame([], "tenant_id string, source_name string, outcome string")
+        return store.spark.createDataFrame([], "tenant_id string, source_name string, outcome string")
     return out.select("tenant_id", "source_name", "outcome")
+
+
+def current_declaration(store: LedgerStore) -> DataFrame:
+    """The four-month declaration of every document loaded so far, from the per-batch sums."""
+    out = ledger_load.committed_declaration(store)
+    if out is None:
+        return store.spark.createDataFrame(
+            [], "tenant_id string, concept string, period string, amount decimal(24,2)")
+    return out
