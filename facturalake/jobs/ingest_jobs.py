@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from facturalake.functions.amounts import parse_amount, to_money
 from facturalake.functions.dates import parse_issue_date, parse_issue_time
 from facturalake.functions.tax import percent_to_rate, tax_code_digits
-from facturalake.operators import dedup, documents as D, ledger_rows, reports
+from facturalake.operators import dedup, documents as D, exports, ledger_rows, reports
 from facturalake.operators.ledger_model import Ledger
 from facturalake.plans import ingest, ledger_load
 from facturalake.plans.folder_run import FolderRun, prepare_run
-from facturalake.session import scratch_folder
+from facturalake.session import scratch_folder, write_and_read
 from facturalake.sources import files as S
 from facturalake.sources.ledger_store import LedgerStore
 from facturalake.sources.payloads import sanitize_payloads
@@ -247,22 +247,27 @@ def ledger_tables(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("line_rows", zero).alias("line_rows"), F.coalesce("tax_rows", zero).alias("tax_rows"))
 
 
-def folder_ledger(run: FolderRun) -> Ledger:
-    """Ledger-shaped tables of the documents one folder would load, ignoring the stored ledger."""
+def folder_ledger(run: FolderRun) -> tuple[Ledger, DataFrame]:
+    """Ledger-shaped tables of the documents one folder would load, ignoring the stored ledger,
+    and those documents' records (written once and read back)."""
     outcomes = ingest.payload_outcomes(run, None)
-    recs = ingest.loaded_records(run, outcomes)
+    recs = write_and_read(ingest.loaded_records(run, outcomes), "folder-records")
     spark = recs.sparkSession
     empty_batches = spark.createDataFrame([], "id bigint, tenant_id string, filename string, status string")
-    return ledger_rows.ledger_from_records(recs, empty_batches, F.lit(0))
+    return ledger_rows.ledger_from_records(recs, empty_batches, F.lit(0)), recs
 
 
 def export_folder_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Four-month declaration of the folder's documents, long form, without touching the ledger."""
-    run = _run(spark, root, materialize=True)
-    lg = folder_ledger(run)
-    recs = ingest.loaded_records(run, ingest.payload_outcomes(run, None))
-    own_taxes = ledger_rows.tax_rows(recs, with_flags=True).filter(~F.col("is_withholding")).drop("is_withholding")
-    return reports.period_tax_summary(lg.documents, lg.lines, own_taxes)
+    """Write line detail, declaration, purchases and sales of the folder's documents, one folder each,
+    without touching the ledger; return the declaration in long form.
+
+    The job's signature names no output folder, so the reports go to a new folder under
+    the checkpoint folder.
+    """
+    lg, recs = folder_ledger(_run(spark, root, materialize=True))
+    declaration = reports.declaration_from_sums(ledger_load.declaration_sums(recs))
+    exports.export_folder_reports(lg, declaration, scratch_folder(spark, "folder-reports"))
+    return declaration
 
 
 def upsert_revised_documents(spark: SparkSession, root: str) -> DataFrame:

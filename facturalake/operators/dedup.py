@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturalake.plans_common import IDENTITY_COLS
+from facturalake.session import write_and_read
 
 
 def dedup_documents(records: DataFrame, order: tuple[str, ...] = ("source_name",)) -> DataFrame:
@@ -77,16 +78,19 @@ def resolve_dedup_chains(records: DataFrame, stored: DataFrame, checkpoint: bool
     undecided row that has the smallest ``source_name`` among undecided rows on each of
     its keys is ``loaded``, and undecided rows sharing a key with a loaded row become
     ``duplicate``.  Each round is a few equi joins on (tenant, kind, value); rounds repeat
-    until nothing is undecided, and lineage is cut between rounds.
+    until nothing is undecided.  The keys (a few short columns per document) are written
+    once and each round's state is written and read back, which cuts lineage between rounds.
     """
     keys = incoming_keys(records).select("tenant_id", "source_name", "kind", "value")
+    if checkpoint:
+        keys = write_and_read(keys, "chain-keys")
     stored_keys = ledger_keys(stored).select("tenant_id", "kind", "value").distinct()
     loaded_before = keys.join(stored_keys, ["tenant_id", "kind", "value"], "left_semi").select(
         "tenant_id", "source_name").distinct()
-    state = (records.select("tenant_id", "source_name").distinct()
+    state = (keys.select("tenant_id", "source_name").distinct()
              .join(loaded_before.withColumn("outcome", F.lit("already_loaded")), ["tenant_id", "source_name"], "left"))
     if checkpoint:
-        state = state.checkpoint(eager=True)
+        state = write_and_read(state, "chain-state")
     while state.filter(F.col("outcome").isNull()).limit(1).count() > 0:
         open_rows = state.filter(F.col("outcome").isNull()).select("tenant_id", "source_name")
         open_keys = keys.join(open_rows, ["tenant_id", "source_name"], "left_semi")
@@ -105,5 +109,5 @@ def resolve_dedup_chains(records: DataFrame, stored: DataFrame, checkpoint: bool
         state = (state.join(decided, ["tenant_id", "source_name"], "left")
                  .select("tenant_id", "source_name", F.coalesce("outcome", "new_outcome").alias("outcome")))
         if checkpoint:
-            state = state.checkpoint(eager=True)
+            state = write_and_read(state, "chain-state")
     return state

@@ -44,6 +44,27 @@ def export_ledger_reports(lg: Ledger, tenants: DataFrame, folder: str) -> DataFr
     return manifest
 
 
+def export_folder_reports(lg: Ledger, declaration: DataFrame, folder: str) -> list[str]:
+    """Write one folder's reports under ``folder``: line detail, then the declaration, purchases and
+    sales pivoted wide by period.  A summary with no rows is not written.  Returns the names written.
+    """
+    summaries = {
+        "declaration": (declaration, ["tenant_id", "concept"]),
+        "purchases": (reports.purchases_by_supplier(lg.documents, lg.lines, lg.parties), ["tenant_id", "nit", "name"]),
+        "sales": (reports.sales_by_customer(lg.documents, lg.lines, lg.parties), ["tenant_id", "nit", "name"]),
+    }
+    lg.lines.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/line_detail")
+    written = ["line_detail"]
+    for name, (long_form, index) in summaries.items():
+        periods = reports.pivot_values(long_form)
+        if not periods:
+            continue
+        reports.wide(long_form, index, values=periods).write.mode("errorifexists").parquet(
+            f"{folder.rstrip('/')}/{name}")
+        written.append(name)
+    return written
+
+
 # The fixed battery of everyday billing questions, in order, with the query answering each.
 QUESTIONS = [
     ("Invoices with withholding at source", "documents_with_tax"),

@@ -165,11 +165,18 @@ def reconcile_reports(purchases: DataFrame, sales: DataFrame, declaration: DataF
     return out.withColumn("balanced", (F.col("purchases") == F.col("sales")) & (F.col("sales") == F.col("total")))
 
 
-def wide(report: DataFrame, index_cols: list[str], column: str = "period", value: str = "amount") -> DataFrame:
+def wide(report: DataFrame, index_cols: list[str], column: str = "period", value: str = "amount",
+         values: list[str] | None = None) -> DataFrame:
     """Pivot a long report to one column per ``column`` value, sorted; missing cells are 0.
 
     The distinct values are collected first (a few per tenant) so the pivot needs no
-    extra pass to discover them.
+    extra pass to discover them; pass ``values`` when they are known already.
     """
-    values = sorted(r[0] for r in report.select(column).distinct().collect())
+    if values is None:
+        values = pivot_values(report, column)
     return (report.groupBy(*index_cols).pivot(column, values).agg(F.first(value)).fillna(0, subset=values))
+
+
+def pivot_values(report: DataFrame, column: str = "period") -> list[str]:
+    """The sorted distinct values of ``column``: the columns of the wide form (none for an empty report)."""
+    return sorted(r[0] for r in report.select(column).distinct().collect())

@@ -73,6 +73,14 @@ def tenant_batch_id(batch: int):
     return stable_id(F.lit(batch), F.col("tenant_id"))
 
 
+def declaration_sums(records: DataFrame) -> DataFrame:
+    """Declaration sums per (tenant, concept, period) of ``records``: line taxes other than
+    withholdings, and line totals, credit notes negative."""
+    taxes = ledger_rows.tax_rows(records, with_flags=True).filter(~F.col("is_withholding")).drop("is_withholding")
+    return reports.period_concept_sums(ledger_rows.document_rows(records, F.lit(0)), ledger_rows.line_rows(records),
+                                       taxes)
+
+
 def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch: int,
                base_documents: DataFrame | None = None, arrival_order: bool = False,
                remember_identities: bool = False) -> DataFrame:
@@ -112,9 +120,7 @@ def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch:
         "inv_parties": lambda: ledger_rows.party_rows(records),
         "inv_lines": lambda: ledger_rows.line_rows(records),
         "inv_taxes": lambda: ledger_rows.tax_rows(records),
-        "period_tax_deltas": lambda: reports.period_concept_sums(
-            ledger_rows.document_rows(records, tenant_batch_id(batch)), ledger_rows.line_rows(records),
-            ledger_rows.tax_rows(records)),
+        "period_tax_deltas": lambda: declaration_sums(records),
         "load_batches": lambda: batch_rows(outcomes, batch),
     }
     for name, build in builders.items():
