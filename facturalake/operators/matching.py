@@ -14,7 +14,7 @@ from facturalake.functions.text import strip
 from facturalake.functions.trigram import trigrams
 from facturalake.operators.ledger_checks import party_index
 from facturalake.operators.ledger_model import invoices, newest_first
-from facturalake.tables import small
+from facturalake.tables import catalogue as bounded_catalogue, small
 
 def _match_order() -> list[Column]:
     return [F.col("score").desc(), F.col("razon_social").asc(), F.col("nit").asc(), F.col("role").asc()]
@@ -136,7 +136,7 @@ def resolve_tax_terms(terms: DataFrame, tax_schemes: DataFrame) -> DataFrame:
     In order: an exact alias; the term's digits (leading zeros dropped) equal to a code;
     the first catalogue name, by numeric code, containing the term; else null.
     """
-    catalogue = small(tax_schemes.select("tax_code", "tax_name"))
+    catalogue = bounded_catalogue(tax_schemes.select("tax_code", "tax_name"))
     t = F.lower(strip(F.col("term")))
     alias = None
     for word, code in TAX_ALIASES.items():
@@ -148,7 +148,7 @@ def resolve_tax_terms(terms: DataFrame, tax_schemes: DataFrame) -> DataFrame:
     named = (base.filter(F.col("t") != "").select("term_id", "t")
              .join(catalogue, F.instr(F.lower(catalogue.tax_name), F.col("t")) > 0)
              .groupBy("term_id").agg(F.min_by("tax_code", F.col("tax_code").cast("int")).alias("name_code")))
-    out = base.join(F.broadcast(by_digits), "digit_code", "left").join(named, "term_id", "left")
+    out = base.join(by_digits, "digit_code", "left").join(named, "term_id", "left")
     code = F.when(F.col("t") == "", F.lit(None)).otherwise(
         F.coalesce(F.col("alias_code"), F.when(F.col("digit_hit"), F.col("digit_code")), F.col("name_code")))
     resolved = out.select("term_id", code.alias("tax_code"))
@@ -198,21 +198,58 @@ def phrase_range(phrase: Column, as_of: Column) -> tuple[Column, Column]:
     return start, end
 
 
+def running_daily_totals(invoice_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per tenant: a dense calendar of running invoice counts and amounts, and the tenant's bounds.
+
+    The calendar has one row per tenant and day from its first to its last dated invoice,
+    so its size follows the span of dates, not the number of invoices; the running sums
+    are a window over one tenant's days.  The bounds table (one row per tenant) also
+    holds the count and amount of all its invoices, undated ones included.
+    """
+    dated = invoice_docs.filter(F.col("issue_date").isNotNull())
+    daily = dated.groupBy("tenant_id", F.col("issue_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lm_total_a_pagar").alias("amount"))
+    span = daily.groupBy("tenant_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    overall = invoice_docs.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("all_n"), F.sum("lm_total_a_pagar").alias("all_amount"))
+    bounds = overall.join(span, "tenant_id", "left")
+    calendar = span.select("tenant_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    w = Window.partitionBy("tenant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = calendar.join(daily, ["tenant_id", "day"], "left").select(
+        "tenant_id", "day", F.sum(F.coalesce("n", F.lit(0))).over(w).alias("cum_n"),
+        F.sum(F.coalesce("amount", F.lit(0))).over(w).alias("cum_amount"))
+    return running, bounds
+
+
 def totals_by_period_phrase(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Resolve each request's phrase to a date range and total the tenant's invoices in it.
 
-    Invoices are first reduced to daily totals per tenant (at most one row per tenant and
-    calendar day), and the requests join that small table on tenant with a range condition.
+    A range total is the running total on the day before ``end`` minus the running total
+    on the day before ``start``, each clamped to the tenant's first and last day; both
+    are equi joins on (tenant, day) into the running-totals calendar, so no request is
+    paired with the days of its tenant.  Requests with no bound take the tenant's totals.
     """
     start, end = phrase_range(F.col("phrase"), F.col("as_of"))
     req = requests.select("request_id", "tenant_id", start.alias("start"), end.alias("end"))
-    daily = (invoices(documents).groupBy("tenant_id", "issue_date")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("lm_total_a_pagar").alias("amount")))
-    daily = small(daily, limit=2_000_000)
+    running, bounds = running_daily_totals(invoices(documents))
+    req = req.join(small(bounds), "tenant_id", "left")
+
+    def day_before(d: Column) -> Column:
+        key = F.least(F.date_sub(d, 1), F.col("last_day"))
+        return F.when(key >= F.col("first_day"), key)
+
+    req = req.withColumn("hi_day", day_before(F.col("end"))).withColumn("lo_day", day_before(F.col("start")))
+    hi = running.select("tenant_id", F.col("day").alias("hi_day"), F.col("cum_n").alias("hi_n"),
+                        F.col("cum_amount").alias("hi_amount"))
+    lo = running.select("tenant_id", F.col("day").alias("lo_day"), F.col("cum_n").alias("lo_n"),
+                        F.col("cum_amount").alias("lo_amount"))
+    out = req.join(hi, ["tenant_id", "hi_day"], "left").join(lo, ["tenant_id", "lo_day"], "left")
     bounded = F.col("start").isNotNull() & F.col("end").isNotNull()
-    in_range = (F.col("d.issue_date") >= F.col("start")) & (F.col("d.issue_date") < F.col("end"))
-    joined = req.join(daily.alias("d"), (req.tenant_id == F.col("d.tenant_id")) & (~bounded | in_range), "left")
-    agg = joined.groupBy("request_id", "start", "end").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(24,2)").alias("total"))
-    return agg.select("request_id", "start", "end", "count", "total")
+    nonempty = F.col("end") > F.col("start")
+    count = (F.when(~bounded, F.coalesce("all_n", F.lit(0)))
+             .when(nonempty, F.coalesce("hi_n", F.lit(0)) - F.coalesce("lo_n", F.lit(0))).otherwise(F.lit(0)))
+    total = (F.when(~bounded, F.coalesce("all_amount", F.lit(0)))
+             .when(nonempty, F.coalesce("hi_amount", F.lit(0)) - F.coalesce("lo_amount", F.lit(0)))
+             .otherwise(F.lit(0)))
+    return out.select("request_id", "start", "end", count.cast("bigint").alias("count"),
+                      total.cast("decimal(24,2)").alias("total"))

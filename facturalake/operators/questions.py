@@ -154,7 +154,7 @@ def latest_invoice_totals(documents: DataFrame, lines: DataFrame, taxes: DataFra
     lines and taxes down to that document before they are summed.
     """
     latest = latest_invoice(documents).select("tenant_id", "id", F.col("lm_total_a_pagar").alias("payable"))
-    keys = F.broadcast(latest.select("tenant_id", F.col("id").alias("document_id")))
+    keys = small(latest.select("tenant_id", F.col("id").alias("document_id")))
     ls = line_sums(lines.join(keys, ["tenant_id", "document_id"], "left_semi"))
     ts = tax_sums(taxes.join(keys, ["tenant_id", "document_id"], "left_semi"))
     out = latest.join(ls, ["tenant_id", "id"], "left").join(ts, ["tenant_id", "id"], "left")

@@ -21,3 +21,15 @@ def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def catalogue(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a catalogue that a non-equi join scans for every row; fail when it is not small.
+
+    Such a join is only sound against a bounded dimension, so a larger input is an error
+    rather than a nested-loop join over two large sides.
+    """
+    n = df.limit(limit + 1).count()
+    if n > limit:
+        raise ValueError(f"catalogue has more than {limit} rows")
+    return F.broadcast(df)
