@@ -71,15 +71,34 @@ def _line_total_per_document(lines: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("total"), F.lit(0).cast("decimal(18,2)"))).alias("amount"))
 
 
+def _period_cells(sums: DataFrame, periods: DataFrame, group_cols: list[str]) -> DataFrame:
+    """One row per group: its amounts as a period map, and its tenant's sorted periods.
+
+    A group holds at most one amount per period of its tenant (a few dozen), and the
+    periods side has one small row per tenant; it is broadcast after a size check.
+    """
+    cells = sums.groupBy("tenant_id", *group_cols).agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "amount"))).alias("cells"))
+    per_tenant = periods.select("tenant_id", "period").groupBy("tenant_id").agg(
+        F.sort_array(F.collect_set("period")).alias("periods"))
+    return cells.join(small(per_tenant), "tenant_id")
+
+
+def _spread(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    zero = F.lit(0).cast(MONEY24)
+    filled = F.transform("periods", lambda p: F.struct(
+        p.alias("period"), F.coalesce(F.col("cells")[p], zero).cast(MONEY24).alias("amount")))
+    return rows.select("tenant_id", *group_cols, F.inline(filled))
+
+
 def fill_grid(sums: DataFrame, periods: DataFrame, group_cols: list[str]) -> DataFrame:
     """Give every group a row for each period of its tenant, with 0 where it has no amount.
 
-    The periods side holds a handful of rows per tenant; it is broadcast after a size check.
+    ``sums`` has one row per (tenant, group, period).  It is read once: each group's
+    amounts are gathered into a small map and spread over the tenant's periods, with no
+    join of the sums back to a grid.
     """
-    groups = sums.select("tenant_id", *group_cols).distinct()
-    grid = groups.join(small(periods), "tenant_id")
-    out = grid.join(sums, ["tenant_id", *group_cols, "period"], "left")
-    return out.withColumn("amount", F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY24))
+    return _spread(_period_cells(sums, periods, group_cols), group_cols)
 
 
 def period_concept_sums(documents: DataFrame, lines: DataFrame, taxes: DataFrame) -> DataFrame:
@@ -105,11 +124,11 @@ def declaration_from_sums(sums: DataFrame, periods: DataFrame | None = None) ->
     to 0.01 or less are dropped.
     """
     totals = sums.groupBy("tenant_id", "concept", "period").agg(F.sum("amount").alias("amount"))
-    filled = fill_grid(totals, tenant_periods(totals if periods is None else periods), ["concept"])
-    w = Window.partitionBy("tenant_id", "concept")
-    kept = filled.withColumn("_weight", F.sum(F.abs(F.col("amount"))).over(w)).filter(
-        F.col("_weight") > F.lit(KEEP_THRESHOLD).cast(MONEY24))
-    return kept.select("tenant_id", "concept", "period", "amount")
+    rows = _period_cells(totals, tenant_periods(totals if periods is None else periods), ["concept"])
+    weight = F.aggregate(F.map_values("cells"), F.lit(0).cast("decimal(38,2)"),
+                         lambda acc, v: (acc + F.abs(v)).cast("decimal(38,2)"))
+    kept = rows.filter(weight > F.lit(KEEP_THRESHOLD).cast(MONEY24))
+    return _spread(kept, ["concept"])
 
 
 def period_tax_summary(documents: DataFrame, lines: DataFrame, taxes: DataFrame) -> DataFrame:
