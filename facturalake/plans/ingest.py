@@ -56,7 +56,12 @@ def payload_outcomes(run: FolderRun, stored: DataFrame | None, order: tuple[str,
     deduped = dedup_documents(candidate_records(run), order).withColumn("identity", identity_key())
     earlier = F.lit(False)
     if seen is not None:
-        deduped = deduped.join(seen.select("identity").distinct().withColumn("_seen", F.lit(True)), "identity", "left")
+        # The history grows with the stream and the batch is small: filter the history by the
+        # batch's identities first (a semi join that can broadcast the batch side), then join
+        # the few hits back, so the history is scanned but never shuffled.
+        batch_ids = deduped.select("identity").distinct()
+        taken = seen.select("identity").join(batch_ids, "identity", "left_semi").distinct()
+        deduped = deduped.join(taken.withColumn("_seen", F.lit(True)), "identity", "left")
         earlier = F.coalesce(F.col("_seen"), F.lit(False))
     later_copy = ~F.col("kept") | earlier
     dupes = deduped.filter(later_copy).select(
