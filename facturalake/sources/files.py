@@ -57,12 +57,13 @@ def scan_files(files: DataFrame) -> DataFrame:
     """Files ingestion must read: ``.xml`` and ``.zip`` in any letter case, with their kind.
 
     Other files (PDF and the like) are left out; empty files and names starting with ``_``
-    or ``.`` are kept, so a run accounts for them.
+    or ``.`` are kept, so a run accounts for them.  ``length`` is the byte count the file
+    listing recorded, so listing files never reads their content.
     """
     lower = F.lower(F.col("path"))
     kind = F.when(lower.endswith(".xml"), F.lit("xml")).when(lower.endswith(".zip"), F.lit("zip"))
     return (files.select("file_id", "tenant_id", F.col("path").alias("source_name"), kind.alias("kind"),
-                         F.length("content").cast("bigint").alias("length"), "modification_time", "content")
+                         F.col("length").cast("bigint").alias("length"), "modification_time", "content")
             .filter(F.col("kind").isNotNull()))
 
 
