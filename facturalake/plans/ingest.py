@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facturalake.operators.dedup import dedup_documents, match_ledger
+from facturalake.operators.dedup import dedup_documents, incoming_keys, match_ledger
 from facturalake.plans.folder_run import FolderRun, identity_text
 from facturalake.plans_common import IDENTITY_COLS
 
@@ -41,13 +41,16 @@ def identity_key() -> Column:
 
 
 def payload_outcomes(run: FolderRun, stored: DataFrame | None, order: tuple[str, ...] = ("source_name",),
-                     seen: DataFrame | None = None) -> DataFrame:
+                     seen: DataFrame | None = None, by_arrival: bool = False) -> DataFrame:
     """One row per payload and per unusable archive: outcome, reason, detail and identity.
 
     ``stored`` is the ledger's documents table; with None only the in-run rules apply.
     ``order`` picks the survivor among copies (the smallest ``source_name`` by default).
     ``seen`` holds ``identity`` texts accepted by earlier batches of the same stream: a
-    payload repeating one of them is a duplicate however late it arrives.
+    payload repeating one of them is a duplicate however late it arrives.  With
+    ``by_arrival`` documents are taken file by file in arrival order, as continuous
+    ingestion sees them: a document sharing a key with a document of an earlier file is
+    already loaded, whether or not both files came in the same batch.
     """
     no_identity = F.lit(None).cast("string").alias("identity")
     rejects = _reject_rows(run).select(
@@ -71,21 +74,45 @@ def payload_outcomes(run: FolderRun, stored: DataFrame | None, order: tuple[str,
         .otherwise(F.concat(identity_text(), F.lit(" taken by an earlier batch"))).alias("detail"), "identity")
     kept = deduped.filter(~later_copy)
     if stored is None:
-        decided = kept.select("tenant_id", "source_name", "file_id", "modification_time",
-                              F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("reason"),
-                              F.lit(None).cast("string").alias("detail"), "identity")
+        matched = (kept.withColumn("existing_id", F.lit(None).cast("bigint"))
+                   .withColumn("existing_key", F.lit(None).cast("string")))
     else:
         matched = match_ledger(kept, stored)
-        loaded_before = F.col("existing_id").isNotNull()
-        decided = matched.select(
-            "tenant_id", "source_name", "file_id", "modification_time",
-            F.when(loaded_before, F.lit("already_loaded")).otherwise(F.lit("loaded")).alias("outcome"),
-            F.when(loaded_before, F.lit("already_loaded")).alias("reason"),
-            F.when(loaded_before, F.concat(F.col("existing_key"), F.lit(" stored as id "),
-                                           F.col("existing_id").cast("string"))).alias("detail"), "identity")
+    taken = F.lit(None).cast("string")
+    if by_arrival:
+        matched = _taken_by_earlier_files(matched)
+        taken = F.col("_taken")
+    stored_hit = F.col("existing_id").isNotNull()
+    loaded_before = stored_hit | taken.isNotNull()
+    decided = matched.select(
+        "tenant_id", "source_name", "file_id", "modification_time",
+        F.when(loaded_before, F.lit("already_loaded")).otherwise(F.lit("loaded")).alias("outcome"),
+        F.when(loaded_before, F.lit("already_loaded")).alias("reason"),
+        F.when(stored_hit, F.concat(F.col("existing_key"), F.lit(" stored as id "),
+                                    F.col("existing_id").cast("string"))).otherwise(taken).alias("detail"),
+        "identity")
     return rejects.unionByName(dupes).unionByName(decided)
 
 
+def _taken_by_earlier_files(matched: DataFrame) -> DataFrame:
+    """Add ``_taken``: for a document not matched to the stored ledger that shares a CUFE, CUDE or
+    (sender, type, number) with another such document of a file that arrived earlier, the shared key.
+
+    Arrival is (modification time, top-level file path).  Each key group holds the few
+    documents carrying that key, so the window stays small even for a large tenant.
+    """
+    new = matched.filter(F.col("existing_id").isNull())
+    arrival = F.struct(F.col("modification_time"), F.substring_index(F.col("source_name"), "::", 1).alias("file"))
+    keys = incoming_keys(new).join(new.select("tenant_id", "source_name", arrival.alias("_arrival")),
+                                   ["tenant_id", "source_name"])
+    w = Window.partitionBy("tenant_id", "kind", "value")
+    later = (keys.withColumn("_first", F.min("_arrival").over(w)).filter(F.col("_first") < F.col("_arrival"))
+             .groupBy("tenant_id", "source_name")
+             .agg(F.min(F.concat(F.col("kind"), F.lit("="), F.col("value"), F.lit(" taken by an earlier file")))
+                  .alias("_taken")))
+    return matched.join(later, ["tenant_id", "source_name"], "left")
+
+
 def loaded_records(run: FolderRun, outcomes: DataFrame) -> DataFrame:
     """Records of the payloads whose outcome is ``loaded``."""
     loaded = outcomes.filter(F.col("outcome") == "loaded").select("tenant_id", "source_name")

@@ -88,7 +88,8 @@ def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch:
 
     ``base_documents`` is a ledger documents table loaded before the store existed.  With
     ``arrival_order`` the earliest file (modification time, then name) survives among
-    copies instead of the smallest name; with ``remember_identities`` a copy of a document
+    copies instead of the smallest name, and a document sharing a key with a document of
+    an earlier file is already loaded even when both files are in this batch; with ``remember_identities`` a copy of a document
     taken by an earlier committed batch is a duplicate, however late it arrives.
     """
     if store.is_committed(batch):
@@ -105,7 +106,8 @@ def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch:
             if remember_identities:
                 earlier = store.read("payload_outcomes")
                 seen = None if earlier is None else earlier.filter(F.col("identity").isNotNull())
-            outcomes = ingest.payload_outcomes(run, stored_documents(store, base_documents), order, seen)
+            outcomes = ingest.payload_outcomes(run, stored_documents(store, base_documents), order, seen,
+                                               by_arrival=arrival_order)
             store.write_part(batch, "payload_outcomes", outcomes)
         outcomes = store.read_part(batch, "payload_outcomes")
         if "rejects" not in done:

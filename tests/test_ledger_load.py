@@ -131,3 +131,27 @@ def test_later_batches_remember_documents(spark, type_map, tmp_path):
     assert sorted(map(tuple, declaration.collect())) == sorted(map(tuple, full.collect()))
     periods = {r["period"] for r in declaration.collect()}
     assert periods == {"2022-C1", "2025-C1"}
+
+
+def test_arrival_order_does_not_depend_on_batches(spark, type_map, tmp_path):
+    # Same supplier, type and number under two fiscal ids, in files arriving a day apart.
+    first = ("up/a.xml", document(number="FE80", uuid="CUFE-80A").encode(), datetime.datetime(2026, 3, 1))
+    second = ("up/b.xml", document(number="FE80", uuid="CUFE-80B").encode(), datetime.datetime(2026, 3, 2))
+
+    def frame(items, first_id):
+        rows = [(first_id + i, T, p, when, len(d), bytearray(d)) for i, (p, d, when) in enumerate(items)]
+        return spark.createDataFrame(rows, FILE_SCHEMA)
+
+    one = LedgerStore(spark, str(tmp_path / "one"))
+    ledger_load.load_batch(frame([first, second], 0), type_map, one, 0, None, arrival_order=True,
+                           remember_identities=True)
+    two = LedgerStore(spark, str(tmp_path / "two"))
+    for batch, item in enumerate((first, second)):
+        ledger_load.load_batch(frame([item], batch), type_map, two, batch, None, arrival_order=True,
+                               remember_identities=True)
+    expected = {"up/a.xml": "loaded", "up/b.xml": "already_loaded"}
+    for store in (one, two):
+        assert {r["source_name"]: r["outcome"] for r in store.read("payload_outcomes").collect()} == expected
+    folder = LedgerStore(spark, str(tmp_path / "folder"))
+    outcomes = ledger_load.load_batch(frame([first, second], 0), type_map, folder, 0, None)
+    assert {r["outcome"] for r in outcomes.collect()} == {"loaded"}
