@@ -14,6 +14,7 @@ from facturalake.functions.text import strip
 from facturalake.functions.trigram import trigrams
 from facturalake.operators.ledger_checks import party_index
 from facturalake.operators.ledger_model import invoices, newest_first
+from facturalake.session import write_and_read
 from facturalake.tables import catalogue as bounded_catalogue, small
 
 def _match_order() -> list[Column]:
@@ -46,40 +47,35 @@ def _spread_and_rank(pair_scores: DataFrame, lookups: DataFrame, directory: Data
     return ranked.select("lookup_id", F.col("rank").cast("int").alias("rank"), "nit", "razon_social", "role", "score")
 
 
-def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5) -> DataFrame:
-    """Rank the tenant's parties by exact trigram similarity to each typed name; top ``k`` per lookup.
-
-    Shared trigrams are counted with an equi join on (tenant, trigram), so candidates with
-    no trigram in common (score 0) never appear.
-    """
-    directory, names = _candidate_names(parties)
-    texts = _lookup_texts(lookups)
+def _exhaustive_scores(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Exact scores of every (typed text, stored name) pair sharing a trigram, via an equi join on trigrams."""
     a = texts.select("tenant_id", "name_text", F.size("a_grams").alias("na"), F.explode("a_grams").alias("g"))
     b = names.select("tenant_id", "razon_social", F.size("b_grams").alias("nb"), F.explode("b_grams").alias("g"))
     inter = a.join(b, ["tenant_id", "g"]).groupBy("tenant_id", "name_text", "razon_social", "na", "nb").agg(
         F.count(F.lit(1)).alias("shared"))
-    scores = inter.select("tenant_id", "name_text", "razon_social",
-                          (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("score"))
-    return _spread_and_rank(scores, lookups, directory, k)
+    return inter.select("tenant_id", "name_text", "razon_social",
+                        (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("score"))
 
 
-def match_parties_approx(lookups: DataFrame, parties: DataFrame, k: int = 5, threshold: float = 0.5) -> DataFrame:
-    """Top-``k`` trigram matches found through prefix filtering; exact for every pair scoring ``threshold`` or more.
+def _gram_frequencies(names: DataFrame) -> DataFrame:
+    """How many stored names of the tenant carry each trigram: the global order prefixes follow."""
+    return (names.select("tenant_id", F.explode("b_grams").alias("g")).groupBy("tenant_id", "g")
+            .agg(F.count(F.lit(1)).alias("freq")))
+
+
+def _prefix_scores(texts: DataFrame, names: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
+    """Exact scores of candidate pairs found by prefix filtering: every pair scoring ``threshold`` or
+    more is among them (pairs below may be too).
 
     Trigrams are ordered per tenant from rarest to most common.  Two sets with Jaccard
-    score t or more must share a trigram within the first ``n - ceil(t*n) + 1`` of each
-    side, so only those prefixes are joined; common trigrams, which make the exhaustive
-    join heavy and skewed, mostly fall outside them.  Candidates found this way get their
-    exact score from the full sets.  Pairs below ``threshold`` may be missed.
+    score t or more share a trigram within the first ``n - ceil(t*n) + 1`` of each side,
+    so only those prefixes are joined; common trigrams, which make the exhaustive join
+    heavy and skewed, mostly fall outside them.  The prefix is computed with a threshold
+    lowered by 1e-9, so rounding can only lengthen it.
     """
-    directory, names = _candidate_names(parties)
-    texts = _lookup_texts(lookups)
-    freq = (names.select("tenant_id", F.explode("b_grams").alias("g")).groupBy("tenant_id", "g")
-            .agg(F.count(F.lit(1)).alias("freq")))
-
     def prefix(df: DataFrame, key: str, grams: str) -> DataFrame:
         n = F.size(grams)
-        keep = n - F.ceil(F.lit(threshold) * n) + 1
+        keep = n - F.ceil(F.lit(threshold - 1e-9) * n) + 1
         ex = df.select("tenant_id", key, grams, keep.alias("keep"), F.explode(grams).alias("g"))
         ex = ex.join(freq, ["tenant_id", "g"], "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
         w = Window.partitionBy("tenant_id", key).orderBy("freq", "g")
@@ -92,8 +88,67 @@ def match_parties_approx(lookups: DataFrame, parties: DataFrame, k: int = 5, thr
         .dropDuplicates(["tenant_id", "name_text", "razon_social"])
     inter = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size(F.array_union("a_grams", "b_grams"))
-    scores = pairs.select("tenant_id", "name_text", "razon_social", (inter / union).alias("score")).filter(
+    return pairs.select("tenant_id", "name_text", "razon_social", (inter / union).alias("score")).filter(
         F.col("score") > 0)
+
+
+EXACT_STEPS = (0.5, 0.25)
+# Pairs the exhaustive trigram join may emit before lookups are resolved in steps instead.
+PAIR_BUDGET = 20_000_000
+
+
+def exhaustive_pair_count(texts: DataFrame, names: DataFrame) -> int:
+    """Rows the exhaustive join would emit: per (tenant, trigram), texts carrying it times names carrying it.
+
+    Computed from two per-trigram counts, so no pair is formed to count the pairs.
+    """
+    a = texts.select("tenant_id", F.explode("a_grams").alias("g")).groupBy("tenant_id", "g").agg(
+        F.count(F.lit(1)).alias("na"))
+    b = _gram_frequencies(names)
+    row = a.join(b, ["tenant_id", "g"]).agg(F.sum(F.col("na") * F.col("freq")).alias("pairs")).first()
+    return int(row["pairs"] or 0)
+
+
+def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5, steps: tuple[float, ...] = EXACT_STEPS,
+                  pair_budget: int | None = PAIR_BUDGET) -> DataFrame:
+    """Rank the tenant's parties by exact trigram similarity to each typed name; top ``k`` per lookup.
+
+    Candidates with no trigram in common (score 0) never appear.  When the exhaustive join
+    on shared trigrams stays within ``pair_budget`` rows it is used directly.  Otherwise
+    lookups are resolved in steps: at each threshold t of ``steps``, prefix filtering
+    finds every pair scoring t or more; a lookup with ``k`` candidates at t or more has its
+    exact top ``k`` (any candidate not found scores below t), and only the other lookups
+    go on.  What is left after the last step takes the exhaustive join, so the result
+    equals the exhaustive ranking for every lookup either way.  ``pair_budget=None``
+    always takes the steps.
+    """
+    directory, names = _candidate_names(parties)
+    if pair_budget is not None and exhaustive_pair_count(_lookup_texts(lookups), names) <= pair_budget:
+        return _spread_and_rank(_exhaustive_scores(_lookup_texts(lookups), names), lookups, directory, k)
+    names = write_and_read(names, "match-names")
+    freq = _gram_frequencies(names)
+    open_lookups = lookups.select("lookup_id", "tenant_id", "role", "name_text")
+    answered = []
+    for t in steps:
+        scores = _prefix_scores(_lookup_texts(open_lookups), names, freq, t).filter(F.col("score") >= t)
+        ranked = write_and_read(_spread_and_rank(scores, open_lookups, directory, k), "match-step")
+        done = ranked.groupBy("lookup_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k)
+        answered.append(ranked.join(done, "lookup_id", "left_semi"))
+        open_lookups = write_and_read(open_lookups.join(done, "lookup_id", "left_anti"), "match-open")
+    out = _spread_and_rank(_exhaustive_scores(_lookup_texts(open_lookups), names), open_lookups, directory, k)
+    for part in answered:
+        out = part.unionByName(out)
+    return out
+
+
+def match_parties_approx(lookups: DataFrame, parties: DataFrame, k: int = 5, threshold: float = 0.5) -> DataFrame:
+    """Top-``k`` trigram matches found through prefix filtering; exact for every pair scoring ``threshold`` or more.
+
+    One prefix-filtered join (see ``_prefix_scores``) and no exhaustive pass: pairs
+    scoring below ``threshold`` may be missed.
+    """
+    directory, names = _candidate_names(parties)
+    scores = _prefix_scores(_lookup_texts(lookups), names, _gram_frequencies(names), threshold)
     return _spread_and_rank(scores, lookups, directory, k)
 
 
