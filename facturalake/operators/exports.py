@@ -111,19 +111,21 @@ def question_battery(lg: Ledger, tenants: DataFrame) -> list[DataFrame]:
 def answer_questions(lg: Ledger, tenants: DataFrame, answers: list[DataFrame]) -> DataFrame:
     """One row per (tenant, question): the query used, its row count and its first rows as JSON.
 
-    Each answer is reduced per tenant to a count and at most ``SHOWN_ROWS`` rows, so no
-    tenant's full answer is gathered in one place.
+    Each answer is reduced per tenant to a count (a partial aggregate) and at most
+    ``SHOWN_ROWS`` rows (a ranked top-k), so no tenant's full answer is gathered in one place.
     """
     ids = small(tenants.select(F.col("id").alias("tenant_id")))
     out = None
     for no, ((text, query), ans) in enumerate(zip(QUESTIONS, answers), start=1):
         cols = [c for c in ans.columns if c != "tenant_id"]
+        counts = ans.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("result_rows"))
+        # Only the shown rows are numbered: the rank filter lets Spark keep a partial top
+        # rows per tenant before the shuffle, so a large tenant's answer is never sorted whole.
         w = Window.partitionBy("tenant_id").orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-        ranked = ans.withColumn("_n", F.row_number().over(w))
-        agg = ranked.groupBy("tenant_id").agg(
-            F.count(F.lit(1)).alias("result_rows"),
-            F.to_json(F.sort_array(F.collect_list(F.when(F.col("_n") <= SHOWN_ROWS, F.struct(
-                F.col("_n"), *[F.col(c) for c in cols]))))).alias("answer"))
+        shown = ans.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= SHOWN_ROWS)
+        rows = shown.groupBy("tenant_id").agg(F.to_json(F.sort_array(F.collect_list(F.struct(
+            F.col("_n"), *[F.col(c) for c in cols])))).alias("answer"))
+        agg = counts.join(rows, "tenant_id")
         part = ids.join(agg, "tenant_id", "left").select(
             "tenant_id", F.lit(no).alias("question_no"), F.lit(text).alias("question"), F.lit(query).alias("query"),
             F.coalesce(F.col("result_rows"), F.lit(0)).cast("bigint").alias("result_rows"),
