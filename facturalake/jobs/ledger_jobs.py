@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from facturalake.operators import ledger_checks, matching, questions, reports
 from facturalake.operators.ledger_model import Ledger

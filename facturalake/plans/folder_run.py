@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturalake.operators import classify, documents as D
-from facturalake.plans_common import IDENTITY_COLS
 from facturalake.session import ensure_checkpoint_dir, write_and_read
 from facturalake.sources import files as S
 from facturalake.sources.payloads import sanitize_payloads
