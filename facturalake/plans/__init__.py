@@ -1 +1 @@
-"""Composed plans: a folder run from files to outcomes, ledger rows and reports."""
+"""Composed plans: a folder run from files to outcomes, and the resumable load of a batch into the ledger."""

@@ -1 +1 @@
-"""Invoice file sources: folder scans, ZIP expansion and payload repair."""
+"""Sources and sinks: folder scans, ZIP expansion, payload repair, and the batch-committed ledger store."""
