@@ -24,7 +24,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturalake.operators import ledger_rows, reports
@@ -63,13 +63,13 @@ def batch_rows(outcomes: DataFrame, batch: int) -> DataFrame:
     """One ``load_batches`` row per tenant of the batch, with its counts and final state."""
     summary = ingest.batch_summary(outcomes, status="done")
     return summary.select(
-        stable_id(F.lit(batch), F.col("tenant_id")).alias("id"), "tenant_id",
+        tenant_batch_id(batch).alias("id"), "tenant_id",
         F.lit(f"batch-{batch}").alias("filename"), "status", F.current_timestamp().alias("created_at"),
         "found", "loaded", "duplicates", "rejected")
 
 
-def tenant_batch_id(batch: int):
-    """The ledger ``batch_id`` of a tenant's documents in batch ``batch``."""
+def tenant_batch_id(batch: int) -> Column:
+    """The ledger ``batch_id`` of a tenant's documents in batch ``batch`` (and its ``load_batches`` id)."""
     return stable_id(F.lit(batch), F.col("tenant_id"))
 
 
