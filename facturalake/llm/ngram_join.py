@@ -29,7 +29,7 @@ ORDERS = 3
 FREQUENCY_SAMPLE = 32
 # Size of the tables that tasks get: one byte for each hash value, whatever the size of the corpus.
 CELLS = 1 << 21
-SKETCH_WORDS = 16
+SKETCH_WORDS = 32
 
 
 def cell_table(rows: DataFrame, key: str, level: Column) -> np.ndarray:
@@ -87,19 +87,34 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     return cell_table(totals, "shingle", F.least(F.floor(F.log2("n")), F.lit(255)))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of some cells whether an odd number of the set's shingles fall in it, as bits; larger sets have more cells.
+
+    Shingles that two sets share cancel out where these differ, so each differing bit stands for one that a set lacks.
+    """
+    size = max(SKETCH_WORDS * 64, 1 << (2 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount(((shingles >> np.uint64(32)) % np.uint64(size)).astype(np.int64), minlength=size) % 2 == 1)
+
+
+def fold(bits: np.ndarray, size: int) -> np.ndarray:
+    """The bits of the same set for fewer cells, in ``size`` bytes."""
+    while len(bits) > size:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+    return bits
+
+
 def describe(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """doc_id, set_id, n_shingles, the share of frequent shingles, and a bit sketch of each document's set."""
+    """doc_id, set_id, n_shingles, the mean frequency level, and parity bits of each document's set, few and in full."""
 
     def described(ids, sets):
-        bits = np.zeros((len(sets), SKETCH_WORDS * 64), bool)
-        bits[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), (np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(40)) % np.uint64(SKETCH_WORDS * 64)] = True
-        sketches = np.packbits(bits, axis=1).view(np.int64)
+        full = [parities(s) for s in sets]
+        sketches = np.concatenate([np.zeros(0, np.uint8), *[fold(f, SKETCH_WORDS * 8) for f in full]]).view(np.int64)
         offsets = pa.array((np.arange(len(sets) + 1) * SKETCH_WORDS).astype(np.int32))
         return [pa.array(ids, pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([float(levels[cells(s)].mean()) if len(s) else 0.0 for s in sets], pa.float64()),
-                pa.ListArray.from_arrays(offsets, pa.array(sketches.reshape(-1)))]
+                pa.ListArray.from_arrays(offsets, pa.array(sketches)), pa.array([f.tobytes() for f in full], pa.binary())]
 
-    return per_text(docs, described, "doc_id bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>")
+    return per_text(docs, described, "doc_id bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>, parities binary")
 
 
 def shared_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> DataFrame:
@@ -128,10 +143,7 @@ def shared_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> Dat
 
 
 def may_be_similar(similarity: int) -> Column:
-    """Whether the sizes and sketches of a pair's sets allow for the similarity.
-
-    Each bit in which two sketches differ stands for a shingle that one of the sets lacks.
-    """
+    """Whether the sizes and sketches of a pair's sets allow for the similarity."""
     apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
     return (100 * F.least(*sizes) >= similarity * F.greatest(*sizes)) & ((100 + similarity) * apart <= (100 - similarity) * (sizes[0] + sizes[1]))
@@ -139,7 +151,20 @@ def may_be_similar(similarity: int) -> Column:
 
 def compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels: np.ndarray, similarity: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough."""
-    pairs = write_and_read(pairs.distinct(), "candidate-pairs")
+
+    @F.arrow_udf("boolean")
+    def near(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        out = []
+        for a, b, size in zip(left, right, sizes.to_pylist(), strict=True):
+            a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+            least = min(len(a), len(b))
+            apart = int(np.bitwise_count(fold(a, least) ^ fold(b, least)).sum())
+            out.append((100 + similarity) * apart <= (100 - similarity) * size)
+        return pa.array(out, pa.bool_())
+
+    full = [sets.select(F.col("set_id").alias(c), F.col("parities").alias(f"{c}_parities"), F.col("n_shingles").alias(f"{c}_size")) for c in "ab"]
+    pairs = pairs.distinct().join(full[0], "a").join(full[1], "b").where(near("a_parities", "b_parities", F.col("a_size") + F.col("b_size")))
+    pairs = write_and_read(pairs.select("a", "b"), "candidate-pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct().join(sets, F.col("a") == F.col("set_id"))
     wanted = cell_table(needed, "doc_id", F.lit(1))
 
@@ -173,7 +198,7 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     docs = docs.select("doc_id", "text")
     levels = shingle_levels(docs)
     described = write_and_read(describe(docs, levels), "described-documents")
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "typical", "sketch")))
+    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "typical", "sketch", "parities")))
     sets = write_and_read(sets, "document-sets")
     shared = shared_shingles(docs, levels, similarity)
 
