@@ -32,7 +32,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{16,}")
 REACH = 60
 CONTEXT = 300
 # Bytes that a string must add for each of its characters.
-LEAST_NOVELTY = 0.9
+LEAST_NOVELTY = 0.76
 
 # Identifiers and words usual around credentials in code and configuration.
 IDENTIFIERS = """
