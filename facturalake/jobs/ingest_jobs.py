@@ -299,10 +299,11 @@ def consolidate_lines(spark: SparkSession, root: str) -> DataFrame:
 
     run = _run(spark, root)
     recs = run.records
-    folder_lines = recs.select("tenant_id", "source_name", F.inline("lines")).select(
-        F.lit("folder").alias("origin"), "tenant_id", F.col("source_name").alias("document"), "line_no", "product",
+    folder_lines = recs.select("tenant_id", "source_name", F.posexplode("lines").alias("place", "line")).select(
+        "tenant_id", "source_name", F.col("place").cast("bigint").alias("line_id"), "line.*").select(
+        F.lit("folder").alias("origin"), "tenant_id", F.col("source_name").alias("document"), "line_id", "line_no", "product",
         "quantity", "base", "total", "taxes")
-    folder_taxes = folder_lines.select("origin", "tenant_id", "document", "line_no", F.inline("taxes")).filter(
+    folder_taxes = folder_lines.select("origin", "tenant_id", "document", "line_id", F.inline("taxes")).filter(
         ~F.col("is_withholding"))
     stored = Ledger.read(spark, root)
     ledger_lines = stored.lines.select(
@@ -310,7 +311,7 @@ def consolidate_lines(spark: SparkSession, root: str) -> DataFrame:
         "line_no", F.col("producto").alias("product"), F.col("cantidad").alias("quantity"), "base", "total",
         F.col("id").alias("line_id"))
     ledger_taxes = (stored.taxes.filter(F.col("line_id").isNotNull())
-                    .join(ledger_lines.select("tenant_id", "line_id", "origin", "document", "line_no"),
+                    .join(ledger_lines.select("tenant_id", "line_id", "origin", "document"),
                           ["tenant_id", "line_id"]))
     return consolidation.consolidate(
-        [(folder_lines.drop("taxes"), folder_taxes), (ledger_lines.drop("line_id"), ledger_taxes)])
+        [(folder_lines.drop("taxes"), folder_taxes), (ledger_lines, ledger_taxes)])

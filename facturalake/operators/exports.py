@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facturalake.operators import questions as Q, reports
@@ -13,16 +13,15 @@ REPORTS = ("line_detail", "declaration", "purchases", "sales")
 
 
 def ledger_reports(lg: Ledger) -> dict[str, DataFrame]:
-    """The four reports of the whole ledger: line detail long, the summaries wide by period."""
+    """The reports of the whole ledger: line detail long, the summaries wide by period; those without rows are left out."""
     declaration = reports.period_tax_summary(lg.documents, lg.lines, lg.taxes)
     purchases = reports.purchases_by_supplier(lg.documents, lg.lines, lg.parties)
     sales = reports.sales_by_customer(lg.documents, lg.lines, lg.parties)
-    return {
-        "line_detail": lg.lines,
-        "declaration": reports.wide(declaration, ["tenant_id", "concept"]),
-        "purchases": reports.wide(purchases, ["tenant_id", "nit", "name"]),
-        "sales": reports.wide(sales, ["tenant_id", "nit", "name"]),
-    }
+    summaries = {"declaration": (declaration, ["tenant_id", "concept"]), "purchases": (purchases, ["tenant_id", "nit", "name"]),
+                 "sales": (sales, ["tenant_id", "nit", "name"])}
+    found = {name: (long_form, index, reports.pivot_values(long_form)) for name, (long_form, index) in summaries.items()}
+    return {"line_detail": lg.lines} | {
+        name: reports.wide(long_form, index, values=periods) for name, (long_form, index, periods) in found.items() if periods}
 
 
 def export_ledger_reports(lg: Ledger, tenants: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +30,13 @@ def export_ledger_reports(lg: Ledger, tenants: DataFrame, folder: str) -> DataFr
     Summaries with no rows for a tenant write nothing for it and count 0.
     """
     ids = small(tenants.select(F.col("id").alias("tenant_id")))
-    manifest = None
-    for name, df in ledger_reports(lg).items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").partitionBy("tenant_id").parquet(path)
-        written = df.sparkSession.read.parquet(path)
+    manifest, found = None, ledger_reports(lg)
+    for name in REPORTS:
+        written = found.get(name, tenants.limit(0).select(F.col("id").alias("tenant_id")))
+        if name in found and not written.isEmpty():
+            path = f"{folder.rstrip('/')}/{name}"
+            written.write.mode("errorifexists").partitionBy("tenant_id").parquet(path)
+            written = written.sparkSession.read.parquet(path)
         counts = written.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("row_count"))
         part = ids.join(counts, "tenant_id", "left").select(
             "tenant_id", F.lit(name).alias("report"),
@@ -83,7 +84,6 @@ QUESTIONS = [
     ("Invoices with a payable amount above one million", "invoice_count"),
     ("Average invoice amount in the last month (May 2026)", "average_invoice"),
 ]
-SHOWN_ROWS = 10
 
 
 def question_battery(lg: Ledger, tenants: DataFrame) -> list[DataFrame]:
@@ -97,7 +97,7 @@ def question_battery(lg: Ledger, tenants: DataFrame) -> list[DataFrame]:
         Q.documents_in_period(d, "2024-03-01", "2024-04-01"),
         Q.peak_week(d, "2025-01-01", "2026-01-01"),
         Q.frequent_suppliers(d, tenants, 3),
-        Q.documents_by_nit(d, "860555017"),
+        Q.documents_by_nit(d, "860555017", limit=None),
         Q.top_parties(d, "supplier", k=1),
         Q.products_above_price(lg.lines, "200000.00"),
         Q.documents_with_product(d, lg.lines, "arroz"),
@@ -109,26 +109,15 @@ def question_battery(lg: Ledger, tenants: DataFrame) -> list[DataFrame]:
 
 
 def answer_questions(lg: Ledger, tenants: DataFrame, answers: list[DataFrame]) -> DataFrame:
-    """One row per (tenant, question): the query used, its row count and its first rows as JSON.
+    """Every answer row of every (tenant, question) as JSON, with the query used.
 
-    Each answer is reduced per tenant to a count (a partial aggregate) and at most
-    ``SHOWN_ROWS`` rows (a ranked top-k), so no tenant's full answer is gathered in one place.
+    A question without an answer has one row whose ``answer`` is null.
     """
-    ids = small(tenants.select(F.col("id").alias("tenant_id")))
+    ids = tenants.select(F.col("id").alias("tenant_id"))
     out = None
     for no, ((text, query), ans) in enumerate(zip(QUESTIONS, answers), start=1):
-        cols = [c for c in ans.columns if c != "tenant_id"]
-        counts = ans.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("result_rows"))
-        # Only the shown rows are numbered: the rank filter lets Spark keep a partial top
-        # rows per tenant before the shuffle, so a large tenant's answer is never sorted whole.
-        w = Window.partitionBy("tenant_id").orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-        shown = ans.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= SHOWN_ROWS)
-        rows = shown.groupBy("tenant_id").agg(F.to_json(F.sort_array(F.collect_list(F.struct(
-            F.col("_n"), *[F.col(c) for c in cols])))).alias("answer"))
-        agg = counts.join(rows, "tenant_id")
-        part = ids.join(agg, "tenant_id", "left").select(
-            "tenant_id", F.lit(no).alias("question_no"), F.lit(text).alias("question"), F.lit(query).alias("query"),
-            F.coalesce(F.col("result_rows"), F.lit(0)).cast("bigint").alias("result_rows"),
-            F.coalesce(F.col("answer"), F.lit("[]")).alias("answer"))
+        rows = ans.select("tenant_id", F.to_json(F.struct(*[F.col(c) for c in ans.columns if c != "tenant_id"])).alias("answer"))
+        part = ids.join(rows, "tenant_id", "left").select(
+            "tenant_id", F.lit(no).alias("question_no"), F.lit(text).alias("question"), F.lit(query).alias("query"), "answer")
         out = part if out is None else out.unionByName(part)
     return out

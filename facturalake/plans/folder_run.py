@@ -18,7 +18,7 @@ from facturalake.session import ensure_checkpoint_dir, write_and_read
 from facturalake.sources import files as S
 from facturalake.sources.payloads import sanitize_payloads
 
-REJECT_ORDER = ("unreadable", "too_deep", "too_large", "unsupported", "malformed", "missing_number", "no_lines")
+REJECT_ORDER = ("unreadable", "too_deep", "unsupported", "malformed", "missing_number", "no_lines")
 
 
 @dataclass

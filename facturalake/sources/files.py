@@ -25,7 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ARCHIVE_LEVEL = 5
 BATCH_BYTES = 32 * 1024 * 1024
-MAX_MEMBER_BYTES = 512 * 1024 * 1024
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -88,9 +87,6 @@ def _walk_archive(data: bytes, name: str, level: int):
         if lower.endswith(".zip") and level + 1 > MAX_ARCHIVE_LEVEL:
             yield child, level + 1, "too_deep", None
             continue
-        if info.file_size > MAX_MEMBER_BYTES:
-            yield child, level, "too_large", None
-            continue
         try:
             payload = archive.read(info)
         except Exception:

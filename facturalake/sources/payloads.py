@@ -61,7 +61,7 @@ def sanitize_payloads(payloads: DataFrame) -> DataFrame:
     """Add the repaired text ``xml``, its ``root_kind``, whether repair ``changed`` it and ``has_doctype``.
 
     Expects ``content`` (bytes).  ``changed`` compares the repaired text with the decoded
-    text stripped of its XML declaration and surrounding whitespace.
+    text stripped of its leading XML declaration and surrounding whitespace.
     """
     decoded = decode_payload(F.col("content"))
     staged = payloads.withColumn("_decoded", decoded)
@@ -69,7 +69,7 @@ def sanitize_payloads(payloads: DataFrame) -> DataFrame:
     staged = staged.withColumn("root_kind", kind)
     xml = repair_text(F.col("_decoded"), F.col("root_kind"))
     staged = staged.withColumn("xml", xml)
-    plain = strip(F.regexp_replace(F.col("_decoded"), XML_DECLARATION, ""))
+    plain = strip(F.regexp_replace(F.col("_decoded"), r"^\s*" + XML_DECLARATION, ""))
     return (staged.withColumn("changed", F.col("xml").isNull() | (F.col("xml") != plain))
             .withColumn("has_doctype", F.coalesce(F.col("_decoded").rlike(DOCTYPE), F.lit(False)))
             .drop("_decoded"))
