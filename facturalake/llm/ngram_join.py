@@ -25,8 +25,8 @@ from facturalake.session import write_and_read
 
 SIMILARITY = 80  # per cent
 ORDERS = 3
-# Shingle frequencies come from one document in so many. They order the shingles, and any order gives the same links.
-FREQUENCY_SAMPLE = 32
+# Shingles with fewer occurrences than twice this are not told apart by frequency.
+LEAST_FREQUENT = 32
 # Size of the tables that tasks get: one byte for each hash value, whatever the size of the corpus.
 CELLS = 1 << 21
 SKETCH_WORDS = 32
@@ -76,15 +76,25 @@ def flat(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_levels(docs: DataFrame) -> np.ndarray:
-    """How frequent shingles are, in powers of two, from a fixed share of the documents."""
+    """How frequent the shingles of each cell are in all documents, in powers of two above a usual cell.
 
-    def counted(_, sets):
-        shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-        return [pa.array(shingles.view(np.int64)), pa.array(counts)]
+    Each task adds up its own documents first, so the counts that meet grow with the number of tasks, up to
+    one for each cell. The levels only order the shingles, and any order gives the same links.
+    """
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(FREQUENCY_SAMPLE)) == 0)
-    totals = per_text(sample, counted, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
-    return cell_table(totals, "shingle", F.least(F.floor(F.log2("n")), F.lit(255)))
+    def counted(batches):
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                found, counts = np.unique(cells(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])), return_counts=True)
+                total[found] += counts
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], names=["cell", "n"])
+
+    sums = docs.select("text").mapInArrow(counted, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(CELLS, np.int64)
+    totals[np.asarray(sums["cell"])] = np.asarray(sums["n"])
+    return np.log2(np.maximum((totals - totals.mean()) / LEAST_FREQUENT, 1)).astype(np.uint8)
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
