@@ -6,13 +6,15 @@ Each job runs the same staged plan (scan, expand, repair, parse once) over the
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturalake.functions.amounts import parse_amount, to_money
 from facturalake.functions.dates import parse_issue_date, parse_issue_time
 from facturalake.functions.tax import percent_to_rate, tax_code_digits
-from facturalake.operators import dedup, documents as D, exports, ledger_rows, reports
+from facturalake.operators import dedup, documents as D, exports, ledger_rows, reports, revisions
 from facturalake.operators.ledger_model import Ledger
 from facturalake.plans import ingest, ledger_load
 from facturalake.plans.folder_run import FolderRun, prepare_run
@@ -22,6 +24,8 @@ from facturalake.sources.ledger_store import LedgerStore
 from facturalake.sources.payloads import sanitize_payloads
 from facturalake.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 PAYABLE_ELEMENT = r"<(?:[A-Za-z_][A-Za-z0-9._-]*:)?PayableAmount(?:\s[^>]*)?>([^<]*)</"
 
 
@@ -77,7 +81,7 @@ def parse_documents(spark: SparkSession, root: str) -> DataFrame:
                        F.col("doc_kind").alias("root_kind"),
                        parse_issue_date(D.text_at(F.col("doc"), "IssueDate")).alias("issue_date"),
                        F.col("line_count").cast("int").alias("line_count"),
-                       D.totals_column()["payable"].alias("payable"))
+                       D.block_payable().alias("payable"))
 
 
 def normalize_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -182,10 +186,15 @@ def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     return out.select("tenant_id", "source_name", "identity_kind", "kept", "kept_source")
 
 
-def load_new_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each kept incoming document is new to the stored ledger."""
-    deduped = dedup.dedup_documents(_records(spark, root))
-    return dedup.load_new_documents(deduped, read_table(spark, root, "inv_documents"))
+def load_new_documents(spark: SparkSession, root: str, store: LedgerStore | None = None) -> DataFrame:
+    """Append the incoming documents that the ledger lacks, and tell for each kept one whether it was new.
+
+    They go to ``store``, by default a new one under the checkpoint folder. Loading the same files
+    into the same store again adds nothing.
+    """
+    store = store or LedgerStore(spark, scratch_folder(spark, "ledger"))
+    batch = ledger_load.run_key(read_table(spark, root, "invoice_files"))
+    return ledger_load.append_new_documents(_records(spark, root), store, batch, read_table(spark, root, "inv_documents"))
 
 
 def resolve_dedup_chains(spark: SparkSession, root: str) -> DataFrame:
@@ -271,28 +280,42 @@ def export_folder_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_revised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The merged ledger after incoming revisions replace stored documents with the same key."""
-    from facturalake.operators import revisions
+    """Write the ledger in which incoming revisions replace stored documents with the same key, and list its documents.
 
+    The merged ledger goes to a new folder under the checkpoint folder, with the ids of the replaced
+    documents beside it in ``replaced_documents``; their number is logged.
+    """
     run, outcomes = _outcomes(spark, root)
     arrived = outcomes.filter(F.col("outcome").isin("loaded", "already_loaded")).select("tenant_id", "source_name")
-    incoming = revisions.latest_revisions(run.records.join(arrived, ["tenant_id", "source_name"], "left_semi"))
-    stored = Ledger.read(spark, root)
-    new_rows = ledger_rows.ledger_from_records(incoming, stored.batches, F.lit(0))
-    keys = new_rows.documents.join(incoming.select(
-        "tenant_id", ledger_rows.stable_id(F.col("tenant_id"), F.col("source_name")).alias("id"),
-        *revisions.REVISION_KEY[1:]), ["tenant_id", "id"])
-    merged, _ = revisions.upsert_documents(stored, new_rows, keys)
-    counts = merged.lines.groupBy("tenant_id", "document_id").agg(F.count(F.lit(1)).alias("line_count"))
-    incoming_ids = new_rows.documents.select("tenant_id", "id", F.lit("incoming").alias("origin"))
-    docs = (merged.documents.join(incoming_ids, ["tenant_id", "id"], "left")
-            .join(counts.withColumnRenamed("document_id", "id"), ["tenant_id", "id"], "left"))
+    revised = write_and_read(run.records.join(arrived, ["tenant_id", "source_name"], "left_semi"), "revisions")
+    folder = scratch_folder(spark, "merged-ledger")
+    merged, incoming = write_merged_ledger(Ledger.read(spark, root), revised, folder)
+    counts = merged.lines.groupBy("tenant_id", F.col("document_id").alias("id")).agg(F.count(F.lit(1)).alias("line_count"))
+    docs = (merged.documents.join(incoming.withColumn("origin", F.lit("incoming")), ["tenant_id", "id"], "left")
+            .join(counts, ["tenant_id", "id"], "left"))
     return docs.select("tenant_id", "sender_nit", F.col("document_type").alias("doc_type"),
                        F.col("document_id").alias("doc_number"),
                        F.coalesce(F.col("origin"), F.lit("ledger")).alias("origin"),
                        F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"))
 
 
+def write_merged_ledger(stored: Ledger, revised: DataFrame, folder: str) -> tuple[Ledger, DataFrame]:
+    """Merge the records ``revised`` into ``stored`` and write the result to ``folder``.
+
+    Returns the written ledger and the (tenant_id, id) of the documents that came in.
+    """
+    spark = revised.sparkSession
+    latest = revisions.latest_revisions(revised)
+    new_rows = ledger_rows.ledger_from_records(latest, stored.batches, F.lit(0))
+    keys = latest.select("tenant_id", ledger_rows.stable_id(F.col("tenant_id"), F.col("source_name")).alias("id"),
+                         *revisions.REVISION_KEY[1:])
+    merged, replaced = revisions.upsert_documents(stored, new_rows, keys)
+    merged.write(folder)
+    replaced.write.parquet(f"{folder}/replaced_documents.parquet")
+    logger.info("%d stored documents replaced in %s", read_table(spark, folder, "replaced_documents").count(), folder)
+    return Ledger.read(spark, folder), keys.select("tenant_id", "id")
+
+
 def consolidate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Line detail of the folder run and of the stored ledger in one wide table, a column per tax and rate."""
     from facturalake.operators import consolidation

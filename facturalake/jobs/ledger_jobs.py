@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facturalake.operators import ledger_checks, matching, questions, reports
 from facturalake.operators.ledger_model import Ledger
+from facturalake.session import scratch_folder
 from facturalake.tables import read_table
 
 # The party, period and thresholds the everyday questions ask about.
@@ -72,14 +73,14 @@ def reconcile_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenant_ledger_views(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of each tenant's view of each ledger table."""
-    return ledger_checks.tenant_view_counts(_ledger(spark, root), read_table(spark, root, "tenants"))
+    """Register each tenant's view of each ledger table, and return their row counts."""
+    return ledger_checks.tenant_view_counts(spark, _ledger(spark, root), read_table(spark, root, "tenants"))
 
 
 def ledger_integrity_check(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of each ledger integrity rule."""
+    """Write the rows that violate each ledger integrity rule to a quarantine table, and count them."""
     v = ledger_checks.integrity_violations(_ledger(spark, root), read_table(spark, root, "tax_schemes"))
-    return ledger_checks.integrity_counts(v)
+    return ledger_checks.integrity_counts(ledger_checks.write_quarantine(v, scratch_folder(spark, "quarantine")))
 
 
 def latest_invoice(spark: SparkSession, root: str) -> DataFrame:

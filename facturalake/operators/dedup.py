@@ -61,10 +61,13 @@ def match_ledger(records: DataFrame, stored: DataFrame) -> DataFrame:
             .drop("hit"))
 
 
-def load_new_documents(deduped: DataFrame, stored: DataFrame) -> DataFrame:
-    """Status of each kept incoming document: ``error`` (no number), ``existing`` or ``new``."""
+def load_new_documents(deduped: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Status of each kept incoming document: ``error`` (no number), ``existing`` or ``new``.
+
+    ``stored`` is None as long as the ledger has no documents.
+    """
     kept = deduped.filter(F.col("kept"))
-    matched = match_ledger(kept, stored)
+    matched = kept.withColumn("existing_id", F.lit(None).cast("bigint")) if stored is None else match_ledger(kept, stored)
     status = (F.when(F.col("doc_number").isNull(), F.lit("error"))
               .when(F.col("existing_id").isNotNull(), F.lit("existing")).otherwise(F.lit("new")))
     return matched.select("tenant_id", "source_name", status.alias("status"),

@@ -233,11 +233,21 @@ def _block_anywhere(xml: Column, block: str) -> Column:
     return F.when(xml.rlike(pat), F.regexp_extract(xml, pat, 1))
 
 
+def _totals_block() -> Column:
+    """The document's own monetary totals: requested ones for debit notes, else legal ones."""
+    doc = F.col("doc")
+    return F.when(F.col("doc_kind") == "DebitNote", F.get(doc["RequestedMonetaryTotal"], 0)).otherwise(
+        F.get(doc["LegalMonetaryTotal"], 0))
+
+
+def block_payable() -> Column:
+    """PayableAmount of the document's own monetary totals; 0 when it is missing, empty or invalid."""
+    return F.coalesce(to_money(parse_amount(text_at(_totals_block(), "PayableAmount"))), to_money(F.lit(0)))
+
+
 def totals_column() -> Column:
     """struct of the seven monetary totals, by the debit-note and zero-payable rules."""
-    doc, xml = F.col("doc"), F.col("doc_xml")
-    expected = F.when(F.col("doc_kind") == "DebitNote", F.get(doc["RequestedMonetaryTotal"], 0)).otherwise(
-        F.get(doc["LegalMonetaryTotal"], 0))
+    xml, expected = F.col("doc_xml"), _totals_block()
     deep_block = F.coalesce(_block_anywhere(xml, "LegalMonetaryTotal"), _block_anywhere(xml, "RequestedMonetaryTotal"))
     fields = []
     for name, element in TOTAL_FIELDS:

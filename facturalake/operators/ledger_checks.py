@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facturalake.functions.tax import fold_batch_status
 from facturalake.operators.ledger_model import LEDGER_TABLES, Ledger
-from facturalake.tables import small
 
 
 def party_index(parties: DataFrame) -> DataFrame:
@@ -35,22 +37,19 @@ def register_tenant_views(spark: SparkSession, ledger: Ledger, tenant_id: str, p
     return names
 
 
-def tenant_view_counts(ledger: Ledger, tenants: DataFrame) -> DataFrame:
-    """Row count of every tenant's view of every ledger table, zero-filled for empty views.
+def tenant_view_counts(spark: SparkSession, ledger: Ledger, tenants: DataFrame) -> DataFrame:
+    """Register the views of every tenant and count their rows: one row per tenant and table.
 
-    Counting all tenants at once is one aggregate per table rather than one scan per tenant.
+    Views are named ``tenant_<id>_<table>``, with ``_`` for characters that SQL names lack. ``tenants``
+    is a catalogue: there is one set of views for each.
     """
-    ids = small(tenants.select(F.col("id").alias("tenant_id")))
     parts = []
-    for table in LEDGER_TABLES:
-        counts = ledger.table(table).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("row_count"))
-        parts.append(ids.join(counts, "tenant_id", "left").select(
-            "tenant_id", F.lit(table).alias("table_name"),
-            F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for (tenant,) in tenants.filter(F.col("id").isNotNull()).select("id").distinct().collect():
+        views = register_tenant_views(spark, ledger, tenant, "tenant_" + re.sub(r"\W", "_", tenant))
+        parts += [spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(tenant).alias("tenant_id"), F.lit(table).alias("table_name"), "row_count") for table, view in views.items()]
+    empty = spark.createDataFrame([], "tenant_id string, table_name string, row_count bigint")
+    return reduce(DataFrame.unionByName, parts, empty)
 
 
 INTEGRITY_RULES = ("orphan_party", "orphan_line", "orphan_tax", "orphan_tax_line", "unknown_tax_code",
@@ -67,7 +66,7 @@ def integrity_violations(ledger: Ledger, tax_schemes: DataFrame) -> dict[str, Da
     line_keys = ledger.lines.select(F.col("id").alias("line_id"), F.col("document_id"))
     out["orphan_tax_line"] = ledger.taxes.filter(F.col("line_id").isNotNull()).join(
         line_keys, ["line_id", "document_id"], "left_anti")
-    codes = small(tax_schemes.select("tax_code"))
+    codes = tax_schemes.select("tax_code")
     out["unknown_tax_code"] = ledger.taxes.filter(F.col("tax_code").isNotNull()).join(codes, "tax_code", "left_anti")
     mism = []
     for name, df in (("inv_parties", ledger.parties), ("inv_lines", ledger.lines), ("inv_taxes", ledger.taxes)):
@@ -98,7 +97,11 @@ def integrity_counts(violations: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_quarantine(violations: dict[str, DataFrame], folder: str) -> None:
-    """Write the violating rows of every rule to ``folder/<rule>`` as Parquet."""
+def write_quarantine(violations: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the violating rows of every rule to ``folder/<rule>`` as Parquet and return them as read back."""
+    written = {}
     for rule, df in violations.items():
-        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{rule}")
+        path = f"{folder.rstrip('/')}/{rule}"
+        df.write.parquet(path)
+        written[rule] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written

@@ -27,6 +27,11 @@ class Ledger:
     def read(cls, spark: SparkSession, root: str) -> "Ledger":
         return cls(*(read_table(spark, root, name) for name in LEDGER_TABLES))
 
+    def write(self, folder: str) -> None:
+        """Write every table to ``folder``, a new location that ``read`` takes."""
+        for name in LEDGER_TABLES:
+            self.table(name).write.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         return dict(zip(LEDGER_TABLES, (self.documents, self.parties, self.lines, self.taxes, self.batches)))[name]
 

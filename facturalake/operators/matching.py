@@ -15,7 +15,7 @@ from facturalake.functions.trigram import trigrams
 from facturalake.operators.ledger_checks import party_index
 from facturalake.operators.ledger_model import invoices, newest_first
 from facturalake.session import write_and_read
-from facturalake.tables import catalogue as bounded_catalogue, small
+from facturalake.tables import catalogue as bounded_catalogue
 
 def _match_order() -> list[Column]:
     return [F.col("score").desc(), F.col("razon_social").asc(), F.col("nit").asc(), F.col("role").asc()]
@@ -93,38 +93,18 @@ def _prefix_scores(texts: DataFrame, names: DataFrame, freq: DataFrame, threshol
 
 
 EXACT_STEPS = (0.5, 0.25)
-# Pairs the exhaustive trigram join may emit before lookups are resolved in steps instead.
-PAIR_BUDGET = 20_000_000
 
 
-def exhaustive_pair_count(texts: DataFrame, names: DataFrame) -> int:
-    """Rows the exhaustive join would emit: per (tenant, trigram), texts carrying it times names carrying it.
-
-    Computed from two per-trigram counts, so no pair is formed to count the pairs.
-    """
-    a = texts.select("tenant_id", F.explode("a_grams").alias("g")).groupBy("tenant_id", "g").agg(
-        F.count(F.lit(1)).alias("na"))
-    b = _gram_frequencies(names)
-    row = a.join(b, ["tenant_id", "g"]).agg(F.sum(F.col("na") * F.col("freq")).alias("pairs")).first()
-    return int(row["pairs"] or 0)
-
-
-def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5, steps: tuple[float, ...] = EXACT_STEPS,
-                  pair_budget: int | None = PAIR_BUDGET) -> DataFrame:
+def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5, steps: tuple[float, ...] = EXACT_STEPS) -> DataFrame:
     """Rank the tenant's parties by exact trigram similarity to each typed name; top ``k`` per lookup.
 
-    Candidates with no trigram in common (score 0) never appear.  When the exhaustive join
-    on shared trigrams stays within ``pair_budget`` rows it is used directly.  Otherwise
-    lookups are resolved in steps: at each threshold t of ``steps``, prefix filtering
+    Candidates with no trigram in common (score 0) never appear.  Lookups are resolved in steps: at each threshold t of ``steps``, prefix filtering
     finds every pair scoring t or more; a lookup with ``k`` candidates at t or more has its
     exact top ``k`` (any candidate not found scores below t), and only the other lookups
     go on.  What is left after the last step takes the exhaustive join, so the result
-    equals the exhaustive ranking for every lookup either way.  ``pair_budget=None``
-    always takes the steps.
+    equals the exhaustive ranking for every lookup.
     """
     directory, names = _candidate_names(parties)
-    if pair_budget is not None and exhaustive_pair_count(_lookup_texts(lookups), names) <= pair_budget:
-        return _spread_and_rank(_exhaustive_scores(_lookup_texts(lookups), names), lookups, directory, k)
     names = write_and_read(names, "match-names")
     freq = _gram_frequencies(names)
     open_lookups = lookups.select("lookup_id", "tenant_id", "role", "name_text")
@@ -164,6 +144,7 @@ def documents_by_fuzzy_party(lookups: DataFrame, parties: DataFrame, documents:
             .filter(F.col("nit").isNotNull())
             .join(lookups.select("lookup_id", "tenant_id", F.col("role").alias("lookup_role")), "lookup_id")
             .select("lookup_id", "tenant_id", "nit", "score", F.coalesce("lookup_role", F.lit("any")).alias("mode")))
+    best = write_and_read(best, "best-matches")
     targets = best.select("tenant_id", "nit", "mode").distinct()
     docs = documents.select("tenant_id", "id", "document_id", "issue_date", "issue_time", "sender_nit", "receiver_nit")
     as_sender = docs.join(targets.filter(F.col("mode").isin("supplier", "any")),
@@ -287,7 +268,7 @@ def totals_by_period_phrase(requests: DataFrame, documents: DataFrame) -> DataFr
     start, end = phrase_range(F.col("phrase"), F.col("as_of"))
     req = requests.select("request_id", "tenant_id", start.alias("start"), end.alias("end"))
     running, bounds = running_daily_totals(invoices(documents))
-    req = req.join(small(bounds), "tenant_id", "left")
+    req = req.join(bounds, "tenant_id", "left")
 
     def day_before(d: Column) -> Column:
         key = F.least(F.date_sub(d, 1), F.col("last_day"))

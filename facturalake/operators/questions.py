@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturalake.operators.ledger_model import in_period, invoices, newest_first
-from facturalake.tables import small
 
 MONEY24 = "decimal(24,2)"
 DOC_KEY = ["tenant_id", "document_id"]
@@ -154,7 +153,7 @@ def latest_invoice_totals(documents: DataFrame, lines: DataFrame, taxes: DataFra
     lines and taxes down to that document before they are summed.
     """
     latest = latest_invoice(documents).select("tenant_id", "id", F.col("lm_total_a_pagar").alias("payable"))
-    keys = small(latest.select("tenant_id", F.col("id").alias("document_id")))
+    keys = latest.select("tenant_id", F.col("id").alias("document_id"))
     ls = line_sums(lines.join(keys, ["tenant_id", "document_id"], "left_semi"))
     ts = tax_sums(taxes.join(keys, ["tenant_id", "document_id"], "left_semi"))
     out = latest.join(ls, ["tenant_id", "id"], "left").join(ts, ["tenant_id", "id"], "left")
@@ -199,14 +198,14 @@ def tax_totals(documents: DataFrame, taxes: DataFrame, tax_schemes: DataFrame, c
     t = taxes if code is None else taxes.filter(F.col("tax_code") == code)
     sums = (t.join(inv, ["tenant_id", "document_id"], "left_semi")
             .groupBy("tenant_id", "tax_code").agg(F.sum("tax_amount").cast(MONEY24).alias("total")))
-    names = small(tax_schemes.select("tax_code", "tax_name"))
+    names = tax_schemes.select("tax_code", "tax_name")
     return sums.join(names, "tax_code", "left").select("tenant_id", "tax_code", "tax_name", "total")
 
 
 def vat_by_direction(documents: DataFrame, taxes: DataFrame, tenants: DataFrame, start: str | None = None,
                      end: str | None = None) -> DataFrame:
     """VAT collected on each tenant's sales (it is the sender) and deductible on its purchases (it is the receiver)."""
-    own = small(tenants.select(F.col("id").alias("tenant_id"), F.col("nit").alias("own_nit")))
+    own = tenants.select(F.col("id").alias("tenant_id"), F.col("nit").alias("own_nit"))
     vat = tax_sums(taxes, code="1")
     docs = (invoices(documents).filter(in_period(F.col("issue_date"), start, end))
             .select("tenant_id", "id", "sender_nit", "receiver_nit")
@@ -227,7 +226,7 @@ def documents_tax_above(documents: DataFrame, taxes: DataFrame, code: str, thres
 
 
 def _per_tenant(tenants: DataFrame, agg: DataFrame, zero_cols: dict) -> DataFrame:
-    out = small(tenants.select(F.col("id").alias("tenant_id"))).join(agg, "tenant_id", "left")
+    out = tenants.select(F.col("id").alias("tenant_id")).join(agg, "tenant_id", "left")
     for c, t in zero_cols.items():
         out = out.withColumn(c, _zero(F.col(c), t))
     return out
@@ -254,13 +253,13 @@ def average_invoice(documents: DataFrame, tenants: DataFrame, start: str, end: s
            .groupBy("tenant_id")
            .agg(F.round(F.avg("lm_total_a_pagar"), 2).cast("decimal(18,2)").alias("average"),
                 F.count(F.lit(1)).alias("invoices")))
-    out = small(tenants.select(F.col("id").alias("tenant_id"))).join(agg, "tenant_id", "left")
+    out = tenants.select(F.col("id").alias("tenant_id")).join(agg, "tenant_id", "left")
     return out.select("tenant_id", "average", _zero(F.col("invoices"), "bigint").alias("invoices"))
 
 
 def frequent_suppliers(documents: DataFrame, tenants: DataFrame, more_than: int = 3) -> DataFrame:
     """Suppliers with more than ``more_than`` invoices to the tenant (the tenant's NIT is the receiver)."""
-    own = small(tenants.select(F.col("id").alias("tenant_id"), F.col("nit").alias("own_nit")))
+    own = tenants.select(F.col("id").alias("tenant_id"), F.col("nit").alias("own_nit"))
     purchases = (invoices(documents).filter(F.col("sender_nit").isNotNull())
                  .join(own, "tenant_id").filter(F.col("receiver_nit") == F.col("own_nit")))
     return (purchases.groupBy("tenant_id", "sender_nit").agg(F.count(F.lit(1)).alias("invoice_count"))

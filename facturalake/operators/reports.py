@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from facturalake.functions.dates import fiscal_period, report_sign
 from facturalake.functions.tax import rate_label, tax_label_name
-from facturalake.tables import small
 
 MONEY24 = "decimal(24,2)"
 NO_NIT = "Sin NIT"
@@ -75,13 +74,13 @@ def _period_cells(sums: DataFrame, periods: DataFrame, group_cols: list[str]) ->
     """One row per group: its amounts as a period map, and its tenant's sorted periods.
 
     A group holds at most one amount per period of its tenant (a few dozen), and the
-    periods side has one small row per tenant; it is broadcast after a size check.
+    periods side has one small row per tenant.
     """
     cells = sums.groupBy("tenant_id", *group_cols).agg(
         F.map_from_entries(F.collect_list(F.struct("period", "amount"))).alias("cells"))
     per_tenant = periods.select("tenant_id", "period").groupBy("tenant_id").agg(
         F.sort_array(F.collect_set("period")).alias("periods"))
-    return cells.join(small(per_tenant), "tenant_id")
+    return cells.join(per_tenant, "tenant_id")
 
 
 def _spread(rows: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -28,9 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturalake.operators import ledger_rows, reports
+from facturalake.operators.dedup import dedup_documents, load_new_documents as new_or_existing
 from facturalake.operators.ledger_rows import stable_id
 from facturalake.plans import ingest
 from facturalake.plans.folder_run import prepare_run
+from facturalake.session import write_and_read
 from facturalake.sources.ledger_store import LedgerStore
 
 DOCUMENT_KEY_COLS = ("tenant_id", "id", "cufe", "cude", "sender_nit", "document_type", "document_id")
@@ -116,7 +118,13 @@ def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch:
         if "loaded_records" not in done:
             store.write_part(batch, "loaded_records", ingest.loaded_records(run, outcomes))
     outcomes = store.read_part(batch, "payload_outcomes")
-    records = store.read_part(batch, "loaded_records")
+    write_ledger_parts(store, batch, outcomes)
+    return outcomes
+
+
+def write_ledger_parts(store: LedgerStore, batch: int, outcomes: DataFrame) -> None:
+    """Write the ledger tables of the batch's loaded records, leaving out finished ones, and commit the batch."""
+    done, records = store.finished_parts(batch), store.read_part(batch, "loaded_records")
     builders = {
         "inv_documents": lambda: ledger_rows.document_rows(records, tenant_batch_id(batch)),
         "inv_parties": lambda: ledger_rows.party_rows(records),
@@ -129,7 +137,27 @@ def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch:
         if name not in done:
             store.write_part(batch, name, build())
     store.commit(batch)
-    return outcomes
+
+
+def append_new_documents(records: DataFrame, store: LedgerStore, batch: int, base_documents: DataFrame | None = None) -> DataFrame:
+    """Append the documents of ``records`` that the ledger lacks as batch ``batch``, and return each one's status.
+
+    The status is the one found before the append. A batch that is already committed is not written
+    again; its documents are then ``existing``.
+    """
+    if "records" not in store.finished_parts(batch):
+        store.write_part(batch, "records", records)
+    records = store.read_part(batch, "records")
+    statuses = new_or_existing(dedup_documents(records), stored_documents(store, base_documents))
+    statuses = write_and_read(statuses, "document-statuses")
+    if not store.is_committed(batch):
+        new = statuses.filter(F.col("status") == "new").select("tenant_id", "source_name")
+        if "loaded_records" not in store.finished_parts(batch):
+            store.write_part(batch, "loaded_records", records.join(new, ["tenant_id", "source_name"], "left_semi"))
+        outcome = (F.when(F.col("status") == "new", F.lit("loaded"))
+                   .when(F.col("status") == "existing", F.lit("already_loaded")).otherwise(F.lit(ingest.REJECTED)))
+        write_ledger_parts(store, batch, statuses.select("tenant_id", outcome.alias("outcome")))
+    return statuses
 
 
 def committed_declaration(store: LedgerStore) -> DataFrame | None:

@@ -21,10 +21,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturalake.tables import small
 
 PROGRESS = "_progress"
 COMMITS = "_commits"
+# Spark's conditions for a missing folder, and for one whose first write stopped before any file was in place.
+NEVER_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class LedgerStore:
@@ -42,7 +43,9 @@ class LedgerStore:
         reader = self.spark.read if base is None else self.spark.read.option("basePath", base)
         try:
             return reader.parquet(folder)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NEVER_WRITTEN:
+                raise
             return None
 
     # -- progress -----------------------------------------------------------------------
@@ -85,10 +88,10 @@ class LedgerStore:
     def read(self, name: str) -> DataFrame | None:
         """Committed rows of table ``name`` with their ``load_batch``, or None when it was never written.
 
-        The list of committed batches has one row per batch; it is broadcast after a size check.
+        The list of committed batches has one row per batch.
         """
         df = self._read(self._folder(name), base=self._folder(name))
         if df is None:
             return None
         df = df.withColumn("load_batch", F.col("load_batch").cast("bigint"))
-        return df.join(small(self.committed_batches()), "load_batch", "left_semi")
+        return df.join(self.committed_batches(), "load_batch", "left_semi")

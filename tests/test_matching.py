@@ -40,11 +40,11 @@ def brute_force(lookups, parties, k=5):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("steps,budget", [(matching.EXACT_STEPS, None), ((), None), (matching.EXACT_STEPS, 10**12)])
-def test_match_parties_equals_brute_force(spark, data_dir, scale, steps, budget):
+@pytest.mark.parametrize("steps", [matching.EXACT_STEPS, ()])
+def test_match_parties_equals_brute_force(spark, data_dir, scale, steps):
     lookups = spark.read.parquet(f"{data_dir}/{scale}/party_lookups.parquet")
     parties = spark.read.parquet(f"{data_dir}/{scale}/inv_parties.parquet")
-    got = matching.match_parties(lookups, parties, steps=steps, pair_budget=budget).select(
+    got = matching.match_parties(lookups, parties, steps=steps).select(
         "lookup_id", "rank", "nit", "razon_social", "role", "score").collect()
     got = sorted(((r[0], r[1], r[2], r[3], r[4], round(r[5], 9)) for r in got), key=repr)
     assert got == brute_force(lookups.collect(), parties.select("tenant_id", "nit", "razon_social", "role").collect())
