@@ -248,7 +248,7 @@ def block_payable() -> Column:
 def totals_column() -> Column:
     """struct of the seven monetary totals, by the debit-note and zero-payable rules."""
     xml, expected = F.col("doc_xml"), _totals_block()
-    deep_block = F.coalesce(_block_anywhere(xml, "LegalMonetaryTotal"), _block_anywhere(xml, "RequestedMonetaryTotal"))
+    deep_block = _block_anywhere(xml, "(?:Legal|Requested)MonetaryTotal")
     fields = []
     for name, element in TOTAL_FIELDS:
         from_struct = text_at(expected, element)

@@ -23,7 +23,9 @@ def ledger(spark, data_dir):
 def run(spark, data_dir):
     items = [("a.xml", document(number="W1", uuid="W-1")), ("b.xml", document(number="W2", uuid="W-2", lines=3)),
              ("c.xml", document(number="W2", uuid="W-3", lines=1)),
-             ("d.xml", document(number="W4", uuid="W-4").replace("PayableAmount", "Payable"))]
+             ("d.xml", document(number="W4", uuid="W-4").replace("PayableAmount", "Payable")),
+             ("e.xml", document(number="W5", uuid="W-5").replace("<cac:LegalMonetaryTotal>", "<cac:Other><cac:RequestedMonetaryTotal><cbc:PayableAmount>7</cbc:PayableAmount>"
+                                                                 "</cac:RequestedMonetaryTotal><cac:LegalMonetaryTotal>").replace("</cac:LegalMonetaryTotal>", "</cac:LegalMonetaryTotal></cac:Other>"))]
     return prepare_run(file_rows(spark, [(p, x.encode()) for p, x in items]), spark.read.parquet(f"{data_dir}/odd/document_type_map.parquet"))
 
 
@@ -51,19 +53,19 @@ def test_violating_rows_are_written(spark, ledger, data_dir, tmp_path):
 def test_new_documents_are_appended_once(spark, run, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "store"))
     first = {r.source_name: r.status for r in ledger_load.append_new_documents(run.records, store, 1).collect()}
-    assert first == dict.fromkeys(["a.xml", "b.xml", "c.xml", "d.xml"], "new")
-    assert store.read("inv_documents").count() == 4 and store.read("inv_parties").count() == 8
+    assert first == dict.fromkeys(["a.xml", "b.xml", "c.xml", "d.xml", "e.xml"], "new")
+    assert store.read("inv_documents").count() == 5 and store.read("inv_parties").count() == 10
     for batch in (1, 2):
         again = ledger_load.append_new_documents(run.records, store, batch).collect()
         assert {r.status for r in again} == {"existing"} and all(r.existing_id for r in again)
-        assert store.read("inv_documents").count() == 4
+        assert store.read("inv_documents").count() == 5
 
 
 def test_revisions_replace_whole_documents(spark, run, ledger, tmp_path):
     records = write_and_read(run.records, "test-records")
     merged, incoming = write_merged_ledger(ledger, records, str(tmp_path / "one"))
-    assert incoming.count() == 3  # b.xml stands for W2
-    assert merged.documents.count() == ledger.documents.count() + 3
+    assert incoming.count() == 4  # b.xml stands for W2
+    assert merged.documents.count() == ledger.documents.count() + 4
     longer = records.filter(F.col("source_name") == "c.xml")
     again, _ = write_merged_ledger(merged, longer, str(tmp_path / "two"))
     replaced = spark.read.parquet(str(tmp_path / "two" / "replaced_documents.parquet")).collect()
@@ -77,3 +79,8 @@ def test_revisions_replace_whole_documents(spark, run, ledger, tmp_path):
 def test_payable_is_that_of_the_monetary_totals(run):
     found = {r.source_name: r.p for r in run.parsed.select("source_name", documents.block_payable().alias("p")).collect()}
     assert found["d.xml"] == 0 and found["a.xml"] > 0
+
+
+def test_totals_elsewhere_are_the_first_in_the_document(run):
+    found = {r.source_name: r.payable for r in documents.extract_totals(run.parsed).collect()}
+    assert found["e.xml"] == 7

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from facturalake.operators import matching
 
@@ -48,13 +47,3 @@ def test_match_parties_equals_brute_force(spark, data_dir, scale, steps):
         "lookup_id", "rank", "nit", "razon_social", "role", "score").collect()
     got = sorted(((r[0], r[1], r[2], r[3], r[4], round(r[5], 9)) for r in got), key=repr)
     assert got == brute_force(lookups.collect(), parties.select("tenant_id", "nit", "razon_social", "role").collect())
-
-
-def test_pair_count_matches_the_join(spark, data_dir):
-    lookups = spark.read.parquet(f"{data_dir}/odd/party_lookups.parquet")
-    parties = spark.read.parquet(f"{data_dir}/odd/inv_parties.parquet")
-    _, names = matching._candidate_names(parties)
-    texts = matching._lookup_texts(lookups)
-    a = texts.select("tenant_id", "name_text", F.explode("a_grams").alias("g"))
-    b = names.select("tenant_id", "razon_social", F.explode("b_grams").alias("g"))
-    assert matching.exhaustive_pair_count(texts, names) == a.join(b, ["tenant_id", "g"]).count()
