@@ -1,10 +1,9 @@
 """Mixing sources to target weights with a proportionately fair schedule.
 
-Each source's documents form a stream that is cut into blocks of equal volume. In a cycle of
-slots a source has as many blocks as its weight asks for. Its j-th block is released at
-floor((j - 1) / w) and due by ceil(j / w), and each slot goes to the released block that is
-due first. At any point a source is less than one block away from its share. Later cycles
-repeat the first, so the schedule's size does not depend on the data.
+Each source's documents form a stream of blocks of equal volume. With the share w, its j-th block is
+released at (j - 1) / w and due by j / w, and its documents are spread evenly over that time. So at
+any time all sources have given exactly their shares, up to the document that each is at. Every place
+follows from the exact weight and the volume before it alone: errors don't add up, and no slot waits for an earlier one.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from facturalake.session import write_and_read
 
 BLOCK_CHARS = 100_000
-CYCLE_SLOTS = 1000
+# A source without a usable weight has one block in so many, or in ten for each source if that is more.
+LEAST_SHARE_BLOCKS = 1000
 # Parts into which a source's documents are spread before their volumes are added up.
 PARTS = 1024
 
@@ -25,49 +25,25 @@ def tempered_weights(sizes: DataFrame, exponent: float = 0.5) -> DataFrame:
     return sizes.groupBy("source").agg(F.pow(F.sum(F.col("n_chars") + 1).cast("double"), F.lit(exponent)).alias("weight"))
 
 
-def cycle_schedule(weights: DataFrame, slots: int = CYCLE_SLOTS) -> DataFrame:
-    """(source, quota, block, slot): the slot of every block of one cycle.
+def shares(weights: DataFrame) -> DataFrame:
+    """(source, share) from (source, weight), one row for each source; the shares add up to 1.
 
-    ``weights`` (source, weight) has one row for each source; they need not add up to 1. A weight
-    that is null or not above 0 counts as the least share, one block a cycle. A cycle has
-    ``slots`` slots, or ten for each source if that is more.
+    A weight that is null, infinite or not above 0 gives the least share; the others divide the rest exactly by weight.
     """
-    listed = weights.groupBy().agg(F.sort_array(F.collect_list(F.struct("source", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight")))).alias("all"))
-    listed = listed.withColumn("slots", F.greatest(F.lit(slots), 10 * F.size("all")))
-    listed = listed.withColumn("sum", F.aggregate("all", F.lit(0.0), lambda a, x: a + x["weight"]))
-    # One block for each source, the others by weight: whole parts first, then the largest remainders.
-    spare = F.col("slots") - F.size("all")
-    exact = listed.select("slots", "all", F.posexplode("all").alias("place", "one"), F.when(F.col("sum") > 0, F.col("one.weight") / F.col("sum") * spare).otherwise(spare / F.size("all")).alias("share"))
-    exact = exact.withColumn("missing", F.col("slots") - F.sum(F.floor("share") + 1).over(Window.partitionBy("slots")))
-    by_rest = Window.partitionBy("slots").orderBy(F.desc(F.col("share") - F.floor("share")), "place")
-    quotas = exact.select("slots", F.col("one.source").alias("source"), "place", (F.floor("share") + 1 + (F.row_number().over(by_rest) <= F.col("missing")).cast("long")).alias("quota"))
-    state = quotas.groupBy("slots").agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "quota"))), lambda x: x["quota"]).alias("quotas"))
+    usable = F.when((F.col("weight") > 0) & (F.col("weight") < float("inf")), F.col("weight").cast("double"))
+    weights = weights.select("source", usable.alias("weight"))
+    totals = weights.agg(F.count("*").alias("n"), F.count("weight").alias("n_given"), F.sum("weight").alias("total"))
+    least = 1 / F.greatest(F.lit(LEAST_SHARE_BLOCKS), 10 * F.col("n"))
+    given = (1 - (F.col("n") - F.col("n_given")) * least) * F.col("weight") / F.col("total")
+    return weights.crossJoin(totals).select("source", F.when(F.col("n_given") == 0, 1 / F.col("n")).otherwise(F.coalesce(given, least)).alias("share"))
 
-    # In whole numbers with w = quota / slots: the block after ``done`` blocks is released at
-    # floor(done * slots / quota) and due by ceil((done + 1) * slots / quota).
-    def next_source(done, slot):
-        due = F.transform("quotas", lambda q, i: F.when(
-            (F.element_at(done, i + 1) < q) & (F.floor(F.element_at(done, i + 1) * F.col("slots") / q) <= slot),
-            F.struct(F.ceil((F.element_at(done, i + 1) + 1) * F.col("slots") / q).alias("due"), F.floor((F.element_at(done, i + 1) + 1) * F.col("slots") / q).alias("next"), i.alias("place"))))
-        return F.array_min(F.filter(due, lambda x: x.isNotNull()))["place"]
 
-    zero = F.struct(F.transform("quotas", lambda q: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("order"))
-
-    def step(acc, slot):  # the array of one binds the chosen source, so that it is worked out once
-        chosen = F.array(next_source(acc["done"], slot))
-        return F.transform(chosen, lambda c: F.struct(F.transform(acc["done"], lambda d, i: d + (i == c).cast("long")).alias("done"), F.concat(acc["order"], F.array(c)).alias("order")))[0]
-
-    order = state.select(F.posexplode(F.aggregate(F.sequence(F.lit(0), F.col("slots") - 1), zero, step)["order"]).alias("slot", "place"), "slots")
-    blocks = order.withColumn("block", F.row_number().over(Window.partitionBy("place").orderBy("slot")) - 1)
-    return blocks.join(quotas.drop("slots"), "place").select("source", "slots", "quota", "block", "slot")
-
-
-def schedule(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS, slots: int = CYCLE_SLOTS) -> DataFrame:
+def schedule(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(doc_id, source, n_chars, block, slot) of every document of ``docs`` (doc_id, text, source).
 
-    Documents in the order of ``slot`` are the mixture. The slot's fraction keeps the documents of
-    a block in their order. Every row is placed once, also those that repeat. When a source has
-    no documents left its slots stay empty, and the others go on in their proportions. A null source is a source
+    Documents in the order of ``slot`` are the mixture; ``slot`` is the time of a document's middle, in blocks of
+    all sources together. Every row is placed once, also those that repeat. When a source has
+    no documents left, the others go on in their proportions. A null source is a source
     of its own, and so are sources that ``weights`` doesn't name, at the least share. A null text has no characters.
     """
     size = F.length(F.coalesce("text", F.lit(""))).cast("long")
@@ -75,19 +51,16 @@ def schedule(docs: DataFrame, weights: DataFrame | None = None, block_chars: int
     rows = write_and_read(rows, "mix-sizes")
     weights = tempered_weights(rows) if weights is None else weights
     weights = rows.select("source").distinct().alias("n").join(weights.alias("w"), F.expr("n.source <=> w.source"), "left")
-    cycle = write_and_read(cycle_schedule(weights.groupBy("n.source").agg(F.max("w.weight").alias("weight")), slots), "mix-cycle")
+    share = shares(weights.groupBy("n.source").agg(F.max("w.weight").alias("weight")))
 
     # Where each document begins in its source's stream: the parts before its own, then its place within the part.
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("source", "part").agg(F.sum(F.col("n_chars") + 1).alias("chars"))
     parts = parts.withColumn("part_start", F.coalesce(F.sum("chars").over(earlier), F.lit(0)))
-    parts = parts.alias("p").join(cycle.select("source", "slots", "quota").distinct().alias("c"), F.expr("p.source <=> c.source"))
+    parts = parts.alias("p").join(share.alias("s"), F.expr("p.source <=> s.source")).select("p.*", "share")
     within = Window.partitionBy("source", "part").orderBy("doc_id", "n_chars").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("own_start", F.coalesce(F.sum(F.col("n_chars") + 1).over(within), F.lit(0))).alias("d")
     placed = placed.join(parts, F.expr("d.source <=> p.source and d.part = p.part"))
     start = F.col("part_start") + F.col("own_start")
-    placed = placed.select("doc_id", "d.source", "n_chars", "slots", "quota", F.floor(start / block_chars).alias("block"), (start % block_chars / block_chars).alias("into"))
-
-    placed = placed.alias("d").join(cycle.alias("c"), F.expr("d.source <=> c.source and d.block % d.quota = c.block"))
-    slot = F.floor(F.col("d.block") / F.col("d.quota")) * F.col("d.slots") + F.col("slot") + F.col("into")
-    return placed.select("doc_id", "d.source", "n_chars", "d.block", slot.alias("slot"))
+    slot = (start + (F.col("n_chars") + 1) / 2) / (block_chars * F.col("share"))
+    return placed.select("doc_id", "d.source", "n_chars", F.floor(start / block_chars).alias("block"), slot.alias("slot"))

@@ -80,12 +80,24 @@ def test_edited_texts_and_equal_fingerprints(spark):
 
 
 def test_mixture_stays_within_a_block_of_the_weights(spark):
+    # 20 sources, one with a third of the volume, over 4,000 blocks of ten documents.
+    weights = {f"s{i:02}": 9.5 if i == 0 else 1.0 + i / 190 for i in range(20)}
+    total = sum(weights.values())
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit("x" * 9).alias("text"), F.when(F.col("id") % 3 == 0, "s00").otherwise(F.format_string("s%02d", F.col("id") % 19 + 1)).alias("source"))
+    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    placed = pfair_mix.schedule(docs, table, block_chars=100).orderBy("slot", "source").select("source").toPandas()["source"].to_numpy()
+    assert len(placed) == 50_000
+    whole = min(np.flatnonzero(placed == s)[-1] for s in weights)  # up to where the first source runs out
+    assert whole > 30_000
+    blocks = np.arange(1, whole + 1) / 10
+    for source, weight in weights.items():
+        assert np.abs(np.cumsum(placed[:whole] == source) / 10 - blocks * weight / total).max() < 1
+
+
+def test_mixture_places_every_row(spark):
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 0.7), (None, None)], "source string, weight double")
-    cycle = pfair_mix.cycle_schedule(weights, 100).orderBy("slot").collect()
-    assert [r.slot for r in cycle] == list(range(100))
-    for source, quota in {(r.source, r.quota) for r in cycle}:
-        done = np.cumsum([r.source == source for r in cycle])
-        assert np.abs(done - np.arange(1, 101) * quota / 100).max() < 1
+    found = {r.source: r.share for r in pfair_mix.shares(weights).collect()}
+    assert abs(sum(found.values()) - 1) < 1e-12 and abs(found["a"] / found["b"] - 2.5) < 1e-12 and found[None] == 0.001
     docs = spark.createDataFrame([(i, "x" * (i % 50) if i % 9 else None, ["a", "b", None][i % 3]) for i in range(200)] + [(5, "x" * 5, None)], "doc_id bigint, text string, source string")
     assert pfair_mix.schedule(docs, weights, block_chars=100).count() == 201
 
