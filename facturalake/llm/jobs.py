@@ -40,7 +40,7 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of each document and of its edited text, and how alike they and the next document's are.
 
-    n_near counts the other documents within three bits, for documents whose id is divisible by 100.
+    n_near counts the other documents within the search radius, for documents whose id is divisible by 100.
     """
     texts = simhash.with_edited(read_table(spark, tables, "documents").select("doc_id", "text"))
     keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "version"]

@@ -6,6 +6,7 @@ fingerprint. Texts that share most of their word pairs differ in few bits. All o
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,18 @@ from facturalake.session import write_and_read
 
 WORDS_OF_BITS = 2  # of 64 bits each
 BITS = 64 * WORDS_OF_BITS
-RADIUS = 3
-BLOCKS = 6
+# Texts whose term counts have this cosine are found, such as copies with one word pair in twenty replaced.
+COSINE = 0.95
+BLOCKS = 7
+
+
+def radius_of(cosine: float) -> int:
+    """The bits within which 97 of 100 pairs of texts with this cosine lie: the mean distance and two standard deviations."""
+    share = math.acos(cosine) / math.pi
+    return math.ceil(BITS * share + 2 * math.sqrt(BITS * share * (1 - share)))
+
+
+RADIUS = radius_of(COSINE)
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,35 +77,41 @@ def as_text(fingerprint: Column) -> Column:
 def within_radius(queries: DataFrame, stored: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """(query, match): every fingerprint of ``stored`` within ``radius`` bits of each of ``queries``.
 
-    Both have distinct fingerprints in the column ``fingerprint``. The bits are cut into ``blocks``
-    blocks, more than ``radius``. Two fingerprints within the radius agree in blocks - radius of
-    them, so there is one table for each such choice, keyed by the chosen blocks. A pair is returned by the first table that finds it.
+    Both have distinct fingerprints in the column ``fingerprint``. The bits are cut into ``blocks`` blocks. Two
+    fingerprints within the radius differ by no more than their part of it in at least one block, so stored ones are
+    keyed by each block, and queries by all that is so near to theirs. A pair is returned by the first block that finds it.
     """
-    size = -(-BITS // blocks)
+    edges = [i * BITS // blocks for i in range(blocks + 1)]
+    # If the first blocks all differ by more than the whole part and the others by at least that, the sum is above the radius.
+    part, rest = divmod(radius, blocks)
+    reach = [part - (i > rest) for i in range(blocks)]
 
     def block(fingerprint: Column, i: int) -> Column:
-        parts = []
+        out = F.lit(0).cast("long")
         for w in range(WORDS_OF_BITS):
-            start, stop = max(i * size, 64 * w) - 64 * w, min((i + 1) * size, BITS, 64 * (w + 1)) - 64 * w
+            start, stop = max(edges[i], 64 * w), min(edges[i + 1], 64 * (w + 1))
             if start < stop:
-                parts.append(F.shiftrightunsigned(fingerprint[w], start).bitwiseAND(F.lit((1 << (stop - start)) - 1)))
-        return F.struct(*parts)
-
-    tables = list(combinations(range(blocks), blocks - radius))
-
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        keys = F.array(*[F.xxhash64(F.lit(n), *[block(F.col("fingerprint"), i) for i in chosen]) for n, chosen in enumerate(tables)])
-        return rows.select(F.col("fingerprint").alias(name), F.posexplode(keys).alias(f"{name}_table", "key"))
-
-    pairs = keyed(queries, "query").join(keyed(stored, "match"), "key").where(F.col("query_table") == F.col("match_table"))
-    same = [block(F.col("query"), i) == block(F.col("match"), i) for i in range(blocks)]
-    first = F.lit(len(tables))
-    for n, chosen in reversed(list(enumerate(tables))):
-        agree = same[chosen[0]]
-        for i in chosen[1:]:
-            agree = agree & same[i]
-        first = F.when(agree, n).otherwise(first)
-    return pairs.where((distance(F.col("query"), F.col("match")) <= radius) & (F.col("query_table") == first)).select("query", "match")
+                bits = F.shiftrightunsigned(fingerprint[w], start - 64 * w).bitwiseAND(F.lit((1 << (stop - start)) - 1))
+                out = out.bitwiseOR(F.shiftleft(bits, start - edges[i]))
+        return out
+
+    def changes(i: int) -> Column:
+        places = range(edges[i + 1] - edges[i])
+        found = [sum(1 << p for p in chosen) for n in range(reach[i] + 1) for chosen in combinations(places, n)]
+        return F.split(F.lit(",".join(map(str, found))), ",").cast("array<bigint>")
+
+    def nearby(i: int) -> Column:
+        return F.transform(changes(i), lambda change: F.struct(F.lit(i).alias("block"), block(F.col("fingerprint"), i).bitwiseXOR(change).alias("bits")))
+
+    used = [i for i in range(blocks) if reach[i] >= 0]
+    asked = queries.select(F.col("fingerprint").alias("query"), F.explode(F.concat(*[nearby(i) for i in used])).alias("q")).select("query", "q.*")
+    keyed = F.array(*[F.struct(F.lit(i).alias("block"), block(F.col("fingerprint"), i).alias("bits")) for i in used])
+    known = stored.select(F.col("fingerprint").alias("match"), F.explode(keyed).alias("s")).select("match", "s.*")
+    first = F.lit(None).cast("int")
+    for i in reversed(used):
+        first = F.when(F.bit_count(block(F.col("query"), i).bitwiseXOR(block(F.col("match"), i))) <= reach[i], i).otherwise(first)
+    found = (F.col("q.block") == F.col("s.block")) & (F.col("q.bits") == F.col("s.bits")) & (distance(F.col("query"), F.col("match")) <= radius) & (first == F.col("q.block"))
+    return asked.alias("q").join(known.alias("s"), found).select("query", "match")
 
 
 def next_ids(docs: DataFrame) -> DataFrame:

@@ -71,6 +71,23 @@ def test_fingerprint_search_finds_all_within_the_radius(spark):
     assert found == {(tuple(a), tuple(b)) for a in rows for b in rows if apart(a, b) <= simhash.RADIUS}
 
 
+def test_fingerprint_search_finds_edited_copies(spark):
+    rng = np.random.default_rng(4)
+    docs = []
+    for _ in range(100):
+        words = list(rng.choice(WORDS, 240))
+        docs.append(" ".join(words))
+        for k in rng.choice(240, 6, replace=False):  # each replaces two word pairs: one in twenty
+            words[k] = "new"
+        docs.append(" ".join(words))
+    prints = simhash.fingerprints(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"), ["doc_id"]).toPandas()
+    own = {i: tuple(f) for i, f in zip(prints["doc_id"], prints["fingerprint"], strict=True)}
+    table = spark.createDataFrame([(list(f),) for f in {tuple(map(int, f)) for f in own.values()}], "fingerprint array<bigint>")
+    found = {(tuple(r["query"]), tuple(r["match"])) for r in simhash.within_radius(table, table).collect()}
+    assert sum((own[i], own[i + 1]) in found for i in range(0, 200, 2)) >= 95
+    assert sum(a != b for a, b in found) <= 200
+
+
 def test_edited_texts_and_equal_fingerprints(spark):
     docs = ["one two three", "fünf", None, "", "one two three"]
     rows = simhash.with_edited(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")).orderBy("doc_id")
