@@ -73,7 +73,13 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     letters, doc = letters[keep], doc[keep]
     keys = (letters[:-2] << 42) | (letters[1:-1] << 21) | letters[2:]
     same = (doc[:-2] == doc[2:]) & (keys > 0)
-    keys, edges = keys[same], np.searchsorted(doc[:-2][same], np.arange(len(texts) + 1))
+    keys, owners = keys[same], doc[:-2][same]
+    # A text's only letter, between gaps, is a run too.
+    real = letters > 0
+    alone = real & (np.bincount(doc[real], minlength=len(texts)) == 1)[doc]
+    at = np.searchsorted(owners, doc[alone])
+    keys, owners = np.insert(keys, at, letters[alone] << 21), np.insert(owners, at, doc[alone])
+    edges = np.searchsorted(owners, np.arange(len(texts) + 1))
     found = [np.unique(keys[a:b], return_counts=True) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
     every = np.unique(np.concatenate([k for k, _ in found]))

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from facturalake.llm import language_profiles, piece_rounds, secret_scan, surrogates, warc_derivatives
 
 LONG = "the thing " * 3000
@@ -49,6 +50,17 @@ def test_language_profiles_predict_held_out_texts(spark):
     assert texts(spark, ["a text"]).select(language_profiles.identify(F.col("text"), nothing).alias("p")).first().p.lang == "und"
 
 
+def test_short_texts_have_a_language_and_stay_in_the_corpus(spark):
+    samples = {"en": "this is a house and all rights are reserved", "fr": "la maison est à côté avec un jardin"}
+    rows = [(i, text, lang) for i in range(20) for lang, text in samples.items()]
+    short = ["x", "A.", "12 à 34", "This.", "Zyx.", "12.", "Это русский текст о погоде и природе. " * 20]
+    docs = spark.createDataFrame([*rows, *[(100 + i, t, None) for i, t in enumerate(short)]], "doc_id bigint, text string, lang string")
+    found = texts(spark, short).select("doc_id", language_profiles.identify(F.col("text"), language_profiles.learn_profiles(docs)).alias("p")).orderBy("doc_id").collect()
+    assert [r.p.lang == "und" for r in found] == [False] * 5 + [True, False] and found[2].p.lang == "fr"
+    kept = {r.text for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*samples.values(), *short[:5]}
+
+
 def test_pieces_equal_the_library(spark):
     import sentencepiece
 
