@@ -1,14 +1,16 @@
 """Secret scan: known shapes, and strings that compression finds out of place.
 
 Assignments, access keys and long hexadecimal strings are found by pattern. Any other long
-string that follows a sensitive word is measured: how many bytes does it add to its
+string near a sensitive word is measured: how many bytes does it add to its
 surroundings when zstandard compresses both with a dictionary of common identifiers?
 Words and identifiers add little. A random string adds nearly its own length and is reported.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from functools import lru_cache
 
 import pyarrow as pa
@@ -25,14 +27,18 @@ SHAPES = {
 }
 KINDS = [*SHAPES, "novel"]
 
-# Words after which a long string is measured, and the strings within 60 characters of them.
+# Words near which a long string is measured, and the strings within 60 characters of them on either side.
 SENSITIVE = re.compile(r"(?ai:pass(?:word|wd|phrase)|secret|token|credential|api[ _-]?key|private[ _-]?key|access[ _-]?key|bearer|authorization)")
 LEAST_LENGTH = 16
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{16,}")
 REACH = 60
+# What lies between the lines of one string that is written over several.
+LINE_BREAK = re.compile(r"""[\x20\t"'\\,+]*\r?\n[\x20\t"'+]*""")
 CONTEXT = 300
-# Bytes that a string must add for each of its characters.
+# Bytes that a string must add for each of its characters. Long random strings add little more than
+# the information of their characters, which is less in a small alphabet.
 LEAST_NOVELTY = 0.76
+ALPHABETS = [(10, re.compile(r"[0-9]+")), (16, re.compile(r"[0-9A-F]+|[0-9a-f]+")), (36, re.compile(r"[0-9A-Z]+|[0-9a-z]+"))]
 
 # Identifiers and words usual around credentials in code and configuration.
 IDENTIFIERS = """
@@ -56,12 +62,24 @@ def compressor(identifiers: str):
     return zstandard.ZstdCompressor(level=12, dict_data=primed, write_content_size=False)
 
 
-def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) -> float:
-    """Bytes that text[start:end] adds to its compressed surroundings, for each of its characters."""
-    size = compressor(identifiers).compress
-    before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS, lines: tuple[int, int] | None = None) -> float:
+    """Bytes that text[start:end] adds to its compressed surroundings without other copies of it, for each of its characters.
+
+    The surroundings lie outside of ``lines``, the start and end of all lines over which the string is written.
+    """
+    first, last = lines or (start, end)
+    size, own = compressor(identifiers).compress, text[start:end]
+    reach = CONTEXT + len(own)  # a copy across the edge of the surroundings is seen whole
+    before = text[max(0, first - reach) : first].replace(own, "")[-CONTEXT:]
+    after = text[last : last + reach].replace(own, "")[:CONTEXT]
     around = (after + "\n" + before).encode("utf-8", "replace")
-    return (len(size(around + text[start:end].encode())) - len(size(around))) / (end - start)
+    return (len(size(around + own.encode())) - len(size(around))) / len(own)
+
+
+def needed_novelty(candidate: str, least: float = LEAST_NOVELTY) -> float:
+    """The novelty from which a string counts as random, by its alphabet and length."""
+    letters = next((n for n, alphabet in ALPHABETS if alphabet.fullmatch(candidate)), 64)
+    return min(least, 0.95 * math.log2(letters) / 8 + 12 / len(candidate))
 
 
 def shape_spans(text: str) -> list[tuple[int, int, int]]:
@@ -73,13 +91,37 @@ def shape_spans(text: str) -> list[tuple[int, int, int]]:
 
 def novel_spans(text: str, known: list[tuple[int, int, int]], identifiers: str = IDENTIFIERS, least: float = LEAST_NOVELTY) -> list[tuple[int, int, int]]:
     """Spans of incompressible strings near sensitive words that overlap no known span."""
-    found = {}
-    for word in SENSITIVE.finditer(text):
-        for near in CANDIDATE.finditer(text, word.end(), word.end() + REACH + LEAST_LENGTH):
-            a, b = CANDIDATE.match(text, near.start()).span()
-            if a not in found and not any(s < b and a < e for s, _, e in known):
-                found[a] = (a, KINDS.index("novel"), b) if novelty(text, a, b, identifiers) >= least else None
-    return [span for span in found.values() if span]
+    words = [word.span() for word in SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    near = set()
+    for _, end in words:
+        near.update(CANDIDATE.match(text, m.start()).span() for m in CANDIDATE.finditer(text, end, end + REACH + LEAST_LENGTH))
+    every = [m.span() for m in CANDIDATE.finditer(text)]
+    starts = [start for start, _ in words]
+    for a, b in every:  # before a word, or up to one within the string
+        i = bisect_left(starts, min(b, a + LEAST_LENGTH))
+        if i < len(starts) and starts[i] - b <= REACH:
+            near.add((a, min(b, starts[i])))
+    # Adjoining lines belong to the same string: if one of them is near, all are.
+    groups: list[list[tuple[int, int]]] = []
+    for span in every:
+        if groups and LINE_BREAK.fullmatch(text, groups[-1][-1][1], span[0]):
+            groups[-1].append(span)
+        else:
+            groups.append([span])
+    lines, starts = {}, sorted(a for a, _ in near)
+    for group in groups:
+        hit = [bisect_left(starts, a) < bisect_left(starts, b) for a, b in group]
+        if len(group) > 1 and any(hit):
+            near.update(span for span, own in zip(group, hit, strict=True) if not own)
+            lines |= dict.fromkeys((b for _, b in group), (group[0][0], group[-1][1]))
+    found: list[tuple[int, int, int]] = []
+    for a, b in sorted(near):
+        taken = any(s < b and a < e for s, _, e in known) or (found and a < found[-1][2])
+        if not taken and novelty(text, a, b, identifiers, lines.get(b)) >= needed_novelty(text[a:b], least):
+            found.append((a, KINDS.index("novel"), b))
+    return found
 
 
 def find_secrets(text: Column, identifiers: str = IDENTIFIERS, least_novelty: float = LEAST_NOVELTY) -> Column:

@@ -1,7 +1,9 @@
 """Operators on single texts: secrets, personal data, languages, pieces and page records."""
 
 import os
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,12 +20,24 @@ def texts(spark, rows):
 
 # The credentials and persons below are made up for the tests.
 def test_secret_shapes_and_novel_strings(spark):
-    random = "Zk8qPf2LwX9vTb4NrY7cHd3MgJ6s"
+    secret = "Zk8qPf2LwX9vTb4NrY7cHd3MgJ6s"
     rows = ['api_key = "abcdefghijkl"', "token: password: longvalue12345", "AKIA" + "Q7" * 8, "0123456789abcdef0 ü AKIA12", None, "",
-            f"the credential for the build is {random} and it expires", "the credential is environment_configuration_settings"]
+            f"the credential for the build is {secret} and it expires", "the credential is environment_configuration_settings"]
     found = texts(spark, rows).select("doc_id", secret_scan.span_text(secret_scan.find_secrets(F.col("text"))).alias("s")).orderBy("doc_id").collect()
-    at = rows[6].index(random)
-    assert [r.s for r in found] == ["assign:0:23", "", "access:0:20", "hex:0:17", "", "", f"novel:{at}:{at + len(random)}", ""]
+    at = rows[6].index(secret)
+    assert [r.s for r in found] == ["assign:0:23", "", "access:0:20", "hex:0:17", "", "", f"novel:{at}:{at + len(secret)}", ""]
+
+
+# The keys are random characters made up for the test.
+def test_novel_strings_in_copies_lines_and_small_alphabets():
+    rng = random.Random(5)
+    drawn = lambda n, letters=string.ascii_letters + string.digits: "".join(rng.choices(letters, k=n))
+    key, upper, lines = drawn(32), drawn(512, "0123456789ABCDEF"), [drawn(64) for _ in range(12)]
+    cases = [(f"the credential is {key} and once more, the credential is {key} for all", [key, key]), (f"{key} is the password", [key]),
+             (f"the credential is {upper} until May", [upper]), ("-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END", lines),
+             ("the environment_configuration_settings hold the password and get_user_authentication_handler asks for it", [])]
+    for text, wanted in cases:
+        assert [text[a:b] for a, _, b in secret_scan.novel_spans(text, [])] == wanted
 
 
 def test_surrogates_keep_form_and_tell_entities_apart(spark):
