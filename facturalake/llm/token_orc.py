@@ -8,6 +8,7 @@ group and a Bloom filter on it, so a reader of some documents skips most stripes
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from functools import lru_cache
 
@@ -22,14 +23,20 @@ END_ID = 1
 STRIPE_BYTES = 16 << 20
 _WORDS_AT_ONCE = 256
 # A run of letters, or whatever else comes before the next space. Letters end a token's text
-# unless a combining mark follows; capital sigma has a lower case that depends on its place.
+# unless a combining mark follows or composition joins them; capital sigma has a lower case that depends on its place.
 _WORDS = re.compile(r"[^\W\d_]+|[^ \n]+")
-_MARKS = re.compile("[\u0300-\u036f\u03a3]")
+SIGMA = "\u03a3"
+
+
+@lru_cache(maxsize=1)
+def marks() -> re.Pattern:
+    """A pattern of all combining marks and the capital sigma."""
+    return re.compile("[" + SIGMA + "".join(re.escape(c) for c in map(chr, range(0x300, 0x110000)) if unicodedata.category(c)[0] == "M") + "]")
 
 
 def words_of(text: str) -> list[str]:
     """Parts of a text that a lower-casing tokenizer encodes independently of each other."""
-    if not text.isascii() and _MARKS.search(text):
+    if not text.isascii() and (marks().search(text) or not unicodedata.is_normalized("NFC", text)):
         return text.replace("\n", " ").split(" ")
     return _WORDS.findall(text.lower())
 

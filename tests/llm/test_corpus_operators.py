@@ -124,7 +124,8 @@ def test_token_files_read_back(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    docs = ["The house, isn't it?", None, "", "É J̌ ΑΣ 中文 12.5", "a<|endoftext|>b", "word " * 5000]
+    docs = ["The house, isn't it?", None, "", "É J̌ ΑΣ 中文 12.5", "a<|endoftext|>b", "word " * 5000,
+            "か\u3099き\u3099 は\u309aん", "ا\u0653 و\u0654 ا\u0655ب", "न\u093c र\u093cक", "\u1112\u1161\u11ab", "after"]
     token_orc.write_token_files(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"), str(tmp_path / "ids"), path)
     found = token_orc.token_index(token_orc.read_token_files(spark, str(tmp_path / "ids"))).orderBy("doc_id").collect()
     start = 0
