@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 from facturalake.llm.text_batches import slices
 
 _TITLES = "Mrs?|Ms|Miss|Dr|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Don|Doña"
+# A capitalised word of a name, after particles such as "van der" and initials.
+_CAPITAL = "[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]"
+_NAME_WORD = rf"(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)*"
+_PARTICLES = "van|von|der|den|de|del|la|las|los|du|di|da|le|zu"
+_NAME_PART = rf"(?:(?:{_PARTICLES})\x20)*(?:{_CAPITAL}\.\x20?)*{_NAME_WORD}"
 # Kinds of entities, in the order in which they claim a place.
 ENTITIES = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@(?:[^\W_](?:[\w-]*[^\W_])?\.)+[^\W\d_]{2,})"
@@ -27,9 +33,25 @@ ENTITIES = re.compile(
     r"|(?P<card>(?<![\w.-])\d{4}([\x20-]?)\d{4}\5\d{4}\5\d{4}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}(?:[\x20.-]?\(?\d{1,4}\)?){2,5}\d|\(\d{3}\)\x20?\d{3}[\x20.-]\d{4}|\d{3}([\x20.-])\d{3}\8\d{4})(?![\w-]))"
-    rf"|(?P<name>(?<!\w)(?:{_TITLES})\b\.?\x20[^\W\d_a-z][^\W\d_]+(?:\x20[^\W\d_a-z][^\W\d_]+)?)".replace("[^\\W\\d_a-z]", "[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]"))
+    rf"|(?P<name>(?<!\w)(?:(?:{_TITLES})\b\.?\x20)+{_NAME_PART}(?:\x20{_NAME_PART})*)")
 _WORTH_A_LOOK = re.compile(rf"[@\d]|\b(?:{_TITLES})\b")
-_TITLE = re.compile(rf"(?:{_TITLES})\.?\x20")
+_TITLE = re.compile(rf"(?:(?:{_TITLES})\b\.?\x20)*")
+# Names without a title begin with a usual first name.
+_FULL_NAME = re.compile(rf"(?<!\w){_NAME_WORD}(?:\x20{_NAME_PART})+")
+_WORD = re.compile(_NAME_WORD)
+FIRST_NAMES = frozenset("""
+Adam Alan Albert Alejandro Alexander Alexandra Alfred Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antoine Antonio
+Arthur Barbara Benjamin Bernard Bernd Brian Camille Carl Carlos Carmen Carol Caroline Catherine Céline Charles Charlotte Chloé Christian
+Christina Christine Christopher Claire Claudia Claus Cristina Daniel Daniela David Deborah Dennis Diana Diego Dieter Donald Dorothy Edward
+Elena Elisabeth Elizabeth Emily Emma Eric Erik Eva Fernando Florian François Françoise Frank Franz Frédéric Gabriel George Georges Gérard
+Hans Heinrich Heinz Helen Helga Henri Henry Hélène Ingrid Isabel Isabelle Jacques James Jan Jane Janet Jason Javier Jean Jennifer Jessica
+Joachim Johann Johannes John Jonathan Jorge José Joseph Joshua Juan Judith Julia Julie Julien Jürgen Karen Karin Karl Katharina Katherine
+Kenneth Kevin Klaus Laura Laurent Léa Linda Lisa Louis Louise Lucas Lucía Luis Luisa Lukas Manuel Manuela Marco Margaret María Maria Marie
+Mario Markus Marta Martin Martina Mary Matthew Matthias Maximilian Melissa Michael Michel Michelle Miguel Monika Nancy Nathalie Nicolas
+Nicole Oliver Olivia Pablo Patricia Patrick Paul Paula Pedro Peter Petra Philip Philippe Pierre Rachel Rafael Raquel Rebecca Renate Richard
+Robert Roberto Ronald Ruth Samuel Sandra Sara Sarah Sebastian Sergio Simon Sofía Sophia Sophie Stefan Stefanie Stephan Stephen Steven
+Susan Susanne Sylvie Teresa Thomas Timothy Ursula Uwe Véronique Victoria Walter Werner William Wolfgang Xavier Yves
+""".split())
 
 _DIGITS, _LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _SPOKEN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
@@ -98,27 +120,50 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     if kind == "phone" and entity[0] == "+":  # the country code stays where it stands apart
         code = re.match(r"\+\d{1,3}(?=[ .(-])|\+", entity)[0]
         return code + permute_text(entity[len(code) :], [_DIGITS], key, kind)
-    if kind == "name":  # the title and the last letter of the first name stay: they tell the gender
+    if kind == "name":  # the title, particles and each word's last letter stay: a first name's tells the gender
         title = _TITLE.match(entity)[0]
-        first, gap, family = entity[len(title) :].partition(" ")
-        return title + permute_text(first[:-1], _SPOKEN, key, kind) + first[-1] + gap + permute_text(family, _SPOKEN, key, kind)
+        return title + re.sub(rf"{_NAME_WORD}|{_CAPITAL}(?=\.)", lambda m: permute_text(m[0][:-1], _SPOKEN, key, kind) + m[0][-1] if len(m[0]) > 1 else permute_text(m[0], _SPOKEN, key, kind), entity[len(title) :])
     return permute_text(entity, [_DIGITS], key, kind)
 
 
+def named_people(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """(start, end, "name") of names without a title, and of every other mention of a person named in the text."""
+    found = []
+    for m in _FULL_NAME.finditer(text):
+        words = list(_WORD.finditer(text, *m.span()))
+        start = next((w.start() for w in words[:-1] if w[0].partition("-")[0] in FIRST_NAMES), None)
+        if start is not None:
+            found.append((start, m.end(), "name"))
+    found = free(found, taken)
+    people = {w for a, b, kind in taken + found if kind == "name" for w in _WORD.findall(text, _TITLE.match(text, a).end(), b)}
+    if people:
+        mentions = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(people, key=len, reverse=True)))})(?!\w)")
+        found += free([(*m.span(), "name") for m in mentions.finditer(text)], taken + found)
+    return found
+
+
+def free(spans: list[tuple[int, int, str]], taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The spans that overlap none of those taken."""
+    taken = sorted(taken)
+    starts = [a for a, _, _ in taken]
+    return [s for s in spans if not (i := bisect_left(starts, s[1])) or taken[i - 1][1] <= s[0]]
+
+
 def replace_entities(text: str, key: bytes, known: dict) -> tuple[str, list[tuple[str, int, int, str]]]:
     """The text with surrogates, and (kind, start, end, surrogate) of each entity in the original."""
-    found: list[tuple[str, int, int, str]] = []
-
-    def replace(m: re.Match) -> str:
-        kind, entity = m.lastgroup, m[0]
+    spans = [(*m.span(), m.lastgroup) for m in ENTITIES.finditer(text)] if _WORTH_A_LOOK.search(text) else []
+    spans = sorted(spans + named_people(text, spans))
+    found, parts, end = [], [], 0
+    for a, b, kind in spans:
+        entity = text[a:b]
         if (kind, entity) not in known:
             if len(known) > 100_000:
                 known.clear()
             known[kind, entity] = surrogate(kind, entity, key)
-        found.append((kind, *m.span(), known[kind, entity]))
-        return found[-1][3]
-
-    return (ENTITIES.sub(replace, text), found) if _WORTH_A_LOOK.search(text) else (text, found)
+        found.append((kind, a, b, known[kind, entity]))
+        parts += [text[end:a], found[-1][3]]
+        end = b
+    return "".join([*parts, text[end:]]), found
 
 
 def pseudonymise(text: Column, key: bytes) -> Column:

@@ -52,6 +52,15 @@ def test_surrogates_keep_form_and_tell_entities_apart(spark):
     assert len(numbers) == 5000
 
 
+def test_surrogates_of_names():
+    replaced = lambda text: surrogates.replace_entities(text, b"key", {})[0]
+    out = replaced("Mr. John Paul Smith met Frau Dr. Anna van der Berg. Smith said that John left; Berg's car stayed.")
+    m = re.fullmatch(r"Mr\. (\w+) (\w+) (\w+) met Frau Dr\. (\w+) van der (\w+)\. (\w+) said that (\w+) left; (\w+)'s car stayed\.", out)
+    assert m and (m[6], m[7], m[8]) == (m[3], m[1], m[5]) and not {"John", "Paul", "Smith", "Anna", "Berg"} & set(m.groups())
+    out = replaced("Yesterday John Smith and Mr. J. Smith called 555-123-4567. The New York Times wrote.")
+    assert "Smith" not in out and "John" not in out and out.endswith("The New York Times wrote.") and out.startswith("Yesterday ")
+
+
 def test_language_profiles_predict_held_out_texts(spark):
     samples = {"en": "the house and the garden were quiet that evening", "de": "das Haus und der Garten waren an diesem Abend ruhig",
                "fr": "la maison et le jardin étaient calmes ce soir là"}
