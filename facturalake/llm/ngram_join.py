@@ -57,18 +57,18 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, order: int, similarity: int
 
 
 def per_text(docs: DataFrame, make, schema: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """Rows that ``make(doc_ids, sets)`` gives for slices of the documents, or of those whose cell is wanted."""
+    """Rows that ``make(rows, sets)`` gives for slices of the documents, or of those whose text's cell is wanted."""
 
     def rows(batches):
         for batch in batches:
             if wanted is not None:
-                batch = batch.filter(pa.array(wanted[np.asarray(batch.column("doc_id")) % CELLS] > 0))
-            ids, start = batch.column("doc_id").to_pylist(), 0
+                batch = batch.filter(pa.array(wanted[np.asarray(batch.column("text_id")) % CELLS] > 0))
+            start = 0
             for texts in slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays(make(ids[start : start + len(texts)], shingle_sets(texts)), names=[f.split()[0] for f in schema.split(", ")])
+                yield pa.RecordBatch.from_arrays(make(batch.slice(start, len(texts)), shingle_sets(texts)), names=[f.split()[0] for f in schema.split(", ")])
                 start += len(texts)
 
-    return docs.select("doc_id", "text").mapInArrow(rows, schema)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(rows, schema)
 
 
 def flat(arrays: list[np.ndarray]) -> pa.Array:
@@ -114,17 +114,17 @@ def fold(bits: np.ndarray, size: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """doc_id, set_id, n_shingles, the mean frequency level, and parity bits of each document's set, few and in full."""
+    """doc_id, text_id, set_id, n_shingles, the mean frequency level, and parity bits of each document's set, few and in full."""
 
-    def described(ids, sets):
+    def described(rows, sets):
         full = [parities(s) for s in sets]
         sketches = np.concatenate([np.zeros(0, np.uint8), *[fold(f, SKETCH_WORDS * 8) for f in full]]).view(np.int64)
         offsets = pa.array((np.arange(len(sets) + 1) * SKETCH_WORDS).astype(np.int32))
-        return [pa.array(ids, pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+        return [rows.column("doc_id").cast(pa.int64()), rows.column("text_id"), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([float(levels[cells(s)].mean()) if len(s) else 0.0 for s in sets], pa.float64()),
                 pa.ListArray.from_arrays(offsets, pa.array(sketches)), pa.array([f.tobytes() for f in full], pa.binary())]
 
-    return per_text(docs, described, "doc_id bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>, parities binary")
+    return per_text(docs, described, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>, parities binary")
 
 
 def shared_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> DataFrame:
@@ -176,7 +176,7 @@ def compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels: np.ndarr
     pairs = pairs.distinct().join(full[0], "a").join(full[1], "b").where(near("a_parities", "b_parities", F.col("a_size") + F.col("b_size")))
     pairs = write_and_read(pairs.select("a", "b"), "candidate-pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct().join(sets, F.col("a") == F.col("set_id"))
-    wanted = cell_table(needed, "doc_id", F.lit(1))
+    wanted = cell_table(needed, "text_id", F.lit(1))
 
     def listed(_, found):
         offsets = pa.array(bounds(np.array([len(f) for f in found], np.int64)).astype(np.int32))
@@ -203,12 +203,13 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     Documents link when their sets of distinct five-word shingles have a Jaccard similarity of
     ``similarity`` per cent or more. component_id is the smallest doc_id reachable by links. Null texts and texts without words have no
-    shingles and link with nothing. Rows that repeat a doc_id are compared like others.
+    shingles and link with nothing. Rows that repeat a doc_id or have none are compared like others;
+    component_id is null only where no document of the component has a doc_id.
     """
     docs = docs.select("doc_id", "text")
     levels = shingle_levels(docs)
     described = write_and_read(describe(docs, levels), "described-documents")
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "typical", "sketch", "parities")))
+    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "text_id", "n_shingles", "typical", "sketch", "parities")))
     sets = write_and_read(sets, "document-sets")
     shared = shared_shingles(docs, levels, similarity)
 

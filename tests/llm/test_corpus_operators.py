@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from facturalake.llm import components, epsilon_join, ngram_join, pfair_mix, simhash, token_orc
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -42,6 +43,18 @@ def test_document_links_equal_brute_force(spark):
     assert ngram_join.link_documents(rows.limit(0)).count() == 0
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    one, two, three = (" ".join(WORDS[i : i + 100]) for i in (0, 100, 200))
+    rows = [(None, one), (7, one + " new"), (3, two), (3, three), (None, three + " new"), (None, "alone"), (9, two + " new"), (3, two)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id bigint, text string, source string")
+    found = sorted(((r.doc_id, r.component_id) for r in ngram_join.link_documents(docs).collect()), key=str)
+    assert found == sorted([(None, 7), (7, 7), (3, 3), (3, 3), (None, 3), (None, None), (9, 3), (3, 3)], key=str)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    wanted = sorted([(7, one + " new"), (3, two), (3, three), (None, "alone")], key=str)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == wanted
+    assert sorted(((r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, kept, "").collect()), key=str) == wanted
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 10))
