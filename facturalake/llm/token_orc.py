@@ -25,18 +25,18 @@ _WORDS_AT_ONCE = 256
 # A run of letters, or whatever else comes before the next space. Letters end a token's text
 # unless a combining mark follows or composition joins them; capital sigma has a lower case that depends on its place.
 _WORDS = re.compile(r"[^\W\d_]+|[^ \n]+")
-SIGMA = "\u03a3"
+_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 
 
 @lru_cache(maxsize=1)
-def marks() -> re.Pattern:
-    """A pattern of all combining marks and the capital sigma."""
-    return re.compile("[" + SIGMA + "".join(re.escape(c) for c in map(chr, range(0x300, 0x110000)) if unicodedata.category(c)[0] == "M") + "]")
+def marks() -> frozenset[str]:
+    """All combining marks and the capital sigma."""
+    return frozenset(c for c in map(chr, range(0x300, 0x110000)) if unicodedata.category(c)[0] == "M" or c == "\u03a3")
 
 
 def words_of(text: str) -> list[str]:
     """Parts of a text that a lower-casing tokenizer encodes independently of each other."""
-    if not text.isascii() and (marks().search(text) or not unicodedata.is_normalized("NFC", text)):
+    if not text.isascii() and _BEYOND_LATIN.search(text) and not (marks().isdisjoint(text) and unicodedata.is_normalized("NFC", text)):
         return text.replace("\n", " ").split(" ")
     return _WORDS.findall(text.lower())
 
