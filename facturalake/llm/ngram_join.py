@@ -3,7 +3,7 @@
 Sets that are similar enough share a shingle among the first few of each, in whatever order
 all shingles are put. The first order puts rare shingles first, so that passages found in many
 documents bring few of them together. Its candidates must also share early shingles
-in other orders before their sets are compared.
+in the other orders, and only the sets of pairs that pass all of them are fetched and compared.
 
 Groups of near copies would give a pair for any two members. So each shingle's documents
 are first compared with their most typical one. What that links is one component, and then only
@@ -12,6 +12,9 @@ pairs from different components are left to compare. No link between components
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +32,11 @@ ORDERS = 3
 LEAST_FREQUENT = 32
 # Size of the tables that tasks get: one byte for each hash value, whatever the size of the corpus.
 CELLS = 1 << 21
-SKETCH_WORDS = 32
+# Parts of the table of counts that are added up apart from each other.
+PARTS = 256
+SKETCH_WORDS = 16
+# Bytes of text whose shingles a task works out at once; a longer text is handled alone.
+CHARS_AT_ONCE = 1 << 19
 
 
 def cell_table(rows: DataFrame, key: str, level: Column) -> np.ndarray:
@@ -57,18 +64,18 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, order: int, similarity: int
 
 
 def per_text(docs: DataFrame, make, schema: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """Rows that ``make(rows, sets)`` gives for slices of the documents, or of those whose text's cell is wanted."""
+    """Rows that ``make(rows, sets)`` gives for slices of the documents, or of those whose row_key's cell is wanted."""
 
     def rows(batches):
         for batch in batches:
             if wanted is not None:
-                batch = batch.filter(pa.array(wanted[np.asarray(batch.column("text_id")) % CELLS] > 0))
+                batch = batch.filter(pa.array(wanted[np.asarray(batch.column("row_key")) % CELLS] > 0))
             start = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), CHARS_AT_ONCE):
                 yield pa.RecordBatch.from_arrays(make(batch.slice(start, len(texts)), shingle_sets(texts)), names=[f.split()[0] for f in schema.split(", ")])
                 start += len(texts)
 
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(rows, schema)
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(rows, schema)
 
 
 def flat(arrays: list[np.ndarray]) -> pa.Array:
@@ -78,22 +85,31 @@ def flat(arrays: list[np.ndarray]) -> pa.Array:
 def shingle_levels(docs: DataFrame) -> np.ndarray:
     """How frequent the shingles of each cell are in all documents, in powers of two above a usual cell.
 
-    Each task adds up its own documents first, so the counts that meet grow with the number of tasks, up to
-    one for each cell. The levels only order the shingles, and any order gives the same links.
+    Each task counts its own documents' shingles and hands on its table in compressed parts. The
+    levels only order the shingles, and any order gives the same links.
     """
 
     def counted(batches):
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(CELLS, "<u4")
         for batch in batches:
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), CHARS_AT_ONCE):
                 found, counts = np.unique(cells(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])), return_counts=True)
-                total[found] += counts
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], names=["cell", "n"])
+                total[found] += counts.astype("<u4")
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([zlib.compress(p.tobytes(), 1) for p in np.split(total, PARTS)])], names=["part", "counts"])
 
-    sums = docs.select("text").mapInArrow(counted, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(CELLS, np.int64)
-    totals[np.asarray(sums["cell"])] = np.asarray(sums["n"])
+    def added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS // PARTS, "<i8")
+        for batch in batches:
+            for counts in batch.column("counts").to_pylist():
+                total += np.frombuffer(zlib.decompress(counts), "<u4")
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["part", "counts"])
+
+    sums = docs.select("text").mapInArrow(counted, "part int, counts binary").groupBy("part").applyInArrow(added, "part int, counts binary").toArrow()
+    totals = np.zeros((PARTS, CELLS // PARTS), np.int64)
+    for part, counts in zip(sums["part"].to_pylist(), sums["counts"].to_pylist(), strict=True):
+        totals[part] = np.frombuffer(counts, "<i8")
+    totals = totals.ravel()
     return np.log2(np.maximum((totals - totals.mean()) / LEAST_FREQUENT, 1)).astype(np.uint8)
 
 
@@ -114,17 +130,15 @@ def fold(bits: np.ndarray, size: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """doc_id, text_id, set_id, n_shingles, the mean frequency level, and parity bits of each document's set, few and in full."""
+    """doc_id, row_key, set_id, n_shingles, the mean frequency level, and a few parity bits of each document's set."""
 
     def described(rows, sets):
-        full = [parities(s) for s in sets]
-        sketches = np.concatenate([np.zeros(0, np.uint8), *[fold(f, SKETCH_WORDS * 8) for f in full]]).view(np.int64)
+        sketches = np.concatenate([np.zeros(0, np.uint8), *[fold(parities(s), SKETCH_WORDS * 8) for s in sets]]).view(np.int64)
         offsets = pa.array((np.arange(len(sets) + 1) * SKETCH_WORDS).astype(np.int32))
-        return [rows.column("doc_id").cast(pa.int64()), rows.column("text_id"), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([float(levels[cells(s)].mean()) if len(s) else 0.0 for s in sets], pa.float64()),
-                pa.ListArray.from_arrays(offsets, pa.array(sketches)), pa.array([f.tobytes() for f in full], pa.binary())]
+        return [rows.column("doc_id").cast(pa.int64()), rows.column("row_key"), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([float(levels[cells(s)].mean()) if len(s) else 0.0 for s in sets], pa.float64()), pa.ListArray.from_arrays(offsets, pa.array(sketches))]
 
-    return per_text(docs, described, "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>, parities binary")
+    return per_text(docs, described, "doc_id bigint, row_key bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>")
 
 
 def shared_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> DataFrame:
@@ -146,7 +160,7 @@ def shared_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> Dat
     part = Window.partitionBy("shingle", "part")
     several = F.col("frequent") | (F.min("set_id").over(part) < F.max("set_id").over(part))
     rows = rows.withColumn("several", several).where("several").select("shingle", "set_id").distinct()
-    rows = write_and_read(rows, "shared-shingles")
+    rows = write_and_read(rows, "early-shingles")
     groups = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
     kept = groups.where("n > 1").groupBy("n", "members").agg(F.min("shingle").alias("shingle")).select("shingle")
     return write_and_read(rows.join(kept, "shingle"), "shared-shingles")
@@ -159,43 +173,62 @@ def may_be_similar(similarity: int) -> Column:
     return (100 * F.least(*sizes) >= similarity * F.greatest(*sizes)) & ((100 + similarity) * apart <= (100 - similarity) * (sizes[0] + sizes[1]))
 
 
+def with_sets(pairs: DataFrame, docs: DataFrame, sets: DataFrame, make, schema: str) -> DataFrame:
+    """Pairs (a, b) of set ids with a_<column> and b_<column> that ``make(sets)`` gives for each of their sets.
+
+    Of the documents that have the same set, only one is read again.
+    """
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    wanted = cell_table(needed, "row_key", F.lit(1))
+    names = [f.split()[0] for f in schema.split(", ")]
+    found = per_text(docs, lambda _, sets: [pa.array([set_id(s) for s in sets], pa.int64()), *make(sets)], "set_id bigint, " + schema, wanted)
+    found = found.dropDuplicates(["set_id"])
+    for side in "ab":
+        pairs = pairs.join(found.select(F.col("set_id").alias(side), *[F.col(n).alias(f"{side}_{n}") for n in names]), side)
+    return pairs
+
+
 def compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels: np.ndarray, similarity: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough."""
+    """The pairs (a, b) of set ids whose sets are similar enough.
+
+    A pair must share early shingles in every further order, and its sets' parity bits must allow
+    for the similarity. The shingles themselves are fetched for the pairs that are left.
+    """
+
+    def early(found):
+        orders = [[np.unique(prefix(s, levels, k, similarity).astype(np.uint32)).tobytes() for k in range(1, ORDERS)] for s in found]
+        return [pa.array(orders, pa.list_(pa.binary())), pa.array([parities(s).tobytes() for s in found], pa.binary()), pa.array([len(s) for s in found], pa.int64())]
 
     @F.arrow_udf("boolean")
-    def near(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+    def near(a_orders: pa.Array, b_orders: pa.Array, a_bits: pa.Array, b_bits: pa.Array, sizes: pa.Array) -> pa.Array:
         out = []
-        for a, b, size in zip(left, right, sizes.to_pylist(), strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+        for i, size in enumerate(sizes.to_pylist()):
+            orders = zip(a_orders[i].values, b_orders[i].values, strict=True)
+            a, b = (np.frombuffer(x[i].as_buffer(), np.uint8) for x in (a_bits, b_bits))
             least = min(len(a), len(b))
             apart = int(np.bitwise_count(fold(a, least) ^ fold(b, least)).sum())
-            out.append((100 + similarity) * apart <= (100 - similarity) * size)
+            out.append((100 + similarity) * apart <= (100 - similarity) * size
+                       and all(len(np.intersect1d(*(np.frombuffer(x.as_buffer(), np.uint32) for x in o), True)) for o in orders))
         return pa.array(out, pa.bool_())
 
-    full = [sets.select(F.col("set_id").alias(c), F.col("parities").alias(f"{c}_parities"), F.col("n_shingles").alias(f"{c}_size")) for c in "ab"]
-    pairs = pairs.distinct().join(full[0], "a").join(full[1], "b").where(near("a_parities", "b_parities", F.col("a_size") + F.col("b_size")))
-    pairs = write_and_read(pairs.select("a", "b"), "candidate-pairs")
-    needed = pairs.select("a").union(pairs.select("b")).distinct().join(sets, F.col("a") == F.col("set_id"))
-    wanted = cell_table(needed, "text_id", F.lit(1))
-
-    def listed(_, found):
-        offsets = pa.array(bounds(np.array([len(f) for f in found], np.int64)).astype(np.int32))
-        return [pa.array([set_id(f) for f in found], pa.int64()), pa.ListArray.from_arrays(offsets, flat(found))]
-
-    texts = per_text(docs, listed, "id bigint, shingles array<bigint>", wanted)
+    pairs = write_and_read(pairs.distinct(), "candidate-pairs")
+    pairs = with_sets(pairs, docs, sets, early, "orders array<binary>, bits binary, size bigint")
+    pairs = write_and_read(pairs.where(near("a_orders", "b_orders", "a_bits", "b_bits", F.col("a_size") + F.col("b_size"))).select("a", "b"), "candidate-pairs")
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for i in range(len(left)):
             a, b = (np.asarray(x[i].values).view(np.uint64) for x in (left, right))
-            early = all(len(np.intersect1d(prefix(a, levels, k, similarity), prefix(b, levels, k, similarity), True)) for k in range(1, ORDERS))
-            both = len(np.intersect1d(a, b, True)) if early else 0
+            both = len(np.intersect1d(a, b, True))
             out.append(100 * both >= similarity * (len(a) + len(b) - both))
         return pa.array(out, pa.bool_())
 
-    left, right = (texts.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
-    return write_and_read(pairs.join(left, "a").join(right, "b").where(similar("a_shingles", "b_shingles")).select("a", "b").distinct(), "similar-pairs")
+    def listed(found):
+        return [pa.ListArray.from_arrays(pa.array(bounds(np.array([len(f) for f in found], np.int64)).astype(np.int32)), flat(found))]
+
+    pairs = with_sets(pairs, docs, sets, listed, "shingles array<bigint>")
+    return write_and_read(pairs.where(similar("a_shingles", "b_shingles")).select("a", "b"), "similar-pairs")
 
 
 def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -209,7 +242,7 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     docs = docs.select("doc_id", "text")
     levels = shingle_levels(docs)
     described = write_and_read(describe(docs, levels), "described-documents")
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "text_id", "n_shingles", "typical", "sketch", "parities")))
+    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "row_key", "n_shingles", "typical", "sketch")))
     sets = write_and_read(sets, "document-sets")
     shared = shared_shingles(docs, levels, similarity)
 
