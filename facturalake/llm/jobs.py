@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturalake.llm import (epsilon_join, language_profiles, ngram_join, pfair_mix, piece_rounds, secret_scan, simhash,
-                             surrogates, token_orc)
+from facturalake.llm import (epsilon_join, language_profiles, ngram_join, pfair_mix, piece_rounds, ranked_search, secret_scan,
+                             sequence_packing, simhash, surrogates, token_orc, whitening)
 from facturalake.session import scratch_folder, write_and_read
 from facturalake.tables import read_table
 
@@ -104,3 +104,18 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     profiles = language_profiles.learn_profiles(docs.where(~out))
     found = docs.select("doc_id", out.alias("held_out"), language_profiles.identify(F.col("text"), profiles).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable vector projected on the four principal components of all distinct ones, each scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 2,048 tokens."""
+    return sequence_packing.pack(read_table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
