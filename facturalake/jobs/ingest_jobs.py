@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from facturalake.functions.amounts import parse_amount, to_money
 from facturalake.functions.dates import parse_issue_date, parse_issue_time
 from facturalake.functions.tax import percent_to_rate, tax_code_digits
-from facturalake.operators import dedup, documents as D, exports, ledger_rows, reports, revisions
+from facturalake.operators import dedup, documents as D, exports, ledger_rows, notes, reports, revisions
 from facturalake.operators.ledger_model import Ledger
 from facturalake.plans import ingest, ledger_load
 from facturalake.plans.folder_run import FolderRun, prepare_run
@@ -186,6 +186,12 @@ def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     return out.select("tenant_id", "source_name", "identity_kind", "kept", "kept_source")
 
 
+def invoices_net_of_notes(spark: SparkSession, root: str) -> DataFrame:
+    """What each invoice that the folder's credit and debit notes cite is still worth."""
+    records = write_and_read(dedup.dedup_documents(_records(spark, root)).where("kept"), "kept-records")
+    return notes.invoices_net_of_notes(records, read_table(spark, root, "inv_documents"))
+
+
 def load_new_documents(spark: SparkSession, root: str, store: LedgerStore | None = None) -> DataFrame:
     """Append the incoming documents that the ledger lacks, and tell for each kept one whether it was new.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facturalake.operators import ledger_checks, matching, questions, reports
+from facturalake.operators import ledger_checks, matching, numbering, questions, reports, vat_returns
 from facturalake.operators.ledger_model import Ledger
 from facturalake.session import scratch_folder
 from facturalake.tables import read_table
@@ -172,6 +172,16 @@ def vat_by_direction(spark: SparkSession, root: str) -> DataFrame:
     return questions.vat_by_direction(lg.documents, lg.taxes, read_table(spark, root, "tenants"))
 
 
+def vat_return(spark: SparkSession, root: str) -> DataFrame:
+    """VAT return per tenant and four-month period, with credits carried forward."""
+    return vat_returns.vat_return(read_table(spark, root, "inv_documents"), read_table(spark, root, "inv_taxes"), read_table(spark, root, "tenants"))
+
+
+def missing_invoice_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of numbers that the tenants' own document series skip."""
+    return numbering.missing_numbers(read_table(spark, root, "inv_documents"), read_table(spark, root, "tenants"))
+
+
 def documents_tax_above(spark: SparkSession, root: str) -> DataFrame:
     """Invoices whose VAT exceeds 500,000."""
     lg = _ledger(spark, root)

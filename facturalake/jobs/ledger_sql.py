@@ -213,7 +213,47 @@ SELECT tenant_id, CAST(rn AS INTEGER) AS rank, id, document_id, issue_date, send
                 AND contains(lower(p.razon_social), 'mayorista el trebol'))) WHERE rn <= 200
 """
 
+VAT_RETURN = """
+WITH RECURSIVE docs AS (
+  SELECT d.*, t.nit AS own, year(issue_date) * 3 + (month(issue_date) - 1) // 4 AS n
+  FROM inv_documents d LEFT JOIN tenants t ON t.id = d.tenant_id WHERE issue_date IS NOT NULL
+), sums AS (
+  SELECT d.tenant_id, n,
+         sum(CASE WHEN sender_nit = own THEN CASE WHEN document_type = 'credit_note' THEN -tax_amount ELSE tax_amount END ELSE 0 END) AS collected,
+         sum(CASE WHEN receiver_nit = own THEN CASE WHEN document_type = 'credit_note' THEN -tax_amount ELSE tax_amount END ELSE 0 END) AS deductible
+  FROM docs d JOIN inv_taxes x ON x.document_id = d.id AND x.tenant_id = d.tenant_id AND x.tax_code = '1' GROUP BY 1, 2
+), periods AS (
+  SELECT s.tenant_id, s.n, s.first_n, coalesce(collected, 0) AS collected, coalesce(deductible, 0) AS deductible
+  FROM (SELECT tenant_id, min(n) AS first_n, unnest(range(min(n), max(n) + 1)) AS n FROM docs GROUP BY 1) s
+  LEFT JOIN sums USING (tenant_id, n)
+), returns AS (
+  SELECT tenant_id, n, collected, deductible, 0::DECIMAL(24,2) AS credit_in,
+         greatest(0, deductible - collected)::DECIMAL(24,2) AS credit_out FROM periods WHERE n = first_n
+  UNION ALL
+  SELECT p.tenant_id, p.n, p.collected, p.deductible, r.credit_out,
+         greatest(0, r.credit_out + p.deductible - p.collected)::DECIMAL(24,2)
+  FROM returns r JOIN periods p ON p.tenant_id = r.tenant_id AND p.n = r.n + 1
+)
+SELECT tenant_id, (n // 3) || '-C' || (n % 3 + 1) AS period, collected, deductible, credit_in,
+       greatest(0, collected - deductible - credit_in) AS payable, credit_out FROM returns
+"""
+
+MISSING_INVOICE_NUMBERS = r"""
+WITH numbered AS (
+  SELECT DISTINCT d.tenant_id, document_type, regexp_extract(trim(document_id), '(?s)^(.*?)([0-9]*)$', 1) AS prefix,
+         CAST(regexp_extract(trim(document_id), '([0-9]+)$', 1) AS BIGINT) AS number
+  FROM inv_documents d JOIN tenants t ON t.id = d.tenant_id AND t.nit = d.sender_nit
+  WHERE length(regexp_extract(trim(document_id), '([0-9]*)$', 1)) BETWEEN 1 AND 18
+), followed AS (
+  SELECT *, lead(number) OVER (PARTITION BY tenant_id, document_type, prefix ORDER BY number) AS following FROM numbered
+)
+SELECT tenant_id, document_type, prefix, number + 1 AS first_missing, following - 1 AS last_missing, following - number - 1 AS missing
+FROM followed WHERE following > number + 1
+"""
+
 REFERENCE_SQL = {
+    "vat_return": VAT_RETURN,
+    "missing_invoice_numbers": MISSING_INVOICE_NUMBERS,
     "assign_fiscal_periods": ASSIGN_FISCAL_PERIODS,
     "normalize_batch_status": NORMALIZE_BATCH_STATUS,
     "party_index": PARTY_INDEX,

@@ -104,6 +104,11 @@ def raw_type(doc: Column) -> Column:
                       text_at(doc, "DebitNoteTypeCode"), text_at(doc, "DocumentType"), text_at(doc, "ProfileID"))
 
 
+def cited_cufe() -> Column:
+    """The CUFE of the first invoice that a note in column ``doc`` refers to."""
+    return clean_text(first_at(F.col("doc"), "BillingReference/InvoiceDocumentReference/UUID")["_VALUE"])
+
+
 def header_columns() -> list[Column]:
     """Header fields of the parsed document in column ``doc``."""
     doc = F.col("doc")

@@ -69,7 +69,7 @@ DOCUMENT = _st(
     InvoiceTypeCode=TEXT, CreditNoteTypeCode=TEXT, DebitNoteTypeCode=TEXT, DocumentType=TEXT, ParentDocumentID=TEXT,
     OrderReference=_arr(_st(ID=TEXT, IssueDate=TEXT)),
     PaymentMeans=_arr(_st(PaymentMeansCode=TEXT, PaymentID=TEXT)),
-    BillingReference=_arr(_st(InvoiceDocumentReference=_arr(_st(ID=TEXT)))),
+    BillingReference=_arr(_st(InvoiceDocumentReference=_arr(_st(ID=TEXT, UUID=UUID)))),
     AccountingSupplierParty=PARTY_HOLDER, AccountingCustomerParty=PARTY_HOLDER,
     TaxTotal=TAX_TOTAL, WithholdingTaxTotal=TAX_TOTAL,
     LegalMonetaryTotal=MONETARY_TOTAL, RequestedMonetaryTotal=MONETARY_TOTAL,

@@ -53,6 +53,7 @@ def _record_columns() -> list[Column]:
         D.text_at(F.col("doc"), "IssueDate").alias("raw_date"),
         D.text_at(F.col("doc"), "IssueTime").alias("raw_time"),
         ids["cufe"].alias("cufe"), ids["cude"].alias("cude"),
+        D.cited_cufe().alias("cited_cufe"),
         *D.party_columns(),
         D.totals_column().alias("totals"),
         D.header_tax_column().alias("header_taxes"),
