@@ -22,6 +22,7 @@ from facturalake.session import scratch_folder, write_and_read
 from facturalake.sources import files as S
 from facturalake.sources.ledger_store import LedgerStore
 from facturalake.sources.payloads import sanitize_payloads
+from facturalake.sources.upload_folders import read_upload_folders
 from facturalake.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -232,6 +233,21 @@ def ingest_invoice_folder(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.select("tenant_id", "source_name", "outcome")
 
 
+def upload_folder_accounting(spark: SparkSession, uploads: str, type_map: DataFrame, stored: DataFrame, store: LedgerStore | None = None) -> DataFrame:
+    """Load the upload folders below ``uploads``, one for each tenant, and account for every file in them.
+
+    Each file has one row with the number of its payloads and what became of them: the file itself, members of
+    its archives, and archives that cannot be used. Other files, and archives without anything to read, have none.
+    """
+    store = store or LedgerStore(spark, scratch_folder(spark, "ledger"))
+    listed = read_upload_folders(spark, uploads, content=False)
+    outcomes = ledger_load.load_batch(read_upload_folders(spark, uploads), type_map, store, ledger_load.run_key(listed), stored)
+    kinds = {"loaded": ["loaded"], "duplicates": ["duplicate", "already_loaded"], "rejected": ["rejected"]}
+    counts = outcomes.groupBy("file_id").agg(F.count(F.lit(1)).alias("payloads"), *[F.count_if(F.col("outcome").isin(k)).alias(n) for n, k in kinds.items()])
+    return listed.join(counts, "file_id", "left").select(
+        "tenant_id", "path", "length", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("payloads", *kinds)])
+
+
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
     """Every payload or archive not loaded, with its reason, as quarantined by the load."""
     store, _ = load_folder(spark, root)

@@ -37,19 +37,27 @@ def register_tenant_views(spark: SparkSession, ledger: Ledger, tenant_id: str, p
     return names
 
 
+def view_prefix(tenant_id: str) -> str:
+    """``tenant_<id>`` as a name that no other id has, also where letter case does not count.
+
+    Small letters and digits stay; every other character is written as ``_<code in base 16>_``.
+    """
+    return "tenant_" + re.sub("[^a-z0-9]", lambda m: f"_{ord(m[0]):x}_", tenant_id)
+
+
 def tenant_view_counts(spark: SparkSession, ledger: Ledger, tenants: DataFrame) -> DataFrame:
     """Register the views of every tenant and count their rows: one row per tenant and table.
 
-    Views are named ``tenant_<id>_<table>``, with ``_`` for characters that SQL names lack. ``tenants``
-    is a catalogue: there is one set of views for each.
+    Views are named ``<view_prefix(id)>_<table>``. ``tenants`` is a catalogue: there is one set of views
+    for each. Rows are counted by one pass over each table, whatever the number of tenants.
     """
-    parts = []
-    for (tenant,) in tenants.filter(F.col("id").isNotNull()).select("id").distinct().collect():
-        views = register_tenant_views(spark, ledger, tenant, "tenant_" + re.sub(r"\W", "_", tenant))
-        parts += [spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(tenant).alias("tenant_id"), F.lit(table).alias("table_name"), "row_count") for table, view in views.items()]
-    empty = spark.createDataFrame([], "tenant_id string, table_name string, row_count bigint")
-    return reduce(DataFrame.unionByName, parts, empty)
+    known = tenants.filter(F.col("id").isNotNull()).select(F.col("id").alias("tenant_id")).distinct()
+    for (tenant,) in known.collect():
+        register_tenant_views(spark, ledger, tenant, view_prefix(tenant))
+    counts = [ledger.table(t).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(t)) for t in LEDGER_TABLES]
+    listed = known.select("tenant_id", F.explode(F.array(*map(F.lit, LEDGER_TABLES))).alias("table_name"))
+    return listed.join(reduce(DataFrame.unionByName, counts), ["tenant_id", "table_name"], "left").select(
+        "tenant_id", "table_name", F.coalesce("n", F.lit(0)).alias("row_count"))
 
 
 INTEGRITY_RULES = ("orphan_party", "orphan_line", "orphan_tax", "orphan_tax_line", "unknown_tax_code",

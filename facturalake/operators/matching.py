@@ -14,6 +14,7 @@ from facturalake.functions.text import strip
 from facturalake.functions.trigram import trigrams
 from facturalake.operators.ledger_checks import party_index
 from facturalake.operators.ledger_model import invoices, newest_first
+from facturalake.operators.name_search import similar_names
 from facturalake.session import write_and_read
 from facturalake.tables import catalogue as bounded_catalogue
 
@@ -47,16 +48,6 @@ def _spread_and_rank(pair_scores: DataFrame, lookups: DataFrame, directory: Data
     return ranked.select("lookup_id", F.col("rank").cast("int").alias("rank"), "nit", "razon_social", "role", "score")
 
 
-def _exhaustive_scores(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Exact scores of every (typed text, stored name) pair sharing a trigram, via an equi join on trigrams."""
-    a = texts.select("tenant_id", "name_text", F.size("a_grams").alias("na"), F.explode("a_grams").alias("g"))
-    b = names.select("tenant_id", "razon_social", F.size("b_grams").alias("nb"), F.explode("b_grams").alias("g"))
-    inter = a.join(b, ["tenant_id", "g"]).groupBy("tenant_id", "name_text", "razon_social", "na", "nb").agg(
-        F.count(F.lit(1)).alias("shared"))
-    return inter.select("tenant_id", "name_text", "razon_social",
-                        (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("score"))
-
-
 def _gram_frequencies(names: DataFrame) -> DataFrame:
     """How many stored names of the tenant carry each trigram: the global order prefixes follow."""
     return (names.select("tenant_id", F.explode("b_grams").alias("g")).groupBy("tenant_id", "g")
@@ -92,33 +83,17 @@ def _prefix_scores(texts: DataFrame, names: DataFrame, freq: DataFrame, threshol
         F.col("score") > 0)
 
 
-EXACT_STEPS = (0.5, 0.25)
-
-
-def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5, steps: tuple[float, ...] = EXACT_STEPS) -> DataFrame:
+def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5) -> DataFrame:
     """Rank the tenant's parties by exact trigram similarity to each typed name; top ``k`` per lookup.
 
-    Candidates with no trigram in common (score 0) never appear.  Lookups are resolved in steps: at each threshold t of ``steps``, prefix filtering
-    finds every pair scoring t or more; a lookup with ``k`` candidates at t or more has its
-    exact top ``k`` (any candidate not found scores below t), and only the other lookups
-    go on.  What is left after the last step takes the exhaustive join, so the result
-    equals the exhaustive ranking for every lookup.
+    Candidates with no trigram in common (score 0) never appear. The ``k`` most similar names of a lookup's
+    role hold its ``k`` best parties, as every name has at least one.
     """
-    directory, names = _candidate_names(parties)
-    names = write_and_read(names, "match-names")
-    freq = _gram_frequencies(names)
-    open_lookups = lookups.select("lookup_id", "tenant_id", "role", "name_text")
-    answered = []
-    for t in steps:
-        scores = _prefix_scores(_lookup_texts(open_lookups), names, freq, t).filter(F.col("score") >= t)
-        ranked = write_and_read(_spread_and_rank(scores, open_lookups, directory, k), "match-step")
-        done = ranked.groupBy("lookup_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k)
-        answered.append(ranked.join(done, "lookup_id", "left_semi"))
-        open_lookups = write_and_read(open_lookups.join(done, "lookup_id", "left_anti"), "match-open")
-    out = _spread_and_rank(_exhaustive_scores(_lookup_texts(open_lookups), names), open_lookups, directory, k)
-    for part in answered:
-        out = part.unionByName(out)
-    return out
+    directory = party_index(parties)
+    names = (directory.groupBy("tenant_id", "razon_social").agg(F.collect_set("role").alias("roles"))
+             .withColumn("grams", trigrams(F.col("razon_social"))))
+    texts = lookups.select("tenant_id", "role", "name_text").distinct().withColumn("grams", trigrams(F.col("name_text")))
+    return _spread_and_rank(similar_names(texts, names, k), lookups, directory, k)
 
 
 def match_parties_approx(lookups: DataFrame, parties: DataFrame, k: int = 5, threshold: float = 0.5) -> DataFrame:

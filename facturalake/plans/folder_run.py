@@ -104,7 +104,7 @@ def identity_text() -> Column:
 def prepare_run(files: DataFrame, type_map: DataFrame, materialize: bool = False) -> FolderRun:
     """Build the stages of a run over ``files`` (rows shaped like ``invoice_files``).
 
-    Parsed payloads are written once as a Parquet table under the session's checkpoint
+    Parsed payloads, and a row for each unusable archive, are written once as a Parquet table under the session's checkpoint
     folder and read back: each payload is parsed once, later stages read plain columns
     (which keeps their plans small), and a lost executor recomputes nothing upstream of
     that table.  With ``materialize`` the document records are written the same way, for
@@ -112,14 +112,13 @@ def prepare_run(files: DataFrame, type_map: DataFrame, materialize: bool = False
     """
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
-    scanned = S.scan_files(files)
-    payloads = S.expand_archives(scanned)
-    # Archives fan out unevenly (one row may hold dozens of members), so payloads are
-    # spread by hash before the CPU-heavy repair and parse; AQE sizes the partitions.
-    ok = payloads.filter(F.col("status") == "ok").repartition("tenant_id", "source_name")
-    parsed = write_and_read(D.parse_payloads(sanitize_payloads(ok)).drop("content"), "parsed")
+    # Files are spread before archives are opened, while they are small. Their number of partitions is fixed, as the
+    # work lies in what comes out of them.
+    scanned = S.scan_files(files).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id")
+    everything = write_and_read(D.parse_payloads(sanitize_payloads(S.expand_archives(scanned))).drop("content"), "parsed")
+    parsed = everything.filter(F.col("status") == "ok")
     catalogue = classify.load_type_catalogue(type_map)
     records = document_records(D.kept_documents(parsed), catalogue)
     if materialize:
         records = write_and_read(records, "records")
-    return FolderRun(payloads=payloads.drop("content"), parsed=parsed, records=records)
+    return FolderRun(payloads=everything, parsed=parsed, records=records)

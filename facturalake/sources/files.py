@@ -1,7 +1,7 @@
 """Invoice files and archives: which files to read, and XML payloads inside nested ZIPs.
 
-Files arrive as rows of (file_id, tenant_id, path, modification_time, length, content),
-the shape a ``binaryFile`` folder read gives once a tenant column is attached.  Loose XML
+Files arrive as rows of (file_id, tenant_id, path, modification_time, length, content), as
+``upload_folders`` reads them.  Loose XML
 files pass through as payloads without leaving the JVM.  ZIP archives are opened in Python
 (``zipfile``) inside ``mapInArrow``, one archive at a time, and members are emitted in
 Arrow batches of bounded size, so no task holds more than one archive plus one batch.
@@ -9,13 +9,15 @@ Arrow batches of bounded size, so no task holds more than one archive plus one b
 
 from __future__ import annotations
 
-import io
+import shutil
 import sys
+import tempfile
 import zipfile
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ARCHIVE_LEVEL = 5
 BATCH_BYTES = 32 * 1024 * 1024
+MEMBER_BYTES_IN_MEMORY = 8 * 1024 * 1024
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -38,20 +41,6 @@ PAYLOAD_SCHEMA = T.StructType([
 ])
 
 
-def read_folder(spark: SparkSession, path: str, tenant_id: str) -> DataFrame:
-    """Read every file under ``path`` as invoice-file rows for ``tenant_id``.
-
-    Spark's binary-file reader skips empty files and names starting with ``_`` or ``.``.
-    Names are made relative to ``path``.
-    """
-    root = path.rstrip("/") + "/"
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    rel = F.regexp_replace(F.col("path"), r"^(file:)?/*" + root.lstrip("/").replace(".", r"\."), "")
-    return raw.select(
-        F.xxhash64("path").alias("file_id"), F.lit(tenant_id).alias("tenant_id"), rel.alias("path"),
-        "modification_time", "length", "content")
-
-
 def scan_files(files: DataFrame) -> DataFrame:
     """Files ingestion must read: ``.xml`` and ``.zip`` in any letter case, with their kind.
 
@@ -66,13 +55,16 @@ def scan_files(files: DataFrame) -> DataFrame:
             .filter(F.col("kind").isNotNull()))
 
 
-def _walk_archive(data: bytes, name: str, level: int):
-    """Yield (source_name, depth, status, content) for an archive at ``level`` and everything inside it."""
+def _walk_archive(data: BinaryIO, name: str, level: int):
+    """Yield (source_name, depth, status, content) for an archive at ``level`` and everything inside it.
+
+    Archives inside are unpacked to a temporary file of the task once they are large, so only one member is in memory at a time.
+    """
     if level > MAX_ARCHIVE_LEVEL:
         yield name, level, "too_deep", None
         return
     try:
-        archive = zipfile.ZipFile(io.BytesIO(data))
+        archive = zipfile.ZipFile(data)
         members = archive.infolist()
     except Exception:
         yield name, level, "unreadable", None
@@ -82,20 +74,25 @@ def _walk_archive(data: bytes, name: str, level: int):
             continue
         lower = info.filename.lower()
         child = f"{name}::{info.filename}"
-        if not (lower.endswith(".xml") or lower.endswith(".zip")):
-            continue
-        if lower.endswith(".zip") and level + 1 > MAX_ARCHIVE_LEVEL:
-            yield child, level + 1, "too_deep", None
-            continue
-        try:
-            payload = archive.read(info)
-        except Exception:
-            yield child, level + (1 if lower.endswith(".zip") else 0), "unreadable", None
-            continue
         if lower.endswith(".zip"):
-            yield from _walk_archive(payload, child, level + 1)
-        else:
-            yield child, level, "ok", payload
+            if level + 1 > MAX_ARCHIVE_LEVEL:
+                yield child, level + 1, "too_deep", None
+                continue
+            with tempfile.SpooledTemporaryFile(MEMBER_BYTES_IN_MEMORY) as inner:
+                try:
+                    with archive.open(info) as packed:
+                        shutil.copyfileobj(packed, inner)
+                except Exception:
+                    yield child, level + 1, "unreadable", None
+                    continue
+                yield from _walk_archive(inner, child, level + 1)
+        elif lower.endswith(".xml"):
+            try:
+                content = archive.read(info)
+            except Exception:
+                yield child, level, "unreadable", None
+                continue
+            yield child, level, "ok", content
 
 
 def _expand_batches(batches):
@@ -111,9 +108,10 @@ def _expand_batches(batches):
         return batch
 
     for batch in batches:
-        cols = batch.to_pydict()
-        for i in range(batch.num_rows):
-            for name, depth, status, content in _walk_archive(cols["content"][i] or b"", cols["source_name"][i], 1):
+        cols = batch.drop_columns(["content"]).to_pydict()
+        for i, packed in enumerate(batch.column("content")):
+            data = pa.BufferReader(packed.as_buffer() if packed.is_valid else b"")  # without a copy of the archive
+            for name, depth, status, content in _walk_archive(data, cols["source_name"][i], 1):
                 out["file_id"].append(cols["file_id"][i])
                 out["tenant_id"].append(cols["tenant_id"][i])
                 out["modification_time"].append(cols["modification_time"][i])

@@ -34,8 +34,14 @@ def _crop_pattern(name: str) -> str:
 
 
 def decode_payload(content: Column) -> Column:
-    """Bytes decoded as UTF-8 with invalid sequences dropped."""
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\uFFFD", "")
+    """Bytes decoded as UTF-8 with invalid sequences dropped.
+
+    Decoding puts a replacement character for each of these, so such characters of the text itself are
+    kept aside as a code point that no text has.
+    """
+    own, aside = F.lit("\ufffd"), F.lit("\ufdd0")
+    decoded = F.make_valid_utf8(F.replace(content.cast("string"), own, aside))
+    return F.replace(F.replace(decoded, own, F.lit("")), aside, own)
 
 
 def root_kind_of(text: Column) -> Column:

@@ -35,7 +35,15 @@ def test_views_hold_their_tenant_alone(spark, ledger, data_dir):
     ids = {r.id for r in tenants.collect() if r.id is not None}
     counts = {t: {r.tenant_id: r["count"] for r in ledger.table(t).groupBy("tenant_id").count().collect()} for t in LEDGER_TABLES}
     assert found == {(i, t): counts[t].get(i, 0) for i in ids for t in LEDGER_TABLES}
-    assert spark.table("tenant_no_rows_inv_lines").count() == 0
+    assert spark.table("tenant_no_2d_rows_inv_lines").count() == 0
+
+
+def test_views_of_similar_ids_stay_apart(spark, ledger):
+    ids = ["a-b", "a_b", "A_b", "a_2d_b", "a b", "ab"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(ids)], "id long, tenant_id string")
+    small = Ledger(docs, *[docs] * 4)
+    ledger_checks.tenant_view_counts(spark, small, spark.createDataFrame([(i,) for i in ids], "id string"))
+    assert [[r.tenant_id for r in spark.table(f"{ledger_checks.view_prefix(i)}_inv_documents").collect()] for i in ids] == [[i] for i in ids]
 
 
 def test_violating_rows_are_written(spark, ledger, data_dir, tmp_path):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from facturalake.operators import matching
+from facturalake.operators import matching, name_search
 
 RUNS = re.compile(r"[^\W_]+")
 
@@ -39,11 +39,12 @@ def brute_force(lookups, parties, k=5):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("steps", [matching.EXACT_STEPS, ()])
-def test_match_parties_equals_brute_force(spark, data_dir, scale, steps):
+@pytest.mark.parametrize("texts_at_once", [name_search.TEXTS_AT_ONCE, 7])
+def test_match_parties_equals_brute_force(spark, data_dir, scale, texts_at_once, monkeypatch):
+    monkeypatch.setattr(name_search, "TEXTS_AT_ONCE", texts_at_once)
     lookups = spark.read.parquet(f"{data_dir}/{scale}/party_lookups.parquet")
     parties = spark.read.parquet(f"{data_dir}/{scale}/inv_parties.parquet")
-    got = matching.match_parties(lookups, parties, steps=steps).select(
+    got = matching.match_parties(lookups, parties).select(
         "lookup_id", "rank", "nit", "razon_social", "role", "score").collect()
     got = sorted(((r[0], r[1], r[2], r[3], r[4], round(r[5], 9)) for r in got), key=repr)
     assert got == brute_force(lookups.collect(), parties.select("tenant_id", "nit", "razon_social", "role").collect())
