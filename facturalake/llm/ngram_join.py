@@ -12,9 +12,6 @@ pairs from different components are left to compare. No link between components
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +20,7 @@ from pyspark.sql.window import Window
 
 from facturalake.llm.components import components
 from facturalake.llm.shingles import mix, shingle_sets
+from facturalake.llm.table_sums import summed_table
 from facturalake.llm.text_batches import bounds, slices
 from facturalake.session import write_and_read
 
@@ -32,9 +30,9 @@ ORDERS = 3
 LEAST_FREQUENT = 32
 # Size of the tables that tasks get: one byte for each hash value, whatever the size of the corpus.
 CELLS = 1 << 21
-# Parts of the table of counts that are added up apart from each other.
-PARTS = 256
 SKETCH_WORDS = 16
+# Sets of this size or more have a second sketch that grows with them, as the first has no bit to spare for each shingle.
+LARGE_SET = 1024
 # Bytes of text whose shingles a task works out at once; a longer text is handled alone.
 CHARS_AT_ONCE = 1 << 19
 
@@ -85,31 +83,15 @@ def flat(arrays: list[np.ndarray]) -> pa.Array:
 def shingle_levels(docs: DataFrame) -> np.ndarray:
     """How frequent the shingles of each cell are in all documents, in powers of two above a usual cell.
 
-    Each task counts its own documents' shingles and hands on its table in compressed parts. The
-    levels only order the shingles, and any order gives the same links.
+    The levels only order the shingles, and any order gives the same links.
     """
 
-    def counted(batches):
-        total = np.zeros(CELLS, "<u4")
-        for batch in batches:
-            for texts in slices(batch.column("text"), CHARS_AT_ONCE):
-                found, counts = np.unique(cells(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])), return_counts=True)
-                total[found] += counts.astype("<u4")
-        if total.any():
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([zlib.compress(p.tobytes(), 1) for p in np.split(total, PARTS)])], names=["part", "counts"])
+    def add(table, batch):
+        for texts in slices(batch.column("text"), CHARS_AT_ONCE):
+            found, counts = np.unique(cells(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])), return_counts=True)
+            table[found] += counts
 
-    def added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS // PARTS, "<i8")
-        for batch in batches:
-            for counts in batch.column("counts").to_pylist():
-                total += np.frombuffer(zlib.decompress(counts), "<u4")
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["part", "counts"])
-
-    sums = docs.select("text").mapInArrow(counted, "part int, counts binary").groupBy("part").applyInArrow(added, "part int, counts binary").toArrow()
-    totals = np.zeros((PARTS, CELLS // PARTS), np.int64)
-    for part, counts in zip(sums["part"].to_pylist(), sums["counts"].to_pylist(), strict=True):
-        totals[part] = np.frombuffer(counts, "<i8")
-    totals = totals.ravel()
+    totals = summed_table(docs.select("text"), add, CELLS)
     return np.log2(np.maximum((totals - totals.mean()) / LEAST_FREQUENT, 1)).astype(np.uint8)
 
 
@@ -130,15 +112,20 @@ def fold(bits: np.ndarray, size: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """doc_id, row_key, set_id, n_shingles, the mean frequency level, and a few parity bits of each document's set."""
+    """doc_id, row_key, set_id, n_shingles, the mean frequency level, and a few parity bits of each document's set.
+
+    ``fine`` holds about as many parity bits as the set has shingles, for large sets only.
+    """
 
     def described(rows, sets):
-        sketches = np.concatenate([np.zeros(0, np.uint8), *[fold(parities(s), SKETCH_WORDS * 8) for s in sets]]).view(np.int64)
+        full = [parities(s) for s in sets]
+        sketches = np.concatenate([np.zeros(0, np.uint8), *[fold(f, SKETCH_WORDS * 8) for f in full]]).view(np.int64)
+        fine = [fold(f, len(f) // 2).view(np.int64) if len(s) >= LARGE_SET else None for f, s in zip(full, sets, strict=True)]
         offsets = pa.array((np.arange(len(sets) + 1) * SKETCH_WORDS).astype(np.int32))
         return [rows.column("doc_id").cast(pa.int64()), rows.column("row_key"), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([float(levels[cells(s)].mean()) if len(s) else 0.0 for s in sets], pa.float64()), pa.ListArray.from_arrays(offsets, pa.array(sketches))]
+                pa.array([float(levels[cells(s)].mean()) if len(s) else 0.0 for s in sets], pa.float64()), pa.ListArray.from_arrays(offsets, pa.array(sketches)), pa.array(fine, pa.list_(pa.int64()))]
 
-    return per_text(docs, described, "doc_id bigint, row_key bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>")
+    return per_text(docs, described, "doc_id bigint, row_key bigint, set_id bigint, n_shingles bigint, typical double, sketch array<bigint>, fine array<bigint>")
 
 
 def shared_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> DataFrame:
@@ -166,11 +153,25 @@ def shared_shingles(docs: DataFrame, levels: np.ndarray, similarity: int) -> Dat
     return write_and_read(rows.join(kept, "shingle"), "shared-shingles")
 
 
+def fine_bits_apart() -> Column:
+    """The number of differing bits of a pair's second sketches, the longer one folded to the length of the other."""
+    a, b = F.col("a.fine"), F.col("b.fine")
+    length = F.least(F.size(a), F.size(b))
+
+    def word(x: Column, i: Column) -> Column:
+        return F.when(F.size(x) > length, x[i].bitwiseXOR(x[i + length])).otherwise(x[i])
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, i: n + F.bit_count(word(a, i).bitwiseXOR(word(b, i))))
+
+
 def may_be_similar(similarity: int) -> Column:
     """Whether the sizes and sketches of a pair's sets allow for the similarity."""
     apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    return (100 * F.least(*sizes) >= similarity * F.greatest(*sizes)) & ((100 + similarity) * apart <= (100 - similarity) * (sizes[0] + sizes[1]))
+    most = (100 - similarity) * (sizes[0] + sizes[1])
+    alike = (100 * F.least(*sizes) >= similarity * F.greatest(*sizes)) & ((100 + similarity) * apart <= most)
+    both_large = F.col("a.fine").isNotNull() & F.col("b.fine").isNotNull()
+    return alike & F.when(both_large, (100 + similarity) * fine_bits_apart() <= most).otherwise(True)
 
 
 def with_sets(pairs: DataFrame, docs: DataFrame, sets: DataFrame, make, schema: str) -> DataFrame:
@@ -242,14 +243,14 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     docs = docs.select("doc_id", "text")
     levels = shingle_levels(docs)
     described = write_and_read(describe(docs, levels), "described-documents")
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "row_key", "n_shingles", "typical", "sketch")))
+    sets = described.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "row_key", "n_shingles", "typical", "sketch", "fine")))
     sets = write_and_read(sets, "document-sets")
     shared = shared_shingles(docs, levels, similarity)
 
     by_type = shared.join(sets.select("set_id", "typical"), "set_id")
     centres = by_type.groupBy("shingle").agg(F.max_by("set_id", F.struct("typical", "set_id")).alias("centre"))
     pairs = shared.join(centres, "shingle").where("set_id != centre").select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
-    known = sets.select("set_id", "n_shingles", "sketch")
+    known = sets.select("set_id", "n_shingles", "sketch", "fine")
     pairs = pairs.alias("p").join(known.alias("a"), F.expr("p.a = a.set_id")).join(known.alias("b"), F.expr("p.b = b.set_id")).where(may_be_similar(similarity))
     links = compare(pairs.select("p.a", "p.b"), docs, sets, levels, similarity)
 
