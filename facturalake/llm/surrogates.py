@@ -59,38 +59,50 @@ _WRITTEN = [_DIGITS, _LATIN, "αβγδεζηθικλμνξοπρστυφχψω",
 ROUNDS = 8
 
 
-def permute(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
-    """A keyed permutation of the lists whose i-th value is below sizes[i].
+def permute(values: list[int], sizes: list[int], key: bytes, kind: str, back: bool = False) -> list[int]:
+    """A keyed permutation of the lists whose i-th value is below sizes[i], or its inverse.
 
     A Feistel network: in turn, the even and the odd places are shifted by a keyed hash of the others.
     """
-    values = list(values)
-    for turn in range(ROUNDS):
+    values, sign = list(values), -1 if back else 1
+    for turn in range(ROUNDS)[::sign]:
         fixed = ",".join(map(str, values[1 - turn % 2 :: 2]))
         seed = f"{kind}|{turn}|{sizes}|{fixed}".encode()
         for n, i in enumerate(range(turn % 2, len(values), 2)):
             if n % 16 == 0:
                 shifts = hashlib.blake2b(seed + b"|%d" % n, key=key, digest_size=64).digest()
-            values[i] = (values[i] + int.from_bytes(shifts[n % 16 * 4 : n % 16 * 4 + 4])) % sizes[i]
+            values[i] = (values[i] + sign * int.from_bytes(shifts[n % 16 * 4 : n % 16 * 4 + 4])) % sizes[i]
     return values
 
 
-def permute_text(text: str, alphabets: list[str], key: bytes, kind: str, holds: Callable[[str], object] = lambda _: None) -> str:
-    """``text`` with each character of an alphabet replaced by another of the same, and its case kept.
+def permute_all(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
+    """A keyed permutation that leaves no list as it is: one value is shifted between a permutation and its inverse."""
+    place = next((i for i, size in enumerate(sizes) if size > 1), None)
+    if place is None:
+        return values
+    values = permute(values, sizes, key, kind)
+    shift = int.from_bytes(hashlib.blake2b(f"{kind}|shift|{sizes}".encode(), key=key, digest_size=8).digest())
+    values[place] = (values[place] + 1 + shift % (sizes[place] - 1)) % sizes[place]
+    return permute(values, sizes, key, kind, back=True)
 
-    The permutation is repeated until ``holds`` gives what it gives for the original, such as a valid check digit.
+
+def permute_text(text: str, alphabets: list[str], key: bytes, kind: str, holds: Callable[[str], object] | None = None) -> str:
+    """``text`` with characters of an alphabet replaced by others of the same, and its case kept.
+
+    The result differs from ``text`` if it has such characters. With ``holds``, the permutation is repeated until this
+    gives what it gives for the original, such as a valid check digit.
     """
     where = {c: a for a in alphabets for c in a}
     lower = [c.lower() if len(c.lower()) == 1 else c for c in text]
     places = [i for i, c in enumerate(lower) if c in where]
-    sizes, values, wanted = [len(where[lower[i]]) for i in places], [where[lower[i]].index(lower[i]) for i in places], holds(text)
+    sizes, values, wanted = [len(where[lower[i]]) for i in places], [where[lower[i]].index(lower[i]) for i in places], holds and holds(text)
     out = list(text)
     while True:
-        values = permute(values, sizes, key, kind)
+        values = permute(values, sizes, key, kind) if holds else permute_all(values, sizes, key, kind)
         for i, v in zip(places, values, strict=True):
             new = where[lower[i]][v]
             out[i] = new.upper() if text[i] != lower[i] else new
-        if holds("".join(out)) == wanted:
+        if not holds or holds("".join(out)) == wanted:
             return "".join(out)
 
 

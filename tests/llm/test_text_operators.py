@@ -52,6 +52,17 @@ def test_surrogates_keep_form_and_tell_entities_apart(spark):
     assert len(numbers) == 5000
 
 
+def test_short_names_always_change_and_stay_apart(spark):
+    # Made-up names.
+    names = ["Al", "El", "Jo", "Jan", "Ian", "Ana", "Eva", "Bo", "Al Jones", "Jo Li"]
+    for n in range(200):
+        found = [surrogates.surrogate("name", name, b"key %d" % n) for name in names]
+        assert len(set(found)) == len(names) and all(a != b for a, b in zip(names, found, strict=True))
+    rows = [("name", a, b) for a, b in zip(names, found, strict=True)]
+    check = lambda rows: surrogates.collisions(spark.createDataFrame(rows, "kind string, entity string, surrogate string")).count()
+    assert check(rows) == 0 and check([*rows, ("name", "Al", "Ed")]) == check([*rows, ("name", "Other", found[0])]) == 1
+
+
 def test_surrogates_of_names():
     replaced = lambda text: surrogates.replace_entities(text, b"key", {})[0]
     out = replaced("Mr. John Paul Smith met Frau Dr. Anna van der Berg. Smith said that John left; Berg's car stayed.")
