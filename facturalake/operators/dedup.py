@@ -6,18 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturalake.plans_common import IDENTITY_COLS
-from facturalake.session import write_and_read
+from facturalake.session import scratch_folder, write_and_read
 
 
-def dedup_documents(records: DataFrame, order: tuple[str, ...] = ("source_name",)) -> DataFrame:
-    """Keep one document per tenant and identity: the first by ``order`` (smallest ``source_name``) wins.
+def dedup_documents(records: DataFrame) -> DataFrame:
+    """Keep one document per tenant and identity: the one with the smallest ``source_name`` wins.
 
     Adds ``kept`` and ``kept_source`` (the survivor's name, for every member of the group).
     Identity groups are copies of one document, so partitions stay small even when a
-    tenant or a supplier is very large.  Continuous ingestion orders by arrival
-    (``modification_time``, then ``source_name``).
+    tenant or a supplier is very large.
     """
-    w = Window.partitionBy(*IDENTITY_COLS).orderBy(*order)
+    w = Window.partitionBy(*IDENTITY_COLS).orderBy("source_name")
     first = F.first("source_name").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (records.withColumn("kept_source", first)
             .withColumn("kept", F.col("source_name") == F.col("kept_source")))
@@ -74,43 +73,38 @@ def load_new_documents(deduped: DataFrame, stored: DataFrame | None) -> DataFram
                           F.when(status == "existing", F.col("existing_id")).alias("existing_id"))
 
 
-def resolve_dedup_chains(records: DataFrame, stored: DataFrame, checkpoint: bool = True) -> DataFrame:
+def first_come(keys: DataFrame) -> DataFrame:
+    """(tenant_id, source_name) of the documents that load when each one blocks all later ones sharing a key with it.
+
+    ``keys`` has a row for each key of a document: tenant_id, source_name, ``place`` (its place in the order), kind, value.
+    A blocked document blocks nothing. In rounds, every undecided document that comes first on all of
+    its keys loads, and those sharing a key with it are decided too. Only undecided ones go into the next round.
+    """
+    spark, key, document = keys.sparkSession, ["tenant_id", "kind", "value"], ["tenant_id", "source_name"]
+    folder, undecided, number = scratch_folder(spark, "first-come"), keys, 0
+    while number == 0 or not undecided.isEmpty():
+        firsts = undecided.groupBy(*key).agg(F.min("place").alias("first"))
+        marked = write_and_read(undecided.join(firsts, key), "keys-and-firsts")
+        loaded = marked.groupBy(*document).agg(F.every(F.col("place") == F.col("first")).alias("loads")).where("loads")
+        loaded.select(*document).write.parquet(f"{folder}/round={number}")
+        loaded = spark.read.parquet(f"{folder}/round={number}")
+        taken = marked.where("place = first").join(loaded, document, "left_semi").select(*key).distinct()
+        decided = marked.join(taken, key, "left_semi").select(*document).distinct()
+        undecided = write_and_read(marked.drop("first").join(decided, document, "left_anti"), "undecided-keys")
+        number += 1
+    return spark.read.parquet(folder).select(*document)
+
+
+def resolve_dedup_chains(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Order-independent outcome per document when keys chain (A shares a CUFE with B, B a number with C).
 
-    Rows sharing a key with the ledger are ``already_loaded``.  Then, in rounds, every
-    undecided row that has the smallest ``source_name`` among undecided rows on each of
-    its keys is ``loaded``, and undecided rows sharing a key with a loaded row become
-    ``duplicate``.  Each round is a few equi joins on (tenant, kind, value); rounds repeat
-    until nothing is undecided.  The keys (a few short columns per document) are written
-    once and each round's state is written and read back, which cuts lineage between rounds.
+    Rows sharing a key with the ledger are ``already_loaded``. The others load by ``source_name``, unless they share
+    a key with one that has loaded: those are ``duplicate``.
     """
-    keys = incoming_keys(records).select("tenant_id", "source_name", "kind", "value")
-    if checkpoint:
-        keys = write_and_read(keys, "chain-keys")
-    stored_keys = ledger_keys(stored).select("tenant_id", "kind", "value").distinct()
-    loaded_before = keys.join(stored_keys, ["tenant_id", "kind", "value"], "left_semi").select(
-        "tenant_id", "source_name").distinct()
-    state = (keys.select("tenant_id", "source_name").distinct()
-             .join(loaded_before.withColumn("outcome", F.lit("already_loaded")), ["tenant_id", "source_name"], "left"))
-    if checkpoint:
-        state = write_and_read(state, "chain-state")
-    while state.filter(F.col("outcome").isNull()).limit(1).count() > 0:
-        open_rows = state.filter(F.col("outcome").isNull()).select("tenant_id", "source_name")
-        open_keys = keys.join(open_rows, ["tenant_id", "source_name"], "left_semi")
-        key_min = open_keys.groupBy("tenant_id", "kind", "value").agg(F.min("source_name").alias("first_name"))
-        losers = (open_keys.join(key_min, ["tenant_id", "kind", "value"])
-                  .filter(F.col("first_name") != F.col("source_name"))
-                  .select("tenant_id", "source_name").distinct())
-        winners = open_rows.join(losers, ["tenant_id", "source_name"], "left_anti")
-        winner_keys = keys.join(winners, ["tenant_id", "source_name"], "left_semi").select(
-            "tenant_id", "kind", "value").distinct()
-        dupes = (open_keys.join(winner_keys, ["tenant_id", "kind", "value"], "left_semi")
-                 .join(winners, ["tenant_id", "source_name"], "left_anti")
-                 .select("tenant_id", "source_name").distinct())
-        decided = (winners.withColumn("new_outcome", F.lit("loaded"))
-                   .unionByName(dupes.withColumn("new_outcome", F.lit("duplicate"))))
-        state = (state.join(decided, ["tenant_id", "source_name"], "left")
-                 .select("tenant_id", "source_name", F.coalesce("outcome", "new_outcome").alias("outcome")))
-        if checkpoint:
-            state = write_and_read(state, "chain-state")
-    return state
+    document = ["tenant_id", "source_name"]
+    keys = write_and_read(incoming_keys(records), "chain-keys")
+    stored_keys = ledger_keys(stored).select("tenant_id", "kind", "value")
+    known = write_and_read(keys.join(stored_keys, ["tenant_id", "kind", "value"], "left_semi").select(*document).distinct(), "stored-documents")
+    loaded = first_come(keys.join(known, document, "left_anti").withColumn("place", F.col("source_name")))
+    decided = known.withColumn("outcome", F.lit("already_loaded")).unionByName(loaded.withColumn("outcome", F.lit("loaded")))
+    return keys.select(*document).distinct().join(decided, document, "left").select(*document, F.coalesce("outcome", F.lit("duplicate")).alias("outcome"))

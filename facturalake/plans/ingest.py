@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facturalake.operators.dedup import dedup_documents, incoming_keys, match_ledger
+from facturalake.operators.dedup import dedup_documents, first_come, incoming_keys, match_ledger
 from facturalake.plans.folder_run import FolderRun, identity_text
 from facturalake.plans_common import IDENTITY_COLS
+from facturalake.session import write_and_read
 
 REJECTED = "rejected"
 
@@ -40,77 +41,78 @@ def identity_key() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in IDENTITY_COLS]))
 
 
-def payload_outcomes(run: FolderRun, stored: DataFrame | None, order: tuple[str, ...] = ("source_name",),
-                     seen: DataFrame | None = None, by_arrival: bool = False) -> DataFrame:
-    """One row per payload and per unusable archive: outcome, reason, detail and identity.
+def _rejected(run: FolderRun) -> DataFrame:
+    """Outcome rows of the archives and payloads set aside."""
+    return _reject_rows(run).select(
+        "tenant_id", "source_name", "file_id", "modification_time", F.lit(REJECTED).alias("outcome"), "reason", "detail",
+        F.lit(None).cast("string").alias("identity"))
 
-    ``stored`` is the ledger's documents table; with None only the in-run rules apply.
-    ``order`` picks the survivor among copies (the smallest ``source_name`` by default).
-    ``seen`` holds ``identity`` texts accepted by earlier batches of the same stream: a
-    payload repeating one of them is a duplicate however late it arrives.  With
-    ``by_arrival`` documents are taken file by file in arrival order, as continuous
-    ingestion sees them: a document sharing a key with a document of an earlier file is
-    already loaded, whether or not both files came in the same batch.
+
+def _match_stored(records: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``records`` with the stored document that each matches (nulls without a ledger)."""
+    if stored is None:
+        return records.withColumn("existing_id", F.lit(None).cast("bigint")).withColumn("existing_key", F.lit(None).cast("string"))
+    return match_ledger(records, stored)
+
+
+def _stored_as() -> Column:
+    """Which stored document a payload matches, and by which key."""
+    return F.concat("existing_key", F.lit(" stored as id "), F.col("existing_id").cast("string"))
+
+
+def payload_outcomes(run: FolderRun, stored: DataFrame | None) -> DataFrame:
+    """One row per payload and per unusable archive of a folder: outcome, reason, detail and identity.
+
+    Among copies the smallest ``source_name`` survives. ``stored`` is the ledger's documents table; with None
+    only the rules within the folder apply.
     """
-    no_identity = F.lit(None).cast("string").alias("identity")
-    rejects = _reject_rows(run).select(
-        "tenant_id", "source_name", "file_id", "modification_time", F.lit(REJECTED).alias("outcome"), "reason",
-        "detail", no_identity)
-    deduped = dedup_documents(candidate_records(run), order).withColumn("identity", identity_key())
-    earlier = F.lit(False)
-    if seen is not None:
-        # The history grows with the stream and the batch is small: filter the history by the
-        # batch's identities first (a semi join that can broadcast the batch side), then join
-        # the few hits back, so the history is scanned but never shuffled.
-        batch_ids = deduped.select("identity").distinct()
-        taken = seen.select("identity").join(batch_ids, "identity", "left_semi").distinct()
-        deduped = deduped.join(taken.withColumn("_seen", F.lit(True)), "identity", "left")
-        earlier = F.coalesce(F.col("_seen"), F.lit(False))
-    later_copy = ~F.col("kept") | earlier
-    dupes = deduped.filter(later_copy).select(
+    deduped = dedup_documents(candidate_records(run)).withColumn("identity", identity_key())
+    dupes = deduped.filter(~F.col("kept")).select(
         "tenant_id", "source_name", "file_id", "modification_time", F.lit("duplicate").alias("outcome"),
         F.lit("duplicate").alias("reason"),
-        F.when(~F.col("kept"), F.concat(identity_text(), F.lit(" kept in "), F.col("kept_source")))
-        .otherwise(F.concat(identity_text(), F.lit(" taken by an earlier batch"))).alias("detail"), "identity")
-    kept = deduped.filter(~later_copy)
-    if stored is None:
-        matched = (kept.withColumn("existing_id", F.lit(None).cast("bigint"))
-                   .withColumn("existing_key", F.lit(None).cast("string")))
-    else:
-        matched = match_ledger(kept, stored)
-    taken = F.lit(None).cast("string")
-    if by_arrival:
-        matched = _taken_by_earlier_files(matched)
-        taken = F.col("_taken")
-    stored_hit = F.col("existing_id").isNotNull()
-    loaded_before = stored_hit | taken.isNotNull()
+        F.concat(identity_text(), F.lit(" kept in "), F.col("kept_source")).alias("detail"), "identity")
+    matched = _match_stored(deduped.filter("kept"), stored)
+    known = F.col("existing_id").isNotNull()
     decided = matched.select(
         "tenant_id", "source_name", "file_id", "modification_time",
-        F.when(loaded_before, F.lit("already_loaded")).otherwise(F.lit("loaded")).alias("outcome"),
-        F.when(loaded_before, F.lit("already_loaded")).alias("reason"),
-        F.when(stored_hit, F.concat(F.col("existing_key"), F.lit(" stored as id "),
-                                    F.col("existing_id").cast("string"))).otherwise(taken).alias("detail"),
-        "identity")
-    return rejects.unionByName(dupes).unionByName(decided)
+        F.when(known, F.lit("already_loaded")).otherwise(F.lit("loaded")).alias("outcome"),
+        F.when(known, F.lit("already_loaded")).alias("reason"), F.when(known, _stored_as()).alias("detail"), "identity")
+    return _rejected(run).unionByName(dupes).unionByName(decided)
 
 
-def _taken_by_earlier_files(matched: DataFrame) -> DataFrame:
-    """Add ``_taken``: for a document not matched to the stored ledger that shares a CUFE, CUDE or
-    (sender, type, number) with another such document of a file that arrived earlier, the shared key.
+def arrival_outcomes(run: FolderRun, stored: DataFrame | None, earlier: DataFrame | None = None) -> DataFrame:
+    """The rows of ``payload_outcomes`` when payloads count one by one, by modification time and then name.
 
-    Arrival is (modification time, top-level file path).  Each key group holds the few
-    documents carrying that key, so the window stays small even for a large tenant.
+    A payload is a duplicate if one with its identity has loaded before it, in this batch or in
+    ``earlier`` (the ``identity`` texts that earlier batches loaded). It is already loaded if it shares a CUFE, CUDE or
+    (sender, type, number) with a document of ``stored`` or one that loaded before it. Payloads that
+    don't load block no later ones, so the rows don't depend on how files are grouped into batches.
     """
-    new = matched.filter(F.col("existing_id").isNull())
-    arrival = F.struct(F.col("modification_time"), F.substring_index(F.col("source_name"), "::", 1).alias("file"))
-    keys = incoming_keys(new).join(new.select("tenant_id", "source_name", arrival.alias("_arrival")),
-                                   ["tenant_id", "source_name"])
-    w = Window.partitionBy("tenant_id", "kind", "value")
-    later = (keys.withColumn("_first", F.min("_arrival").over(w)).filter(F.col("_first") < F.col("_arrival"))
-             .groupBy("tenant_id", "source_name")
-             .agg(F.min(F.concat(F.col("kind"), F.lit("="), F.col("value"), F.lit(" taken by an earlier file")))
-                  .alias("_taken")))
-    return matched.join(later, ["tenant_id", "source_name"], "left")
+    document = ["tenant_id", "source_name"]
+    found = _match_stored(candidate_records(run), stored).withColumn("identity", identity_key())
+    if earlier is None:
+        found = found.withColumn("seen", F.lit(False))
+    else:
+        # The history is only scanned: the batch is the smaller side, and few of its documents are in both.
+        known = earlier.select("identity").join(found.select("identity"), "identity", "left_semi").distinct()
+        found = found.join(known.withColumn("known", F.lit(True)), "identity", "left").withColumn("seen", F.col("known").isNotNull())
+    found = write_and_read(found.select(
+        *document, "file_id", "modification_time", "identity", "seen", "existing_id", "existing_key", identity_text().alias("shown"),
+        F.struct("modification_time", "source_name").alias("place"), "cufe", "cude", "sender_nit", "doc_type", "doc_number"), "arrived-documents")
+
+    new = found.where("existing_id is null and not seen")
+    keys = incoming_keys(new).unionByName(new.select(*document, F.lit("identity").alias("kind"), F.col("identity").alias("value")))
+    loaded = first_come(keys.join(new.select(*document, "place"), document)).withColumn("loads", F.lit(True))
+    found = found.join(loaded, document, "left")
+    copied = found.where("loads").groupBy("identity").agg(F.min("place").alias("first"))
+    found = found.join(copied, "identity", "left")
+    outcome = (F.when(F.col("loads"), "loaded").when(F.col("seen") | (F.col("first") < F.col("place")), "duplicate").otherwise("already_loaded"))
+    detail = (F.when(F.col("outcome") == "duplicate", F.concat("shown", F.lit(" loaded from "), F.coalesce("first.source_name", F.lit("an earlier batch"))))
+              .when(F.col("outcome") == "already_loaded", F.coalesce(_stored_as(), F.lit("shares a key with a document that arrived earlier"))))
+    decided = found.withColumn("outcome", outcome).select(
+        *document, "file_id", "modification_time", "outcome", F.when(F.col("outcome") != "loaded", F.col("outcome")).alias("reason"),
+        detail.alias("detail"), "identity")
+    return _rejected(run).unionByName(decided)
 
 
 def loaded_records(run: FolderRun, outcomes: DataFrame) -> DataFrame:

@@ -84,15 +84,12 @@ def declaration_sums(records: DataFrame) -> DataFrame:
 
 
 def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch: int,
-               base_documents: DataFrame | None = None, arrival_order: bool = False,
-               remember_identities: bool = False) -> DataFrame:
+               base_documents: DataFrame | None = None, arrival_order: bool = False) -> DataFrame:
     """Load ``files`` as batch ``batch`` of ``store`` and return the outcome of every payload.
 
     ``base_documents`` is a ledger documents table loaded before the store existed.  With
-    ``arrival_order`` the earliest file (modification time, then name) survives among
-    copies instead of the smallest name, and a document sharing a key with a document of
-    an earlier file is already loaded even when both files are in this batch; with ``remember_identities`` a copy of a document
-    taken by an earlier committed batch is a duplicate, however late it arrives.
+    ``arrival_order`` payloads count one by one by modification time and name, and the documents
+    that earlier batches loaded count as arrived before (see ``ingest.arrival_outcomes``).
     """
     if store.is_committed(batch):
         return store.read_part(batch, "payload_outcomes")
@@ -103,13 +100,12 @@ def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch:
             store.write_part(batch, "records", run.records)
         run = replace(run, records=store.read_part(batch, "records"))
         if "payload_outcomes" not in done:
-            order = ("modification_time", "source_name") if arrival_order else ("source_name",)
-            seen = None
-            if remember_identities:
+            stored = stored_documents(store, base_documents)
+            if arrival_order:
                 earlier = store.read("payload_outcomes")
-                seen = None if earlier is None else earlier.filter(F.col("identity").isNotNull())
-            outcomes = ingest.payload_outcomes(run, stored_documents(store, base_documents), order, seen,
-                                               by_arrival=arrival_order)
+                outcomes = ingest.arrival_outcomes(run, stored, None if earlier is None else earlier.where("outcome = 'loaded'"))
+            else:
+                outcomes = ingest.payload_outcomes(run, stored)
             store.write_part(batch, "payload_outcomes", outcomes)
         outcomes = store.read_part(batch, "payload_outcomes")
         if "rejects" not in done:

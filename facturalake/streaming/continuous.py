@@ -1,12 +1,10 @@
 """Ingest arriving invoice files batch by batch, with the ledger store as the only state.
 
 Each trigger of the file stream is loaded as one batch of the ledger store (see
-``plans.ledger_load``): payloads are rejected by the folder-run rules; among copies of a
-document the earliest file (modification time, then name) survives, also against
-documents taken by earlier batches, so a late copy is a duplicate; documents sharing a
-CUFE, CUDE or (sender, type, number) with the stored ledger or with documents loaded by
-earlier batches are already loaded; the rest are appended to the ledger tables, and the
-batch commits as one unit.
+``plans.ledger_load``). Payloads count one by one, by modification time and then name: a copy
+of a document that this stream has loaded is a duplicate, however late it arrives; one sharing a
+CUFE, CUDE or (sender, type, number) with a document then in the ledger is already loaded; the
+rest are appended to the ledger tables, and the batch commits as one unit.
 
 Spark's stream checkpoint fixes which files each batch number takes, and the store
 records which batches committed.  A restarted stream replays the last uncommitted batch
@@ -30,8 +28,7 @@ FILE_SCHEMA = ("file_id bigint, tenant_id string, path string, modification_time
 def load_trigger(files: DataFrame, batch: int, store: LedgerStore, type_map: DataFrame,
                  base_documents: DataFrame | None) -> None:
     """Load one trigger's files as batch ``batch`` of ``store`` (skipped when already committed)."""
-    ledger_load.load_batch(files, type_map, store, batch, base_documents, arrival_order=True,
-                           remember_identities=True)
+    ledger_load.load_batch(files, type_map, store, batch, base_documents, arrival_order=True)
 
 
 def start_ingestion(files: DataFrame, store: LedgerStore, checkpoint: str, type_map: DataFrame,

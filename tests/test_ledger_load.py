@@ -4,6 +4,8 @@ The invoice files are the hand-written ones of ``test_ingest`` (all made up for
 """
 
 import datetime
+import io
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,7 +124,7 @@ def test_later_batches_remember_documents(spark, type_map, tmp_path):
                              ("b/OLD.xml", document(number="FE70", uuid="CUFE-70", date="2022-02-01").encode())],
                      datetime.datetime(2026, 2, 1), first_id=10)
     for batch, f in ((0, early), (1, late)):
-        ledger_load.load_batch(f, type_map, store, batch, None, arrival_order=True, remember_identities=True)
+        ledger_load.load_batch(f, type_map, store, batch, None, arrival_order=True)
     got = {r["source_name"]: r["outcome"] for r in store.read("payload_outcomes").collect()}
     assert got == {"a/FE1.xml": "loaded", "a/NC1.xml": "loaded", "b/FE1-copy.xml": "duplicate",
                    "b/OLD.xml": "loaded"}
@@ -143,15 +145,34 @@ def test_arrival_order_does_not_depend_on_batches(spark, type_map, tmp_path):
         return spark.createDataFrame(rows, FILE_SCHEMA)
 
     one = LedgerStore(spark, str(tmp_path / "one"))
-    ledger_load.load_batch(frame([first, second], 0), type_map, one, 0, None, arrival_order=True,
-                           remember_identities=True)
+    ledger_load.load_batch(frame([first, second], 0), type_map, one, 0, None, arrival_order=True)
     two = LedgerStore(spark, str(tmp_path / "two"))
     for batch, item in enumerate((first, second)):
-        ledger_load.load_batch(frame([item], batch), type_map, two, batch, None, arrival_order=True,
-                               remember_identities=True)
+        ledger_load.load_batch(frame([item], batch), type_map, two, batch, None, arrival_order=True)
     expected = {"up/a.xml": "loaded", "up/b.xml": "already_loaded"}
     for store in (one, two):
         assert {r["source_name"]: r["outcome"] for r in store.read("payload_outcomes").collect()} == expected
     folder = LedgerStore(spark, str(tmp_path / "folder"))
     outcomes = ledger_load.load_batch(frame([first, second], 0), type_map, folder, 0, None)
     assert {r["outcome"] for r in outcomes.collect()} == {"loaded"}
+
+
+def test_only_loaded_documents_block_later_ones(spark, type_map, tmp_path):
+    # Made up: a copy of a stored document, a chain of shared keys, and an archive with one number twice.
+    stored = spark.createDataFrame([(7, T, "FE90", "invoice", "CUFE-90", None, "800100200")],
+                                   "id bigint, tenant_id string, document_id string, document_type string, cufe string, cude string, sender_nit string")
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as members:
+        members.writestr("1.xml", document(number="FE95", uuid="CUFE-95A"))
+        members.writestr("2.xml", document(number="FE95", uuid="CUFE-95B"))
+    items = [("a.xml", document(number="FE90", uuid="CUFE-90").encode()), ("b.xml", document(number="FE90", uuid="CUFE-90").encode()),
+             ("c.xml", document(number="FE91", uuid="CUFE-91").encode()), ("d.xml", document(number="FE91", uuid="CUFE-92").encode()),
+             ("e.xml", document(number="FE92", uuid="CUFE-92").encode()), ("f.xml", document(number="FE92", uuid="CUFE-93").encode()),
+             ("g.xml", document(number="FE99", uuid="CUFE-91").encode()), ("h.zip", archive.getvalue())]
+    expected = {"a.xml": "already_loaded", "b.xml": "already_loaded", "c.xml": "loaded", "d.xml": "already_loaded", "e.xml": "loaded",
+                "f.xml": "already_loaded", "g.xml": "duplicate", "h.zip::1.xml": "loaded", "h.zip::2.xml": "already_loaded"}
+    for name, cuts in (("one", [0, 8]), ("three", [0, 3, 5, 8])):
+        store = LedgerStore(spark, str(tmp_path / name))
+        for batch, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            ledger_load.load_batch(file_rows(spark, items[start:end], first_id=start), type_map, store, batch, stored, arrival_order=True)
+        assert {r["source_name"]: r["outcome"] for r in store.read("payload_outcomes").collect()} == expected
