@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -90,15 +91,18 @@ def shape_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]], identifiers: str = IDENTIFIERS, least: float = LEAST_NOVELTY) -> list[tuple[int, int, int]]:
-    """Spans of incompressible strings near sensitive words that overlap no known span."""
+    """Spans of incompressible strings near sensitive words that overlap no known span; ``known`` is sorted by start."""
     words = [word.span() for word in SENSITIVE.finditer(text)]
     if not words:
         return []
     near = set()
-    for _, end in words:
-        near.update(CANDIDATE.match(text, m.start()).span() for m in CANDIDATE.finditer(text, end, end + REACH + LEAST_LENGTH))
     every = [m.span() for m in CANDIDATE.finditer(text)]
-    starts = [start for start, _ in words]
+    starts, ends = [start for start, _ in words], [b for _, b in every]
+    for (_, end), following in zip(words, [*starts[1:], len(text)], strict=True):  # after a word, up to the next
+        limit = min(end + REACH, following)
+        for a, b in every[bisect_right(ends, end) : bisect_right(every, (limit, len(text)))]:
+            if min(b, following) - max(a, end) >= LEAST_LENGTH:
+                near.add((max(a, end), min(b, following)))
     for a, b in every:  # before a word, or up to one within the string
         i = bisect_left(starts, min(b, a + LEAST_LENGTH))
         if i < len(starts) and starts[i] - b <= REACH:
@@ -117,8 +121,9 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], identifiers: str =
             near.update(span for span, own in zip(group, hit, strict=True) if not own)
             lines |= dict.fromkeys((b for _, b in group), (group[0][0], group[-1][1]))
     found: list[tuple[int, int, int]] = []
+    known_starts, furthest = [start for start, _, _ in known], [0, *accumulate((end for _, _, end in known), max)]
     for a, b in sorted(near):
-        taken = any(s < b and a < e for s, _, e in known) or (found and a < found[-1][2])
+        taken = furthest[bisect_left(known_starts, b)] > a or (found and a < found[-1][2])
         if not taken and novelty(text, a, b, identifiers, lines.get(b)) >= needed_novelty(text[a:b], least):
             found.append((a, KINDS.index("novel"), b))
     return found
