@@ -18,29 +18,71 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.I)
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|td|th)\b[^>]*>", re.I)
 _TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
-_LINK = re.compile(r"""<(a|img|link|script|iframe|source)\b[^>]*?\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+_HTML, _LANGUAGE = re.compile(r"<html\b[^>]*>", re.I), re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.I)
+_LINKING = re.compile(r"<(a|img|link|script|iframe|source)\b", re.I)
+_TARGET = re.compile(r"""\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 RECORD = "response_id string, warc_type string, record_id string, target_uri string, block string, record string"
 
 
+def without_hidden(page: str) -> str:
+    """The page with a space in place of comments and of elements that show no text; those never closed stay.
+
+    The end of each kind is looked for only until there is none left, so that pages of unclosed tags take no longer than others.
+    """
+    kept, start, at, unclosed = [], 0, 0, set()
+    while opened := _HIDDEN.search(page, at):
+        kind, at = (opened[2] or "").lower(), opened.end()
+        if kind in unclosed:
+            continue
+        closed = re.compile(rf"</{kind}\s*>" if kind else "-->", re.I).search(page, at)
+        if closed:
+            kept.append(page[start : opened.start()])
+            start = at = closed.end()
+        else:
+            unclosed.add(kind)
+    return " ".join([*kept, page[start:]])
+
+
 def page_text(page: str) -> str:
     """The visible text of an HTML page, one line for each block."""
-    text = _TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    page = without_hidden(page)
+    closed = page.rfind(">") + 1  # no tag ends after it
+    text = _TAGS.sub("", _BREAKS.sub("\n", page[:closed])) + page[closed:]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_links(page: str) -> list[dict]:
+    """Tag and address of each link, in page order."""
+    links, at, tag_end, target = [], 0, -1, _TARGET.search(page)
+    while target and (tag := _LINKING.search(page, at)):
+        if target.start() < tag.end():
+            target = _TARGET.search(page, tag.end())
+        if tag_end < tag.end():
+            tag_end = page.find(">", tag.end())
+            tag_end = len(page) if tag_end < 0 else tag_end
+        if target and target.start() < tag_end:
+            links.append({"tag": tag[1].lower(), "url": html.unescape(target[1] or target[2] or target[3] or "")})
+            at = target.end()
+        else:
+            at = tag_end
+    return links
+
+
 def page_facts(page: str) -> dict:
     """Title, declared language and links of an HTML page, in page order."""
-    title, language = _TITLE.search(page), _LANGUAGE.search(page)
-    links = [{"tag": m[1].lower(), "url": html.unescape(m[2] or m[3] or m[4] or "")} for m in _LINK.finditer(page)]
-    return {"title": " ".join(html.unescape(title[1]).split()) if title else None, "language": language[1] if language else None, "links": links}
+    closed = page[: page.rfind(">") + 1]
+    title = _TITLE.search(closed)
+    title_end = title and _TITLE_END.search(closed, title.end())
+    language = next((found for tag in _HTML.finditer(closed) if (found := _LANGUAGE.search(tag[0]))), None)
+    return {"title": " ".join(html.unescape(closed[title.end() : title_end.start()]).split()) if title_end else None,
+            "language": language[1] if language else None, "links": page_links(page)}
 
 
 def digest(block: bytes) -> str:

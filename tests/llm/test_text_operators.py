@@ -4,6 +4,7 @@ import os
 import random
 import re
 import string
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,22 @@ def test_page_records_link_to_their_response(spark):
 @pytest.mark.parametrize("operator", [lambda c: secret_scan.find_secrets(c), lambda c: surrogates.pseudonymise(c, b"key")])
 def test_empty_tables(spark, operator):
     assert texts(spark, []).select(operator(F.col("text"))).count() == 0
+
+
+# Made-up passwords and broken pages.
+def test_long_texts_take_time_in_proportion():
+    lines = "password = abcdefghijklmnop\n" * 40_000
+    known = secret_scan.shape_spans(lines)
+    started = time.monotonic()
+    assert len(known) == 40_000 and secret_scan.novel_spans(lines, known) == []
+    for opened in ("<script ", "<!--", "<title>", "<a ", '<a href="', "<p ", "<html "):
+        page = "Text. " + opened * 100_000
+        assert warc_derivatives.page_text(page).startswith("Text.")
+        warc_derivatives.page_facts(page)
+    assert time.monotonic() - started < 60  # hours, if every tag or password looked through all the others
+
+
+def test_pages_keep_what_unclosed_tags_hold():
+    page = "<title>A &amp; B</title ><html lang='es'><p>one<script>x</script >two<!-- c --><b>three</b><!-- four <a href=/x>five</a> <img alt=1><img src='y z'"
+    assert warc_derivatives.page_text(page) == "A & B\none two threefive <img src='y z'"
+    assert warc_derivatives.page_facts(page) == {"title": "A & B", "language": "es", "links": [{"tag": "a", "url": "/x"}, {"tag": "img", "url": "y z"}]}
