@@ -10,9 +10,12 @@ pairs of blocks are compared, exactly and in double precision.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,15 +73,16 @@ def ordered_blocks(nodes: DataFrame, directions: np.ndarray, epsilon: float) ->
 
     def cut(batches):
         held: list[tuple] = []
+        place, task = count(), TaskContext.get().partitionId()
         for batch in batches:
             held.append(tuple(np.asarray(batch.column(c)) for c in ("node", "copies")) + tuple(matrix(batch.column(c)) for c in ("embedding", "places")))
             rows = [np.concatenate(x) for x in zip(*held, strict=True)]
             whole = len(rows[0]) // BLOCK_ROWS * BLOCK_ROWS
             for start in range(0, whole, BLOCK_ROWS):
-                yield pa.RecordBatch.from_pylist([block(*(x[start : start + BLOCK_ROWS] for x in rows))])
+                yield pa.RecordBatch.from_pylist([block(*(x[start : start + BLOCK_ROWS] for x in rows)) | {"task": task, "place": next(place)}])
             held = [tuple(x[whole:] for x in rows)]
         if held and len(held[0][0]):
-            yield pa.RecordBatch.from_pylist([block(*held[0])])
+            yield pa.RecordBatch.from_pylist([block(*held[0]) | {"task": task, "place": next(place)}])
 
     placed = nodes.select("node", "copies", "embedding", project("embedding").alias("places"))
     grid = [F.floor(F.col("places")[i] / epsilon).alias(f"cell{i}") for i in range(DIRECTIONS)]
@@ -87,9 +91,9 @@ def ordered_blocks(nodes: DataFrame, directions: np.ndarray, epsilon: float) ->
     parts = max(1, math.ceil(placed.count() / (16 * BLOCK_ROWS)))
     placed = placed.repartitionByRange(parts, *order, "node").sortWithinPartitions(*order, "node").select("node", "copies", "embedding", "places")
     boxes = ", ".join(f"{c} double" for c in [*_LOW, *_HIGH])
-    blocks = write_and_read(placed.mapInArrow(cut, f"ids binary, copies binary, vectors binary, {boxes}"), "vector-blocks")
-    # Numbers in the order of the first direction's boxes; there is one row for each thousand vectors.
-    number = F.row_number().over(Window.orderBy(*_LOW, *_HIGH, F.xxhash64("ids"))) - 1
+    blocks = write_and_read(placed.mapInArrow(cut, f"ids binary, copies binary, vectors binary, {boxes}, task bigint, place bigint"), "vector-blocks")
+    # Numbers in grid order, so that intervals stay compact; there is one row for each thousand vectors.
+    number = F.row_number().over(Window.orderBy("task", "place")) - 1
     numbered = blocks.select(F.xxhash64("ids").alias("key"), *_LOW, *_HIGH, number.alias("block"))
     return write_and_read(blocks.select(F.xxhash64("ids").alias("key"), "ids", "copies", "vectors").join(numbered, "key").drop("key"), "numbered-blocks")
 
@@ -152,21 +156,28 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(embedding.isNotNull() & ~bad & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
+def links_of_size(nodes: DataFrame, size: int, cosine: float) -> DataFrame:
+    """(node, n_links, root) for the linked ones of ``nodes``, all of which have ``size`` components."""
+    epsilon = math.sqrt(2 - 2 * cosine)
+    blocks = ordered_blocks(nodes, principal_directions(nodes, size), epsilon)
+    return write_and_read(compare_blocks(near_blocks(blocks, epsilon), blocks, size, cosine), "vector-links")
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of each row of ``vectors`` (vec_id, embedding).
 
     Vectors link when their cosine is ``cosine`` or more; n_links counts the others linked directly,
     component_id is the smallest vec_id reachable, and kept marks the vector that it names. Null,
-    zero and non-finite vectors link with nothing, nor do those shorter than the longest. Equal vectors are compared as one.
+    zero and non-finite vectors link with nothing, and others only with vectors of their own length. Equal vectors are compared as one.
     """
-    epsilon = math.sqrt(2 - 2 * cosine)
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    size = rows.where(usable(F.col("embedding"))).agg(F.max(F.size("embedding"))).first()[0] or 1
-    fit = F.when(usable(F.col("embedding")) & (F.size("embedding") == size), F.xxhash64("embedding"))
+    fit = F.when(usable(F.col("embedding")), F.xxhash64("embedding"))
     nodes = rows.withColumn("node", fit).where("node is not null").groupBy("node").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("least"))
-    nodes = write_and_read(nodes, "vector-nodes")
-    blocks = ordered_blocks(nodes, principal_directions(nodes, size), epsilon)
-    links = write_and_read(compare_blocks(near_blocks(blocks, epsilon), blocks, size, cosine), "vector-links")
+    nodes = write_and_read(nodes.withColumn("size", F.size("embedding")), "vector-nodes")
+    # One row for each length that several different vectors have.
+    sizes = [r["size"] for r in nodes.groupBy("size").count().where("count > 1").orderBy("size").collect()]
+    none = vectors.sparkSession.createDataFrame([], "node bigint, n_links bigint, root bigint")
+    links = reduce(DataFrame.unionByName, [links_of_size(nodes.where(F.col("size") == size), size, cosine) for size in sizes], none)
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "node")

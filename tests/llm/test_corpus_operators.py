@@ -73,6 +73,11 @@ def test_vector_links_equal_brute_force(spark):
     assert epsilon_join.link_vectors(rows.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [1.0] * 4)], "vec_id bigint, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in epsilon_join.link_vectors(rows).collect()} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_fingerprint_search_finds_all_within_the_radius(spark):
     rng = np.random.default_rng(3)
     rows = [[int(x) for x in rng.integers(-(2**62), 2**62, 2)] for _ in range(20)]
