@@ -16,7 +16,7 @@ from facturalake.functions.dates import parse_issue_date, parse_issue_time
 from facturalake.functions.tax import percent_to_rate, tax_code_digits
 from facturalake.operators import dedup, documents as D, exports, ledger_rows, notes, reports, revisions
 from facturalake.operators.ledger_model import Ledger
-from facturalake.plans import ingest, ledger_load
+from facturalake.plans import ingest, ledger_copy, ledger_load
 from facturalake.plans.folder_run import FolderRun, prepare_run
 from facturalake.session import scratch_folder, write_and_read
 from facturalake.sources import files as S
@@ -278,6 +278,21 @@ def ledger_tables(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("line_rows", zero).alias("line_rows"), F.coalesce("tax_rows", zero).alias("tax_rows"))
 
 
+def ledger_write_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Load the folder into a copy of the ledger, and compare what storage gives back with the documents that went in.
+
+    Fails when a row that the ledger held before has changed in the copy, which lies in a new folder under the checkpoint folder.
+    """
+    run, outcomes = _outcomes(spark, root)
+    records = write_and_read(ingest.loaded_records(run, outcomes), "loaded-records")
+    batch = ledger_load.tenant_batch_id(ledger_load.run_key(read_table(spark, root, "invoice_files")))
+    stored = Ledger.read(spark, root)
+    copy = ledger_copy.append_to_copy(stored, records, batch, scratch_folder(spark, "ledger-copy"))
+    if changed := ledger_copy.changed_tables(stored, copy, records):
+        raise RuntimeError(f"the load changed earlier rows of {', '.join(changed)}")
+    return ledger_copy.verify_documents(copy, records)
+
+
 def folder_ledger(run: FolderRun) -> tuple[Ledger, DataFrame]:
     """Ledger-shaped tables of the documents one folder would load, ignoring the stored ledger,
     and those documents' records (written once and read back)."""
