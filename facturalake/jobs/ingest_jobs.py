@@ -316,15 +316,25 @@ def export_folder_reports(spark: SparkSession, root: str) -> DataFrame:
     return declaration
 
 
+def _arrived_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the folder's documents that are new or in the ledger already: those that may revise stored ones."""
+    run, outcomes = _outcomes(spark, root)
+    arrived = outcomes.filter(F.col("outcome").isin("loaded", "already_loaded")).select("tenant_id", "source_name")
+    return write_and_read(run.records.join(arrived, ["tenant_id", "source_name"], "left_semi"), "revisions")
+
+
+def preview_document_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What the folder's documents would change in stored ones, field by field; nothing is written to the ledger."""
+    return revisions.preview_revisions(Ledger.read(spark, root), _arrived_records(spark, root))
+
+
 def upsert_revised_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write the ledger in which incoming revisions replace stored documents with the same key, and list its documents.
 
     The merged ledger goes to a new folder under the checkpoint folder, with the ids of the replaced
     documents beside it in ``replaced_documents``; their number is logged.
     """
-    run, outcomes = _outcomes(spark, root)
-    arrived = outcomes.filter(F.col("outcome").isin("loaded", "already_loaded")).select("tenant_id", "source_name")
-    revised = write_and_read(run.records.join(arrived, ["tenant_id", "source_name"], "left_semi"), "revisions")
+    revised = _arrived_records(spark, root)
     folder = scratch_folder(spark, "merged-ledger")
     merged, incoming = write_merged_ledger(Ledger.read(spark, root), revised, folder)
     counts = merged.lines.groupBy("tenant_id", F.col("document_id").alias("id")).agg(F.count(F.lit(1)).alias("line_count"))

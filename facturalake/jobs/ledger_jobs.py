@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facturalake.operators import ledger_checks, matching, numbering, questions, reports, vat_returns
+from facturalake.operators import ledger_checks, load_audit, matching, numbering, questions, reports, third_parties, vat_returns
 from facturalake.operators.ledger_model import Ledger
 from facturalake.session import scratch_folder
 from facturalake.tables import read_table
@@ -177,6 +177,39 @@ def vat_return(spark: SparkSession, root: str) -> DataFrame:
     return vat_returns.vat_return(read_table(spark, root, "inv_documents"), read_table(spark, root, "inv_taxes"), read_table(spark, root, "tenants"))
 
 
+def late_documents_vat(spark: SparkSession, root: str) -> DataFrame:
+    """VAT per filing period and period of loading, to correct returns that were filed before late documents came."""
+    lg = _ledger(spark, root)
+    return vat_returns.late_vat(lg.documents, lg.taxes, read_table(spark, root, "tenants"), lg.batches)
+
+
+def third_party_annual_report(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, sales, VAT and withholdings per third party and year."""
+    lg = _ledger(spark, root)
+    return third_parties.annual_report(lg.documents, lg.lines, lg.taxes, read_table(spark, root, "tenants"))
+
+
+def party_master(spark: SparkSession, root: str) -> DataFrame:
+    """One record per tenant and NIT, with the spelling, mail and city used most."""
+    return third_parties.party_master(read_table(spark, root, "inv_parties"))
+
+
+def ledger_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stored documents whose header totals disagree with their lines and taxes."""
+    lg = _ledger(spark, root)
+    return load_audit.totals_check(lg.documents, lg.lines, lg.taxes)
+
+
+def ledger_load_parts(spark: SparkSession, root: str) -> DataFrame:
+    """What each load batch wrote to each ledger table, and whether it was committed."""
+    return load_audit.load_parts(_ledger(spark, root))
+
+
+def undo_failed_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Write a copy of the ledger without the documents of failed batches, and list these for another load."""
+    return load_audit.undo_failed_loads(_ledger(spark, root), scratch_folder(spark, "cleaned-ledger"))
+
+
 def missing_invoice_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Runs of numbers that the tenants' own document series skip."""
     return numbering.missing_numbers(read_table(spark, root, "inv_documents"), read_table(spark, root, "tenants"))
@@ -222,6 +255,11 @@ def match_parties_approx(spark: SparkSession, root: str) -> DataFrame:
                                          read_table(spark, root, "inv_parties"))
 
 
+def match_parties_approx_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the exact party matches that the approximate matcher finds, per tenth of the score."""
+    return matching.recall_by_score(match_parties(spark, root), match_parties_approx(spark, root))
+
+
 def documents_by_fuzzy_party(spark: SparkSession, root: str) -> DataFrame:
     """Documents of the best-matching party of each typed name scoring at least 0.30."""
     return matching.documents_by_fuzzy_party(read_table(spark, root, "party_lookups"),

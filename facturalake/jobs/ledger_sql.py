@@ -251,6 +251,92 @@ SELECT tenant_id, document_type, prefix, number + 1 AS first_missing, following
 FROM followed WHERE following > number + 1
 """
 
+OWN_SIDES = """
+SELECT d.*, 'sale' AS direction, d.receiver_nit AS other_nit FROM inv_documents d JOIN tenants t ON t.id = d.tenant_id AND t.nit = d.sender_nit
+WHERE d.issue_date IS NOT NULL
+UNION ALL
+SELECT d.*, 'purchase', d.sender_nit FROM inv_documents d JOIN tenants t ON t.id = d.tenant_id AND t.nit = d.receiver_nit
+WHERE d.issue_date IS NOT NULL
+"""
+
+THIRD_PARTY_ANNUAL_REPORT = f"""
+WITH sides AS ({OWN_SIDES}),
+amounts AS (
+    SELECT document_id AS id, 'base' AS kind, base AS amount FROM inv_lines
+    UNION ALL SELECT document_id, tax_code, tax_amount FROM inv_taxes
+    UNION ALL SELECT id, 'document', 0 FROM inv_documents)
+SELECT tenant_id, year(issue_date) AS year, direction, coalesce(nullif(other_nit, ''), 'Sin NIT') AS nit, count(DISTINCT s.id) AS documents,
+       coalesce(sum(signed) FILTER (kind = 'base'), 0) AS base, coalesce(sum(signed) FILTER (kind = '1'), 0) AS vat,
+       coalesce(sum(signed) FILTER (kind = '6'), 0) AS income_withheld, coalesce(sum(signed) FILTER (kind = '7'), 0) AS ica_withheld,
+       coalesce(sum(signed) FILTER (kind = '8'), 0) AS vat_withheld
+FROM (SELECT s.*, a.kind, CASE document_type WHEN 'credit_note' THEN -a.amount ELSE a.amount END AS signed FROM sides s JOIN amounts a ON a.id = s.id) s
+GROUP BY ALL
+"""
+
+LATE_DOCUMENTS_VAT = f"""
+WITH sides AS ({OWN_SIDES}),
+vat AS (SELECT document_id, sum(tax_amount) AS vat FROM inv_taxes WHERE tax_code = '1' GROUP BY 1),
+dated AS (
+    SELECT s.tenant_id, s.id, direction, CASE document_type WHEN 'credit_note' THEN -vat ELSE vat END AS vat,
+           year(issue_date) || '-C' || ((month(issue_date) - 1) // 4 + 1) AS period,
+           coalesce(year(created_at) || '-C' || ((month(created_at) - 1) // 4 + 1), 'unknown') AS loaded_in
+    FROM sides s LEFT JOIN vat v ON v.document_id = s.id LEFT JOIN load_batches b ON b.id = s.batch_id AND b.tenant_id = s.tenant_id)
+SELECT tenant_id, period, loaded_in, count(DISTINCT id) AS documents, coalesce(sum(vat) FILTER (direction = 'sale'), 0) AS collected,
+       coalesce(sum(vat) FILTER (direction = 'purchase'), 0) AS deductible, loaded_in <> 'unknown' AND loaded_in > period AS late
+FROM dated GROUP BY tenant_id, period, loaded_in
+"""
+
+PARTY_MASTER = r"""
+WITH p AS (
+    SELECT tenant_id, nit, role, document_id, nullif(trim(razon_social, E' \t\r\n'), '') AS name,
+           nullif(trim(correo, E' \t\r\n'), '') AS email, nullif(trim(municipio, E' \t\r\n'), '') AS city
+    FROM inv_parties WHERE trim(nit, E' \t\r\n') <> ''),
+best_name AS (SELECT tenant_id, nit, name FROM p WHERE name IS NOT NULL GROUP BY tenant_id, nit, name QUALIFY row_number() OVER (PARTITION BY tenant_id, nit ORDER BY count(*) DESC, name) = 1),
+best_email AS (SELECT tenant_id, nit, email FROM p WHERE email IS NOT NULL GROUP BY tenant_id, nit, email QUALIFY row_number() OVER (PARTITION BY tenant_id, nit ORDER BY count(*) DESC, email) = 1),
+best_city AS (SELECT tenant_id, nit, city FROM p WHERE city IS NOT NULL GROUP BY tenant_id, nit, city QUALIFY row_number() OVER (PARTITION BY tenant_id, nit ORDER BY count(*) DESC, city) = 1)
+SELECT g.*, n.name AS legal_name, e.email, c.city
+FROM (SELECT tenant_id, nit, count(DISTINCT name) AS spellings, count(DISTINCT document_id) FILTER (role = 'supplier') AS as_supplier,
+             count(DISTINCT document_id) FILTER (role = 'customer') AS as_customer FROM p GROUP BY ALL) g
+LEFT JOIN best_name n USING (tenant_id, nit) LEFT JOIN best_email e USING (tenant_id, nit) LEFT JOIN best_city c USING (tenant_id, nit)
+"""
+
+LEDGER_TOTALS_CHECK = """
+SELECT * FROM (
+    SELECT id, tenant_id, document_id, coalesce(lm_subtotal_sin_impuestos, 0) - base AS subtotal_diff,
+           coalesce(lm_total_con_impuestos, 0) - base - tax AS taxed_diff, coalesce(lm_total_a_pagar, 0) - total AS payable_diff
+    FROM (SELECT d.*, coalesce((SELECT sum(base) FROM inv_lines l WHERE l.document_id = d.id), 0) AS base,
+                 coalesce((SELECT sum(total) FROM inv_lines l WHERE l.document_id = d.id), 0) AS total,
+                 coalesce((SELECT sum(tax_amount) FROM inv_taxes x WHERE x.document_id = d.id AND line_id IS NOT NULL
+                           AND (tax_code IS NULL OR tax_code NOT IN ('6', '7', '8'))), 0) AS tax FROM inv_documents d))
+WHERE subtotal_diff <> 0 OR taxed_diff <> 0 OR payable_diff <> 0
+"""
+
+LEDGER_LOAD_PARTS = """
+WITH batches AS (SELECT tenant_id, id AS batch_id FROM load_batches UNION SELECT tenant_id, batch_id FROM inv_documents),
+rows AS (
+    SELECT id, 'documents' AS part, 'x' AS kind FROM inv_documents UNION ALL SELECT document_id, 'parties', role FROM inv_parties
+    UNION ALL SELECT document_id, 'lines', 'x' FROM inv_lines UNION ALL SELECT document_id, 'taxes', 'x' FROM inv_taxes),
+per_document AS (
+    SELECT d.tenant_id, d.batch_id, p.part, count(r.id) AS n,
+           count(DISTINCT r.kind) FILTER (r.kind IN ('x', 'supplier', 'customer')) < CASE p.part WHEN 'parties' THEN 2 ELSE 1 END AS lacking
+    FROM inv_documents d CROSS JOIN (SELECT DISTINCT part FROM rows) p LEFT JOIN rows r ON r.id = d.id AND r.part = p.part
+    GROUP BY d.id, d.tenant_id, d.batch_id, p.part)
+SELECT b.tenant_id, b.batch_id, p.part, coalesce(sum(n), 0) AS row_count, count(*) FILTER (lacking) AS incomplete,
+       EXISTS (SELECT 1 FROM load_batches l WHERE l.id = b.batch_id AND l.tenant_id = b.tenant_id AND lower(trim(l.status)) IN ('done', 'finished', 'ok')) AS committed
+FROM batches b CROSS JOIN (SELECT unnest(['documents', 'parties', 'lines', 'taxes']) AS part) p
+LEFT JOIN per_document d ON d.tenant_id = b.tenant_id AND d.batch_id = b.batch_id AND d.part = p.part
+GROUP BY b.tenant_id, b.batch_id, p.part
+"""
+
+UNDO_FAILED_LOADS = """
+SELECT d.id, d.tenant_id, d.batch_id, d.document_id, d.file_name,
+       (SELECT count(*) FROM inv_parties p WHERE p.document_id = d.id) AS party_rows,
+       (SELECT count(*) FROM inv_lines l WHERE l.document_id = d.id) AS line_rows,
+       (SELECT count(*) FROM inv_taxes x WHERE x.document_id = d.id) AS tax_rows
+FROM inv_documents d JOIN load_batches b ON b.id = d.batch_id AND b.tenant_id = d.tenant_id
+WHERE lower(trim(b.status)) IN ('error', 'failed', 'fail')
+"""
+
 REFERENCE_SQL = {
     "vat_return": VAT_RETURN,
     "missing_invoice_numbers": MISSING_INVOICE_NUMBERS,
@@ -279,4 +365,10 @@ REFERENCE_SQL = {
     "slowest_products": SLOWEST_PRODUCTS,
     "tenant_ledger_views": TENANT_LEDGER_VIEWS,
     "documents_by_party_name": DOCUMENTS_BY_PARTY_NAME,
+    "third_party_annual_report": THIRD_PARTY_ANNUAL_REPORT,
+    "late_documents_vat": LATE_DOCUMENTS_VAT,
+    "party_master": PARTY_MASTER,
+    "ledger_totals_check": LEDGER_TOTALS_CHECK,
+    "ledger_load_parts": LEDGER_LOAD_PARTS,
+    "undo_failed_loads": UNDO_FAILED_LOADS,
 }

@@ -107,6 +107,20 @@ def match_parties_approx(lookups: DataFrame, parties: DataFrame, k: int = 5, thr
     return _spread_and_rank(scores, lookups, directory, k)
 
 
+def recall_by_score(exact: DataFrame, approximate: DataFrame) -> DataFrame:
+    """How many of the ``exact`` matches ``approximate`` also holds, per tenth of the exact score; the last tenth includes 1.
+
+    Ranks may differ. It shows down to which score the approximate matcher's threshold can be trusted.
+    """
+    match = ["lookup_id", "nit", "razon_social", "role"]
+    same = F.expr(" and ".join(f"e.{c} <=> a.{c}" for c in match))
+    found = exact.alias("e").join(approximate.select(*match, F.lit(1).alias("hit")).distinct().alias("a"), same, "left")
+    # Scores are fractions of small sets: a score just below an edge is farther from it than this allowance for rounding.
+    tenth = F.least(F.lit(9), F.floor(F.col("score") * 10 + 1e-9))
+    return found.groupBy((tenth / 10).cast("decimal(2,1)").alias("band")).agg(
+        F.count("*").alias("expected"), F.count("hit").alias("found"), (F.count("hit") / F.count("*")).alias("recall"))
+
+
 def documents_by_fuzzy_party(lookups: DataFrame, parties: DataFrame, documents: DataFrame, threshold: float = 0.30,
                              limit: int = 200) -> DataFrame:
     """For lookups whose best match scores at least ``threshold``, that party's documents newest first.

@@ -45,3 +45,29 @@ def upsert_documents(ledger: Ledger, incoming: Ledger, incoming_keys: DataFrame)
         ledger.taxes.join(gone, ["tenant_id", "document_id"], "left_anti").unionByName(incoming.taxes),
         ledger.batches)
     return merged, replaced
+
+
+def preview_revisions(ledger: Ledger, records: DataFrame) -> DataFrame:
+    """Each field of a stored document that its incoming revision would change, with both values as text.
+
+    Matches and winners are those of ``upsert_documents`` and ``latest_revisions``. Empty text equals null, and a missing amount equals 0.
+    """
+    def text(name: str) -> Column:
+        return F.when(F.col(name) != "", F.col(name))
+
+    def money(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("decimal(24,2)").cast("string")
+
+    def fields(subtotal: str, total: str, payable: str, lines: Column) -> Column:
+        return F.struct(F.date_format("issue_date", "yyyy-MM-dd").alias("issue_date"), *[text(n).alias(n) for n in ("receiver_nit", "cufe", "cude")],
+                        money(subtotal).alias("subtotal"), money(total).alias("total"), money(payable).alias("payable"), lines.cast("string").alias("lines"))
+
+    new = fields("totals.subtotal", "totals.tax_inclusive", "totals.payable", F.size("lines"))
+    incoming = latest_revisions(records).select(*REVISION_KEY, "source_name", new.alias("new"))
+    counts = ledger.lines.groupBy(F.col("document_id").alias("id")).agg(F.count("*").alias("line_count"))
+    keyed = ledger.documents.select("*", *_key(F.col("sender_nit"), F.col("document_type"), F.col("document_id")))
+    old = fields("lm_subtotal_sin_impuestos", "lm_total_con_impuestos", "lm_total_a_pagar", F.coalesce("line_count", F.lit(0)))
+    pairs = keyed.join(incoming, REVISION_KEY).join(counts, "id", "left").select("tenant_id", "id", "source_name", old.alias("old"), "new")
+    names = pairs.schema["old"].dataType.names
+    changes = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"old.{n}").alias("old_value"), F.col(f"new.{n}").alias("new_value")) for n in names])
+    return pairs.select("tenant_id", "id", "source_name", F.inline(changes)).where("not old_value <=> new_value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facturalake.functions.dates import report_sign
+from facturalake.functions.dates import fiscal_period, report_sign
 from facturalake.operators.questions import tax_sums
 
 VAT = "1"
@@ -43,3 +43,23 @@ def vat_return(documents: DataFrame, taxes: DataFrame, tenants: DataFrame) -> Da
     period = F.concat(F.floor(F.col("number") / 3).cast("string"), F.lit("-C"), (F.col("number") % 3 + 1).cast("string"))
     return carried.select("tenant_id", period.alias("period"), "collected", "deductible", "credit_in",
                           F.greatest(balance, zero).cast(MONEY).alias("payable"), "credit_out")
+
+
+def late_vat(documents: DataFrame, taxes: DataFrame, tenants: DataFrame, batches: DataFrame) -> DataFrame:
+    """VAT of each tenant's filing periods by the period in which its documents were loaded.
+
+    Documents loaded in a later period than their own came after the return was due, so the filed return lacks them.
+    Sales, purchases and signs are those of ``vat_return``. Without a load time the period of loading is ``unknown``, which is never late.
+    """
+    own = tenants.select(F.col("id").alias("tenant_id"), F.col("nit").alias("own_nit"))
+    loads = batches.select("tenant_id", F.col("id").alias("batch_id"), fiscal_period(F.col("created_at")).alias("load_period"))
+    docs = (documents.where("issue_date is not null").join(own, "tenant_id").where("sender_nit = own_nit or receiver_nit = own_nit")
+            .join(tax_sums(taxes, code=VAT), ["tenant_id", "id"], "left").join(loads, ["tenant_id", "batch_id"], "left")
+            .withColumn("tax", F.col("tax") * report_sign(F.col("document_type"))))
+
+    def total(nit: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(nit) == F.col("own_nit"), F.col("tax"))), F.lit(0)).cast(MONEY)
+
+    sums = docs.groupBy("tenant_id", fiscal_period(F.col("issue_date")).alias("period"), F.coalesce("load_period", F.lit("unknown")).alias("loaded_in")).agg(
+        F.count("*").alias("documents"), total("sender_nit").alias("collected"), total("receiver_nit").alias("deductible"))
+    return sums.withColumn("late", (F.col("loaded_in") != "unknown") & (F.col("loaded_in") > F.col("period")))
