@@ -1,5 +1,6 @@
 """Operators on whole tables, against brute force over small rows."""
 
+import math
 import os
 import zlib
 
@@ -129,6 +130,21 @@ def test_mixture_stays_within_a_block_of_the_weights(spark):
         assert np.abs(np.cumsum(placed[:whole] == source) / 10 - blocks * weight / total).max() < 1
 
 
+def test_short_schedule_equals_a_plain_scheduler(spark):
+    share = {None: 0.05, "a": 0.45, "b": 0.3, "c": 0.2}
+    left = {(s, b) for s, n in zip(share, (3, 20, 25, 9)) for b in range(n)}
+    rows = [(s, b, share[s]) for s, b in left]
+    clock, wanted = 0, []
+    while left:
+        jobs = [(max(clock, math.floor(round(b / share[s], 6))), math.ceil(round((b + 1) / share[s], 6)), s or "", s, b) for s, b in left]
+        at, _, _, s, b = min(jobs, key=lambda j: j[:3])
+        clock = at + 1
+        left.remove((s, b))
+        wanted.append((s, b))
+    found = pfair_mix.earliest_deadline_first(spark.createDataFrame(rows, "source string, block long, share double")).orderBy("slot").collect()
+    assert [(r.source, r.block) for r in found] == wanted and [r.slot for r in found] == list(range(57))
+
+
 def test_mixture_places_every_row(spark):
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 0.7), (None, None)], "source string, weight double")
     found = {r.source: r.share for r in pfair_mix.shares(weights).collect()}
