@@ -23,6 +23,8 @@ DIMENSIONS = 1024
 TEXTS_PER_LANGUAGE = 5000
 UNDETERMINED = "und"
 _ROWS_AT_ONCE = 4096
+# Bytes of text that a task works on at once, several arrays of eight times that size; a longer text is handled alone.
+CHARS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANG
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             langs, start = batch.column("lang").to_pylist(), 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), CHARS_AT_ONCE):
                 vectors, names = text_vectors(texts), np.array(langs[start : start + len(texts)], dtype=object)
                 for name in set(names):
                     sums[name] = sums.get(name, 0) + vectors[names == name].sum(axis=0, dtype=np.float64)
@@ -138,7 +140,7 @@ def identify(text: Column, profiles: Profiles) -> Column:
     @F.arrow_udf("struct<lang string, score double>")
     def predict(column: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for texts in slices(column):
+        for texts in slices(column, CHARS_AT_ONCE):
             vectors = text_vectors(texts)
             cosines = vectors @ profiles.vectors.T if profiles.languages else np.zeros((len(texts), 1))
             best, known = cosines.argmax(axis=1), vectors.any(axis=1) & bool(profiles.languages)
