@@ -111,7 +111,8 @@ def within_radius(queries: DataFrame, stored: DataFrame, radius: int = RADIUS, b
     for i in reversed(used):
         first = F.when(F.bit_count(block(F.col("query"), i).bitwiseXOR(block(F.col("match"), i))) <= reach[i], i).otherwise(first)
     found = (F.col("q.block") == F.col("s.block")) & (F.col("q.bits") == F.col("s.bits")) & (distance(F.col("query"), F.col("match")) <= radius) & (first == F.col("q.block"))
-    return asked.alias("q").join(known.alias("s"), found).select("query", "match")
+    # Each query has over a thousand keys, which the size estimated for broadcasting leaves out.
+    return asked.alias("q").hint("merge").join(known.alias("s"), found).select("query", "match")
 
 
 def next_ids(docs: DataFrame) -> DataFrame:

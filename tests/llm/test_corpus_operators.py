@@ -90,6 +90,12 @@ def test_fingerprint_search_finds_all_within_the_radius(spark):
     assert found == {(tuple(a), tuple(b)) for a in rows for b in rows if apart(a, b) <= simhash.RADIUS}
 
 
+def test_fingerprint_search_broadcasts_no_keys(spark):
+    table = spark.createDataFrame([([1, 2],), ([3, 4],)], "fingerprint array<bigint>")
+    plan = simhash.within_radius(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprint_search_finds_edited_copies(spark):
     rng = np.random.default_rng(4)
     docs = []
