@@ -10,13 +10,14 @@ pairs of blocks are compared, exactly and in double precision.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from facturalake.llm.components import components
@@ -26,6 +27,11 @@ COSINE = 0.95
 DIRECTIONS = 8
 BLOCK_ROWS = 1024
 FANOUT = 8
+# Blocks are compared in squares, this many along each side of the grid order, or more when a side would have over SQUARE_BLOCKS blocks.
+SQUARES = 8
+SQUARE_BLOCKS = 128
+# More than a cosine can lose in single precision.
+ROUNDING = 1e-4
 
 _LOW, _HIGH = [f"low{i}" for i in range(DIRECTIONS)], [f"high{i}" for i in range(DIRECTIONS)]
 
@@ -41,6 +47,18 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def packed(vectors: np.ndarray) -> bytes:
+    """The components one after another, in single precision where that loses nothing."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return (single if (single == vectors).all() else vectors).tobytes()
+
+
+def unpacked(data: bytes, rows: int, size: int) -> np.ndarray:
+    single = len(data) == 4 * rows * size
+    return np.frombuffer(data, np.float32 if single else np.float64).reshape(rows, size).astype(np.float64)
+
+
 def principal_directions(nodes: DataFrame, size: int) -> np.ndarray:
     """The leading eigenvectors of the unit vectors' second moments, as columns."""
 
@@ -69,7 +87,7 @@ def ordered_blocks(nodes: DataFrame, directions: np.ndarray, epsilon: float) ->
 
     def block(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, places: np.ndarray) -> dict:
         box = dict(zip([*_LOW, *_HIGH], [*places.min(axis=0), *places.max(axis=0)], strict=True))
-        return {"ids": ids.tobytes(), "copies": copies.tobytes(), "vectors": vectors.tobytes()} | box
+        return {"ids": ids.tobytes(), "copies": copies.tobytes(), "vectors": packed(vectors)} | box
 
     def cut(batches):
         held: list[tuple] = []
@@ -124,30 +142,52 @@ def linked_rows(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple
         left, right = left_new, right_new
 
 
+def by_square(pairs: DataFrame, blocks: DataFrame) -> GroupedData:
+    """The blocks of each square of the grid order, with the ``partners`` that each is to be compared with.
+
+    A block is sent once to each square that needs it, not once for each pair, so what is sent
+    grows with the number of vectors, up to ``SQUARE_BLOCKS`` blocks a side.
+    """
+    n_blocks = blocks.count()
+    side = max(1, min(SQUARE_BLOCKS, math.ceil(n_blocks / SQUARES)))
+    square = [F.floor(F.col(c) / side).cast("int").alias(f"{c}_square") for c in "ab"]
+    ends = F.array(F.struct(F.col("a").alias("block"), F.col("b").alias("partner")), F.struct(F.col("b").alias("block"), F.lit(None).cast("int").alias("partner")))
+    needed = pairs.select(*square, F.explode(ends).alias("e")).groupBy("a_square", "b_square", "e.block").agg(F.collect_list("e.partner").alias("partners"))
+    # More partitions than squares, so that few squares share a task.
+    return needed.join(blocks, "block").repartition(2 * math.ceil(n_blocks / side) ** 2 + 1, "a_square", "b_square").groupBy("a_square", "b_square")
+
+
 def compare_blocks(pairs: DataFrame, blocks: DataFrame, size: int, cosine: float) -> DataFrame:
     """(node, n_links, root) for the linked vectors of each pair of blocks; root is one that a vector's links lead to."""
 
-    def compare(batches):
+    def linked(one: tuple, two: tuple, same: bool):
+        # In single precision first: only rows and columns that may have links are compared in double precision.
+        close = one[3] @ two[3].T >= cosine - ROUNDING
+        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        close = one[2][rows] @ two[2][columns].T >= cosine
+        if same:
+            close &= rows[:, None] != columns[None, :]
+        if close.any():
+            roots = linked_rows(close, one[0][rows], two[0][columns])
+            sides = [(one[0][rows], close @ two[1][columns], roots[0])]
+            if not same:
+                sides.append((two[0][columns], one[1][rows] @ close, roots[1]))
+            for own in sides:
+                some = own[1] > 0
+                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in own], names=["node", "n_links", "root"])
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, partners = {}, {}
         for batch in batches:
             for row in batch.to_pylist():
-                ids, copies = ([np.frombuffer(row[f"{side}_{c}"], np.int64) for side in "ab"] for c in ("ids", "copies"))
-                one, two = (units(np.frombuffer(row[f"{side}_vectors"], np.float64).reshape(-1, size)) for side in "ab")
-                close = one @ two.T >= cosine
-                if row["a"] == row["b"]:
-                    np.fill_diagonal(close, False)
-                rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-                if len(rows):
-                    close = close[np.ix_(rows, columns)]
-                    roots = linked_rows(close, ids[0][rows], ids[1][columns])
-                    sides = [(ids[0][rows], close @ copies[1][columns], roots[0])]
-                    if row["a"] != row["b"]:
-                        sides.append((ids[1][columns], copies[0][rows] @ close, roots[1]))
-                    for side in sides:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in side], names=["node", "n_links", "root"])
-
-    columns = ["ids", "copies", "vectors"]
-    left, right = (blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]) for side in "ab")
-    return pairs.join(right, "b").join(left, "a").mapInArrow(compare, "node bigint, n_links bigint, root bigint")
+                ids, copies = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies"))
+                vectors = units(unpacked(row["vectors"], len(ids), size))
+                held[row["block"]], partners[row["block"]] = (ids, copies, vectors, vectors.astype(np.float32)), row["partners"]
+        for a, others in partners.items():
+            for b in others:
+                yield from linked(held[a], held[b], a == b)
+
+    return by_square(pairs, blocks).applyInArrow(compare, "node bigint, n_links bigint, root bigint")
 
 
 def usable(embedding: Column) -> Column:

@@ -74,6 +74,24 @@ def test_vector_links_equal_brute_force(spark):
     assert epsilon_join.link_vectors(rows.limit(0)).count() == 0
 
 
+def test_vectors_in_many_blocks_link_across_squares(spark, monkeypatch):
+    monkeypatch.setattr(epsilon_join, "BLOCK_ROWS", 8)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(20, 6))[rng.integers(0, 20, 400)] + rng.normal(size=(400, 6)) * 0.2
+    vectors[::2] = vectors[::2].astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in epsilon_join.link_vectors(rows).collect()} == {i: int(close[i].sum()) - 1 for i in range(400)}
+
+
+def test_blocks_are_sent_once_to_each_square(spark):
+    blocks = spark.range(64).select(F.col("id").cast("int").alias("block"))
+    pairs = blocks.select(F.col("block").alias("a")).join(blocks.select(F.col("block").alias("b")), F.expr("a <= b"))
+    sent = epsilon_join.by_square(pairs, blocks).agg(F.count("*").alias("n"), F.sum(F.size("partners")).alias("pairs")).agg(F.sum("n"), F.sum("pairs")).first()
+    assert tuple(sent) == (64 * epsilon_join.SQUARES, 64 * 65 // 2)
+
+
 def test_vectors_of_each_length_link_among_themselves(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [1.0] * 4)], "vec_id bigint, embedding array<double>")
     assert {r.vec_id: (r.n_links, r.component_id) for r in epsilon_join.link_vectors(rows).collect()} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
