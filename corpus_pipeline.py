@@ -6,7 +6,7 @@ it kept. ``run`` writes every stage's result as Parquet and reads it back for th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facturalake.llm import jobs, language_profiles, ngram_join, pfair_mix, piece_rounds, surrogates
@@ -44,17 +44,24 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put all documents in the order of the mixture, over the files and within each."""
+    """Put all documents in the order of the mixture, over the files and within each, and tell their ``mixture_slot``."""
     slots = pfair_mix.schedule(docs).groupBy("doc_id", "source", "n_chars").agg(F.min("slot").alias("mixture_slot")).alias("s")
     same = F.expr("d.doc_id <=> s.doc_id and d.source <=> s.source and length(coalesce(d.text, '')) = s.n_chars")
     placed = docs.alias("d").join(slots, same).select("d.*", "mixture_slot")
-    return placed.repartitionByRange("mixture_slot").sortWithinPartitions("mixture_slot").select(docs.columns)
+    return placed.repartitionByRange("mixture_slot").sortWithinPartitions("mixture_slot")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The ids of each document's pieces, ready for training."""
-    encoded = docs.select("doc_id", "source", piece_rounds.encode(F.col("text"), jobs.tokenizer_file("piece_bpe_32k.model")).alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """The ids of each document's pieces, and where they start when all are read for training in the order of the mixture."""
+    encoded = docs.select("doc_id", "source", "mixture_slot", piece_rounds.encode(F.col("text"), jobs.tokenizer_file("piece_bpe_32k.model")).alias("ids"))
+    encoded = write_and_read(encoded.withColumn("n_tokens", F.size("ids").cast("bigint")), "encoded-documents")
+    # A stretch holds the documents of one slot, which is about one block of text.
+    stretch, place = F.floor("mixture_slot").alias("stretch"), ["mixture_slot", "doc_id", "n_tokens"]
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block of text
+    stretches = encoded.groupBy(stretch).agg(F.sum("n_tokens").alias("tokens")).select("stretch", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy("stretch").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("first") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
+    return encoded.withColumn("stretch", stretch).join(stretches, "stretch").select("doc_id", "source", "ids", "n_tokens", start.alias("start"))
 
 
 STAGES = [

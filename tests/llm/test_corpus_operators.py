@@ -177,6 +177,17 @@ def test_mixture_places_every_row(spark):
     assert pfair_mix.schedule(docs, weights, block_chars=100).count() == 201
 
 
+def test_pieces_start_in_the_order_of_the_mixture(spark):
+    docs = [(i, f"text number {i} " * (i % 4), "a" if i % 3 else None, slot) for i, slot in enumerate([2.5, 0.0, 7.25, 0.5, 2.0, 1.0, 7.0])]
+    rows = spark.createDataFrame(docs, "doc_id bigint, text string, source string, mixture_slot double")
+    found = {r.doc_id: r for r in corpus_pipeline.encode_pieces(spark, rows, "").collect()}
+    start = 0
+    for doc_id, *_ in sorted(docs, key=lambda d: d[3]):
+        assert found[doc_id].start == start and found[doc_id].n_tokens == len(found[doc_id].ids)
+        start += found[doc_id].n_tokens
+    assert len(found) == len(docs) and start > 0
+
+
 def test_token_files_read_back(spark, tmp_path):
     from tokenizers import Tokenizer
 
