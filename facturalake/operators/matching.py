@@ -22,19 +22,11 @@ def _match_order() -> list[Column]:
     return [F.col("score").desc(), F.col("razon_social").asc(), F.col("nit").asc(), F.col("role").asc()]
 
 
-def _lookup_texts(lookups: DataFrame) -> DataFrame:
-    """Distinct typed texts per tenant with their trigram sets; texts with no trigrams drop out."""
-    return (lookups.select("tenant_id", "name_text").distinct()
-            .withColumn("a_grams", trigrams(F.col("name_text")))
-            .filter(F.size("a_grams") > 0))
-
-
-def _candidate_names(parties: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The party directory, and its distinct names per tenant with their trigram sets."""
-    directory = party_index(parties)
-    names = (directory.select("tenant_id", "razon_social").distinct()
-             .withColumn("b_grams", trigrams(F.col("razon_social"))).filter(F.size("b_grams") > 0))
-    return directory, names
+def _texts_and_names(lookups: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct typed texts per tenant and role, and the directory's distinct names with their roles, both with their trigrams."""
+    names = (directory.groupBy("tenant_id", "razon_social").agg(F.collect_set("role").alias("roles"))
+             .withColumn("grams", trigrams(F.col("razon_social"))))
+    return lookups.select("tenant_id", "role", "name_text").distinct().withColumn("grams", trigrams(F.col("name_text"))), names
 
 
 def _spread_and_rank(pair_scores: DataFrame, lookups: DataFrame, directory: DataFrame, k: int) -> DataFrame:
@@ -48,39 +40,14 @@ def _spread_and_rank(pair_scores: DataFrame, lookups: DataFrame, directory: Data
     return ranked.select("lookup_id", F.col("rank").cast("int").alias("rank"), "nit", "razon_social", "role", "score")
 
 
-def _gram_frequencies(names: DataFrame) -> DataFrame:
-    """How many stored names of the tenant carry each trigram: the global order prefixes follow."""
-    return (names.select("tenant_id", F.explode("b_grams").alias("g")).groupBy("tenant_id", "g")
-            .agg(F.count(F.lit(1)).alias("freq")))
-
-
-def _prefix_scores(texts: DataFrame, names: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
-    """Exact scores of candidate pairs found by prefix filtering: every pair scoring ``threshold`` or
-    more is among them (pairs below may be too).
-
-    Trigrams are ordered per tenant from rarest to most common.  Two sets with Jaccard
-    score t or more share a trigram within the first ``n - ceil(t*n) + 1`` of each side,
-    so only those prefixes are joined; common trigrams, which make the exhaustive join
-    heavy and skewed, mostly fall outside them.  The prefix is computed with a threshold
-    lowered by 1e-9, so rounding can only lengthen it.
-    """
-    def prefix(df: DataFrame, key: str, grams: str) -> DataFrame:
-        n = F.size(grams)
-        keep = n - F.ceil(F.lit(threshold - 1e-9) * n) + 1
-        ex = df.select("tenant_id", key, grams, keep.alias("keep"), F.explode(grams).alias("g"))
-        ex = ex.join(freq, ["tenant_id", "g"], "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
-        w = Window.partitionBy("tenant_id", key).orderBy("freq", "g")
-        return ex.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= F.col("keep")).select(
-            "tenant_id", key, grams, "g")
-
-    pa = prefix(texts, "name_text", "a_grams")
-    pb = prefix(names, "razon_social", "b_grams")
-    pairs = pa.join(pb, ["tenant_id", "g"]).select("tenant_id", "name_text", "razon_social", "a_grams", "b_grams") \
-        .dropDuplicates(["tenant_id", "name_text", "razon_social"])
-    inter = F.size(F.array_intersect("a_grams", "b_grams"))
-    union = F.size(F.array_union("a_grams", "b_grams"))
-    return pairs.select("tenant_id", "name_text", "razon_social", (inter / union).alias("score")).filter(
-        F.col("score") > 0)
+def _rarest_first(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``texts`` with their trigrams ordered from those that the fewest of the tenant's names have to the most common."""
+    asked = texts.select("tenant_id", F.explode("grams").alias("gram")).distinct()
+    counts = names.select("tenant_id", F.explode("grams").alias("gram")).groupBy("tenant_id", "gram").agg(F.count(F.lit(1)).alias("n"))
+    counts = asked.join(counts, ["tenant_id", "gram"], "left").select("tenant_id", "gram", F.coalesce("n", F.lit(0)).alias("n"))
+    ordered = F.array_sort(F.collect_list(F.struct("n", "gram")))
+    return (texts.select("tenant_id", "role", "name_text", F.explode("grams").alias("gram")).join(counts, ["tenant_id", "gram"])
+            .groupBy("tenant_id", "role", "name_text").agg(F.transform(ordered, lambda g: g["gram"]).alias("grams")))
 
 
 def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5) -> DataFrame:
@@ -90,21 +57,19 @@ def match_parties(lookups: DataFrame, parties: DataFrame, k: int = 5) -> DataFra
     role hold its ``k`` best parties, as every name has at least one.
     """
     directory = party_index(parties)
-    names = (directory.groupBy("tenant_id", "razon_social").agg(F.collect_set("role").alias("roles"))
-             .withColumn("grams", trigrams(F.col("razon_social"))))
-    texts = lookups.select("tenant_id", "role", "name_text").distinct().withColumn("grams", trigrams(F.col("name_text")))
+    texts, names = _texts_and_names(lookups, directory)
     return _spread_and_rank(similar_names(texts, names, k), lookups, directory, k)
 
 
 def match_parties_approx(lookups: DataFrame, parties: DataFrame, k: int = 5, threshold: float = 0.5) -> DataFrame:
     """Top-``k`` trigram matches found through prefix filtering; exact for every pair scoring ``threshold`` or more.
 
-    One prefix-filtered join (see ``_prefix_scores``) and no exhaustive pass: pairs
-    scoring below ``threshold`` may be missed.
+    A name that scores ``threshold`` or more has one of the typed text's rarest trigrams, as many of them as it could not all lack.
+    Only names with one of these are scored, so pairs below ``threshold`` may be missed.
     """
-    directory, names = _candidate_names(parties)
-    scores = _prefix_scores(_lookup_texts(lookups), names, _gram_frequencies(names), threshold)
-    return _spread_and_rank(scores, lookups, directory, k)
+    directory = party_index(parties)
+    texts, names = _texts_and_names(lookups, directory)
+    return _spread_and_rank(similar_names(_rarest_first(texts, names), names, k, threshold), lookups, directory, k)
 
 
 def recall_by_score(exact: DataFrame, approximate: DataFrame) -> DataFrame:

@@ -48,3 +48,19 @@ def test_match_parties_equals_brute_force(spark, data_dir, scale, texts_at_once,
         "lookup_id", "rank", "nit", "razon_social", "role", "score").collect()
     got = sorted(((r[0], r[1], r[2], r[3], r[4], round(r[5], 9)) for r in got), key=repr)
     assert got == brute_force(lookups.collect(), parties.select("tenant_id", "nit", "razon_social", "role").collect())
+
+
+def test_approximate_matches_hold_every_similar_name(spark, data_dir):
+    """Each row has its exact score, and none that scores 0.5 or more is missing, however names are spread."""
+    lookups = spark.read.parquet(f"{data_dir}/sf0.01/party_lookups.parquet")
+    parties = spark.read.parquet(f"{data_dir}/sf0.01/inv_parties.parquet").repartition(5)
+    got = {(r.lookup_id, r.nit, r.razon_social, r.role): round(r.score, 9) for r in matching.match_parties_approx(lookups, parties).collect()}
+    exact = {(e[0], *e[2:5]): e[5] for e in brute_force(lookups.collect(), parties.select("tenant_id", "nit", "razon_social", "role").collect(), k=10**6)}
+    best = {(e[0], *e[2:5]) for e in brute_force(lookups.collect(), parties.select("tenant_id", "nit", "razon_social", "role").collect()) if e[5] >= 0.5}
+    assert got.items() <= exact.items() and best <= got.keys() and best
+
+
+def test_common_trigrams_come_last(spark):
+    names = spark.createDataFrame([("t", ["a", "b"]), ("t", ["b"]), ("u", ["a"])], "tenant_id string, grams array<string>")
+    texts = spark.createDataFrame([("t", None, "x", ["b", "a", "c"])], "tenant_id string, role string, name_text string, grams array<string>")
+    assert [r.grams for r in matching._rarest_first(texts, names).collect()] == [["c", "a", "b"]]
