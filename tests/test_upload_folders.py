@@ -65,3 +65,10 @@ def test_notes_change_what_invoices_are_worth(spark, type_map):
 def test_only_invalid_bytes_are_dropped(spark):
     rows = spark.createDataFrame([(bytearray("a�b".encode() + b"\xff\xc3c\xed\xa0\x80"),), (bytearray(b"plain"),), (None,)], "content binary")
     assert [r[0] for r in rows.select(decode_payload(rows.content)).collect()] == ["a�bc", "plain", None]
+
+
+def test_valid_text_stays_as_it_is(spark):
+    # Made up for the test: two code points that repair uses as marks, in a text without invalid bytes.
+    text = "a\ufdd0b\ufffdc"
+    rows = spark.createDataFrame([(bytearray(text.encode()),)], "content binary")
+    assert [r[0] for r in rows.select(decode_payload(rows.content)).collect()] == [text]
