@@ -151,6 +151,7 @@ def test_every_payload_has_one_outcome(outcomes):
 
 def test_archive_depths(run):
     depth = {r["source_name"]: r["depth"] for r in run.payloads.collect()}
+    assert not {"content", "xml", "changed"} & set(run.parsed.columns)  # each would store the whole text once more
     assert depth["a/FE1.xml"] == 0
     assert depth["a/deep5.zip::nivel2.zip::nivel3.zip::nivel4.zip::nivel5.zip::FE10.xml"] == 5
     assert depth["a/deep6.zip::nivel2.zip::nivel3.zip::nivel4.zip::nivel5.zip::nivel6.zip"] == 6
