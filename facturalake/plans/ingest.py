@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facturalake.functions.text import strip
 from facturalake.operators.dedup import dedup_documents, first_come, incoming_keys, match_ledger
 from facturalake.plans.folder_run import FolderRun, identity_text
 from facturalake.plans_common import IDENTITY_COLS
@@ -21,7 +22,7 @@ def _reject_rows(run: FolderRun) -> DataFrame:
     number = F.get(F.col("doc.ID"), 0)
     parsed = run.parsed.select(
         "tenant_id", "source_name", "file_id", "modification_time", "parse_status", "line_count", "root_kind",
-        "doc_kind", F.regexp_replace(number, r"^\s+|\s+$", "").alias("number"))
+        "doc_kind", strip(number).alias("number"))
     reason = (F.when(F.col("parse_status") != "parsed", F.col("parse_status"))
               .when(F.col("number").isNull() | (F.col("number") == ""), F.lit("missing_number"))
               .when(F.col("line_count") == 0, F.lit("no_lines")))
