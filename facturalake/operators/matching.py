@@ -29,14 +29,23 @@ def _texts_and_names(lookups: DataFrame, directory: DataFrame) -> tuple[DataFram
     return lookups.select("tenant_id", "role", "name_text").distinct().withColumn("grams", trigrams(F.col("name_text"))), names
 
 
-def _spread_and_rank(pair_scores: DataFrame, lookups: DataFrame, directory: DataFrame, k: int) -> DataFrame:
-    """Attach scores to each lookup and each party row with the name, filter by role and keep the top ``k``."""
+def _parties_of_matches(pair_scores: DataFrame, lookups: DataFrame, directory: DataFrame, k: int) -> DataFrame:
+    """The scores of each lookup with the parties that bear the names and have its role.
+
+    Of the parties that share a name and a role only the first ``k`` can be among a lookup's best, so no others are joined.
+    """
+    first = Window.partitionBy("tenant_id", "razon_social", "role").orderBy("nit")
+    directory = directory.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k).drop("place")
     lk = lookups.select("lookup_id", "tenant_id", F.col("role").alias("lookup_role"), "name_text")
-    rows = (lk.join(pair_scores, ["tenant_id", "name_text"])
+    return (lk.join(pair_scores, ["tenant_id", "name_text"])
             .join(directory, ["tenant_id", "razon_social"])
             .filter(F.col("lookup_role").isNull() | (F.col("lookup_role") == F.col("role"))))
+
+
+def _spread_and_rank(pair_scores: DataFrame, lookups: DataFrame, directory: DataFrame, k: int) -> DataFrame:
+    """Attach scores to each lookup and the parties with the name, and keep the top ``k``."""
     w = Window.partitionBy("lookup_id").orderBy(*_match_order())
-    ranked = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = _parties_of_matches(pair_scores, lookups, directory, k).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("lookup_id", F.col("rank").cast("int").alias("rank"), "nit", "razon_social", "role", "score")
 
 

@@ -15,14 +15,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from facturalake.session import write_and_read
+
 # Ship this module's functions to Python workers by value, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Typed texts that tasks search for in one pass over the names.
 TEXTS_AT_ONCE = 20_000
+FOUND = "tenant_id string, name_text string, role string, razon_social string, score double"
 
 
 class Names:
@@ -69,20 +72,24 @@ class Names:
 
 
 def similar_names(texts: DataFrame, names: DataFrame, k: int, sure: float = 0.0) -> DataFrame:
-    """(tenant_id, name_text, razon_social, score) with at least the ``k`` most similar names of each text and role.
+    """(tenant_id, name_text, razon_social, score) with the ``k`` most similar names of each text and role.
 
     ``texts`` has tenant_id, role (null: any), name_text and grams, ``names`` has tenant_id, razon_social, roles and
     grams. Names are ordered by score, then alphabetically; those without a common trigram never appear.
     Names scoring less than ``sure`` may be missed: they must share one of the first trigrams of the text, as ordered in ``grams``.
     """
-    spark = texts.sparkSession
-    texts = texts.where(F.size("grams") > 0).distinct()
-    found = spark.createDataFrame([], "tenant_id string, name_text string, razon_social string, score double")
+    # Both are written once, as every pass reads them again.
+    texts = write_and_read(texts.where(F.size("grams") > 0).distinct(), "typed-texts")
+    names = write_and_read(names, "party-names")
+    found = texts.sparkSession.createDataFrame([], FOUND)
     passes = -(-texts.count() // TEXTS_AT_ONCE)
     for n in range(passes):
         part = texts.where(F.pmod(F.xxhash64("tenant_id", "name_text", "role"), F.lit(passes)) == n).collect()  # about TEXTS_AT_ONCE
         found = found.union(_search(part, names, k, sure))
-    return found.distinct()
+    # Every task has its own best names of a text. Only the best of all are joined with the parties that bear them.
+    order = Window.partitionBy("tenant_id", "name_text", "role").orderBy(F.desc("score"), "razon_social")
+    best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return best.select("tenant_id", "name_text", "razon_social", "score").distinct()
 
 
 def _search(part, names: DataFrame, k: int, sure: float) -> DataFrame:
@@ -104,8 +111,8 @@ def _search(part, names: DataFrame, k: int, sure: float) -> DataFrame:
                     before = best[tenant, text, role]
                     least = -before[-1][0] if len(before) == k else 0.0
                     best[tenant, text, role] = heapq.nsmallest(k, before + own.best(grams, role, k, least, sure))
-        rows = [(tenant, text, name, -score) for (tenant, text, _), own in best.items() for score, name in own]
-        types = (pa.string(), pa.string(), pa.string(), pa.float64())
-        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(types)], names=["tenant_id", "name_text", "razon_social", "score"])
+        rows = [(tenant, text, role, name, -score) for (tenant, text, role), own in best.items() for score, name in own]
+        types = (pa.string(), pa.string(), pa.string(), pa.string(), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(types)], names=[f.split()[0] for f in FOUND.split(", ")])
 
-    return names.select("tenant_id", "razon_social", "roles", "grams").mapInArrow(searched, "tenant_id string, name_text string, razon_social string, score double")
+    return names.select("tenant_id", "razon_social", "roles", "grams").mapInArrow(searched, FOUND)

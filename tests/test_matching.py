@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from facturalake.operators import matching, name_search
 
@@ -64,3 +65,25 @@ def test_common_trigrams_come_last(spark):
     names = spark.createDataFrame([("t", ["a", "b"]), ("t", ["b"]), ("u", ["a"])], "tenant_id string, grams array<string>")
     texts = spark.createDataFrame([("t", None, "x", ["b", "a", "c"])], "tenant_id string, role string, name_text string, grams array<string>")
     assert [r.grams for r in matching._rarest_first(texts, names).collect()] == [["c", "a", "b"]]
+
+
+def test_parties_that_share_a_name_are_not_all_joined(spark):
+    """Forty parties share one name: each lookup meets the first five of each role alone, and the ranks stay exact."""
+    parties = [("t", f"{i:03d}" if i else None, "Andina SAS", role) for i in range(20) for role in ("supplier", "customer")]
+    parties = spark.createDataFrame(parties, "tenant_id string, nit string, razon_social string, role string")
+    lookups = spark.createDataFrame([(n, "t", role, "andina") for n, role in enumerate((None, "supplier", "customer"))],
+                                    "lookup_id bigint, tenant_id string, role string, name_text string")
+    found = matching.match_parties(lookups, parties)
+    got = sorted(((r[0], r[1], r[2], r[3], r[4], round(r[5], 9)) for r in found.collect()), key=repr)
+    assert got == brute_force(lookups.collect(), parties.collect())
+    directory = matching.party_index(parties)
+    scores = lookups.select("tenant_id", "name_text", F.lit("Andina SAS").alias("razon_social"), F.lit(0.5).alias("score")).distinct()
+    rows = matching._parties_of_matches(scores, lookups, directory, 5)
+    assert rows.groupBy("lookup_id").count().agg(F.max("count")).first()[0] == 10
+
+
+def test_tasks_hand_on_the_best_names_of_all(spark):
+    names = spark.createDataFrame([("t", f"ab{i}", ["customer"], ["a", f"{i}"]) for i in range(12)],
+                                  "tenant_id string, razon_social string, roles array<string>, grams array<string>").repartition(6)
+    texts = spark.createDataFrame([("t", None, "a", ["a"])], "tenant_id string, role string, name_text string, grams array<string>")
+    assert sorted(r.razon_social for r in name_search.similar_names(texts, names, 2).collect()) == ["ab0", "ab1"]
