@@ -21,6 +21,23 @@ def records(spark):
     return spark.createDataFrame([row("a.xml", "invoice", "c1", None, 119), row("b.xml", "credit_note", "c2", "c1", 19), row("c.xml", "credit_note", "c2", "c1", 19)], RECORD)
 
 
+def spy(monkeypatch):
+    """The types of the columns of each table that a job writes, by name."""
+    written, write = {}, ingest_jobs.write_and_read
+    monkeypatch.setattr(ingest_jobs, "write_and_read", lambda df, name: written.update({name: dict(df.dtypes)}) or write(df, name))
+    return written
+
+
+def test_invoices_are_netted_without_lines(spark, monkeypatch):
+    stored = spark.createDataFrame([], "tenant_id string, document_type string, cufe string, id long, lm_total_a_pagar decimal(18,2)")
+    monkeypatch.setattr(ingest_jobs, "_records", lambda *_: records(spark))
+    monkeypatch.setattr(ingest_jobs, "read_table", lambda *_: stored)
+    written = spy(monkeypatch)
+    found = ingest_jobs.invoices_net_of_notes(spark, "").collect()
+    assert [(r.cufe, r.notes, r.invoice_amount, r.net) for r in found] == [("c1", 1, 119, 100)]
+    assert "lines" not in written["kept-records"]
+
+
 def test_consolidation_extracts_lines_once(spark, monkeypatch):
     read = spark.sparkContext.accumulator(0)
 
