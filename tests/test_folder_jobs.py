@@ -38,6 +38,16 @@ def test_invoices_are_netted_without_lines(spark, monkeypatch):
     assert "lines" not in written["kept-records"]
 
 
+def test_revisions_are_previewed_from_headers(spark, monkeypatch):
+    monkeypatch.setattr(ingest_jobs, "_run", lambda *_, **__: FolderRun(None, None, records(spark)))
+    monkeypatch.setattr(ingest_jobs, "_arrived_records", lambda *args: args[2].records)
+    monkeypatch.setattr(ingest_jobs.Ledger, "read", lambda *_: None)
+    monkeypatch.setattr(ingest_jobs.revisions, "preview_revisions", lambda _, rows: rows)
+    written = spy(monkeypatch)
+    assert [len(r.lines) for r in ingest_jobs.preview_document_revisions(spark, "").collect()] == [1, 1, 1]
+    assert written["headers"]["lines"] == "array<boolean>"
+
+
 def test_consolidation_extracts_lines_once(spark, monkeypatch):
     read = spark.sparkContext.accumulator(0)
 
