@@ -11,10 +11,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from facturalake.operators import dedup
+from facturalake.operators import dedup, documents
 from facturalake.operators.ledger_rows import ledger_from_records
+from facturalake.operators.ubl_schema import DOCUMENT, FROM_XML_OPTIONS
 from facturalake.plans import ingest
 from facturalake.plans.folder_run import prepare_run
+from facturalake.sources.payloads import sanitize_payloads
 
 NS = ('xmlns:cac="urn:oasis:names:specification:ubl:schema:xsd:CommonAggregateComponents-2" '
       'xmlns:cbc="urn:oasis:names:specification:ubl:schema:xsd:CommonBasicComponents-2"')
@@ -210,3 +212,32 @@ def test_chain_resolution_is_order_free(spark):
                                       "document_type string, document_id string")
     got = {r["source_name"]: r["outcome"] for r in dedup.resolve_dedup_chains(recs, empty).collect()}
     assert got == {"a.xml": "loaded", "b.xml": "duplicate", "c.xml": "loaded"}
+
+
+def test_payloads_are_cropped_to_their_document(spark):
+    """Texts with and without the plain shape of a document; all of them are made up for the test."""
+    texts = {
+        '<?xml version="1.0"?>\n<Invoice a="1"><ID>ñ</ID></Invoice>': '<Invoice a="1"><ID>ñ</ID></Invoice>',
+        'x <Invoice a="1">A & B</Invoice>': '<Invoice a="1">A &amp; B</Invoice>',
+        '<fe:Invoice a="1"><Invoice b="2"/></fe:Invoice> rest': '<fe:Invoice a="1"><Invoice b="2"/></fe:Invoice>',
+        '<Invoice>\x01<Invoice a="1"></Invoice>': '<Invoice><Invoice a="1"></Invoice>',
+        '<Invoice a="1"><ID>cut': '<Invoice a="1"><ID>cut',
+    }
+    rows = sanitize_payloads(spark.createDataFrame([(t, t.encode()) for t in texts], "t string, content binary")).collect()
+    assert {r["t"]: r["xml"] for r in rows} == texts
+    assert {r["root_kind"] for r in rows} == {"Invoice"}
+
+
+def test_first_value_among_repeated_elements(spark):
+    """A later element gives the value where earlier ones lack it, but an empty element counts as the first."""
+    scheme = "<PartyTaxScheme><{0}>{1}</{0}></PartyTaxScheme>"
+    parties = [scheme.format("TaxLevelCode", "R") + scheme.format("CompanyID", " 12 "), scheme.format("CompanyID", "") + scheme.format("CompanyID", "34")]
+    docs = [f"<Invoice><AccountingSupplierParty/><AccountingSupplierParty><Party>{p}</Party></AccountingSupplierParty></Invoice>" for p in parties]
+    parsed = spark.createDataFrame([(d,) for d in docs], "x string").select(F.from_xml("x", DOCUMENT, FROM_XML_OPTIONS).alias("doc"))
+    path = "AccountingSupplierParty/Party/PartyTaxScheme/CompanyID"
+    assert [r[0] for r in parsed.select(documents.text_at(F.col("doc"), path)).collect()] == ["12", None]
+
+
+def test_parsed_payloads_hold_wrapped_documents_once(run):
+    """The text of a wrapped document is kept as the document's own, not in its envelope as well."""
+    assert "Attachment" not in run.parsed.select("env.*").columns
