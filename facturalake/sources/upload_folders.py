@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TASK_BYTES = 64 << 20
 # What a file counts for besides its bytes, so that many small files spread too.
 FILE_BYTES = 256 << 10
+# Small files go to Spark together, up to so many bytes or files.
+BATCH_BYTES = 4 << 20
+BATCH_FILES = 1000
 FORMAT = "upload_folders"
 
 
@@ -72,14 +75,24 @@ class UploadReader(DataSourceReader):
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
         store, root = self.store()
+        rows, held = [], 0
         for path, modified, size in partition.listed:
             content = None
             if self.content:
                 with store.open_input_stream(root + path) as file:
                     content = file.read()
-            tenant, inner = path.split("/", 1)
-            yield pa.RecordBatch.from_arrays([pa.array([tenant]), pa.array([inner]), pa.array([modified], pa.timestamp("us", tz="UTC")),
-                                              pa.array([size], pa.int64()), pa.array([content], pa.binary())], names=["tenant_id", "path", "modification_time", "length", "content"])
+            rows.append((*path.split("/", 1), modified, size, content))
+            held += len(content or b"")
+            if held >= BATCH_BYTES or len(rows) >= BATCH_FILES:
+                yield _batch(rows)
+                rows, held = [], 0
+        if rows:
+            yield _batch(rows)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"tenant_id": pa.string(), "path": pa.string(), "modification_time": pa.timestamp("us", tz="UTC"), "length": pa.int64(), "content": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], names=list(kinds))
 
 
 def read_upload_folders(spark: SparkSession, root: str, content: bool = True) -> DataFrame:

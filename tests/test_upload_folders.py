@@ -8,7 +8,7 @@ from facturalake.jobs import ingest_jobs
 from facturalake.operators import dedup, notes
 from facturalake.plans.folder_run import prepare_run
 from facturalake.sources.payloads import decode_payload
-from facturalake.sources.upload_folders import read_upload_folders
+from facturalake.sources.upload_folders import UploadReader, read_upload_folders
 from tests.test_ingest import document, zipped
 from tests.test_ledger_load import file_rows
 
@@ -42,6 +42,18 @@ def test_every_file_of_an_upload_folder_is_accounted_for(spark, tmp_path, type_m
     assert read_upload_folders(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_small_files_go_to_spark_together(tmp_path):
+    (tmp_path / "t1").mkdir()
+    for i in range(1001):
+        (tmp_path / "t1" / f"{i}.xml").write_bytes(b"%d" % i)
+    for content in (True, False):
+        reader = UploadReader(str(tmp_path), content)
+        batches = [batch for part in reader.partitions() for batch in reader.read(part)]
+        assert len(batches) < 20
+        found = {row["path"]: row["content"] for batch in batches for row in batch.to_pylist()}
+        assert found == {f"{i}.xml": b"%d" % i if content else None for i in range(1001)}
+
+
 def citing(kind, number, cufe, amount, uuid):
     reference = f"<cac:BillingReference><cac:InvoiceDocumentReference><cbc:ID>X</cbc:ID><cbc:UUID> {cufe} </cbc:UUID></cac:InvoiceDocumentReference></cac:BillingReference>" if cufe else ""
     text = document(root=kind, number=number, uuid=uuid, scheme="CUDE-SHA384", type_code=None).replace("2.380,00", amount)
