@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facturalake.functions.text import strip
 from facturalake.operators.dedup import dedup_documents, first_come, incoming_keys, match_ledger
 from facturalake.plans.folder_run import FolderRun, identity_text
 from facturalake.plans_common import IDENTITY_COLS
@@ -19,12 +18,11 @@ def _reject_rows(run: FolderRun) -> DataFrame:
     archives = run.payloads.filter(F.col("status") != "ok").select(
         "tenant_id", "source_name", "file_id", "modification_time", F.col("status").alias("reason"),
         F.concat(F.lit("archive "), F.col("status"), F.lit(" at level "), F.col("depth").cast("string")).alias("detail"))
-    number = F.get(F.col("doc.ID"), 0)
     parsed = run.parsed.select(
         "tenant_id", "source_name", "file_id", "modification_time", "parse_status", "line_count", "root_kind",
-        "doc_kind", strip(number).alias("number"))
+        "doc_kind", "doc_number")
     reason = (F.when(F.col("parse_status") != "parsed", F.col("parse_status"))
-              .when(F.col("number").isNull() | (F.col("number") == ""), F.lit("missing_number"))
+              .when(F.col("doc_number").isNull(), F.lit("missing_number"))
               .when(F.col("line_count") == 0, F.lit("no_lines")))
     detail = F.concat_ws(" ", F.lit("root"), F.col("root_kind"), F.lit("document"), F.coalesce("doc_kind", F.lit("-")))
     rejected = parsed.select("tenant_id", "source_name", "file_id", "modification_time", reason.alias("reason"),

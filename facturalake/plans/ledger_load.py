@@ -3,7 +3,7 @@
 One call loads one batch: a folder upload, or one trigger of continuous ingestion.  The
 batch is written in parts, each recorded as finished once written in full:
 
-1. ``records``: the nested record of every parsed document with lines, extracted once;
+1. ``records``: a row for every payload, with the nested record of its document, extracted once;
 2. ``payload_outcomes``: the outcome of every payload (loaded, duplicate, already
    loaded, rejected with its reason) and ``rejects``, the payloads set aside;
 3. ``loaded_records``: the records of the loaded documents;
@@ -22,7 +22,6 @@ Staged parts are also where lineage is cut: later parts read them back from stor
 from __future__ import annotations
 
 import hashlib
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from facturalake.operators import ledger_rows, reports
 from facturalake.operators.dedup import dedup_documents, load_new_documents as new_or_existing
 from facturalake.operators.ledger_rows import stable_id
 from facturalake.plans import ingest
-from facturalake.plans.folder_run import prepare_run
+from facturalake.plans.folder_run import extracted_payloads, extracted_run
 from facturalake.session import write_and_read
 from facturalake.sources.ledger_store import LedgerStore
 
@@ -95,10 +94,9 @@ def load_batch(files: DataFrame, type_map: DataFrame, store: LedgerStore, batch:
         return store.read_part(batch, "payload_outcomes")
     done = store.finished_parts(batch)
     if not {"records", "payload_outcomes", "rejects", "loaded_records"} <= done:
-        run = prepare_run(files, type_map)
         if "records" not in done:
-            store.write_part(batch, "records", run.records)
-        run = replace(run, records=store.read_part(batch, "records"))
+            store.write_part(batch, "records", extracted_payloads(files, type_map))
+        run = extracted_run(store.read_part(batch, "records"))
         if "payload_outcomes" not in done:
             stored = stored_documents(store, base_documents)
             if arrival_order:

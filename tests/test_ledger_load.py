@@ -88,6 +88,13 @@ def test_load_writes_the_ledger(loaded):
     assert store.read("rejects").count() == 9
 
 
+def test_payloads_are_stored_with_their_records_only(loaded):
+    store, _ = loaded
+    written = store.read_part(1, "records")
+    assert written.count() == store.read_part(1, "payload_outcomes").count()
+    assert not {"doc", "doc_xml", "env"} & set(written.columns)
+
+
 def test_uncommitted_batch_is_invisible(spark, loaded):
     store, _ = loaded
     other = LedgerStore(spark, store.path)
